@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corvid.plans import comments, text
+from corvid.plans import comments, pageviews, text, weather, weblogs
 from tests.oracle import assert_same
 
 CASES = {
@@ -17,6 +17,26 @@ CASES = {
     "best_relative_comment": (comments.run_best_relative_comment, comments.BEST_RELATIVE_COMMENT_SQL, False),
     "clean_comments": (comments.run_clean_comments, comments.CLEAN_COMMENTS_SQL, False),
     "latest_comment_versions": (comments.run_latest_comment_versions, comments.LATEST_COMMENT_VERSIONS_SQL, False),
+    "pagecount_hours": (pageviews.run_pagecount_hours, pageviews.PAGECOUNT_HOURS_SQL, False),
+    "hourly_max_views": (pageviews.run_hourly_max_views, pageviews.HOURLY_MAX_VIEWS_SQL, False),
+    "hourly_top_page": (pageviews.run_hourly_top_page, pageviews.HOURLY_TOP_PAGE_SQL, False),
+    "hourly_top_pages": (pageviews.run_hourly_top_pages, pageviews.HOURLY_TOP_PAGES_SQL, True),
+    "hourly_top_pages_list": (pageviews.run_hourly_top_pages_list, pageviews.HOURLY_TOP_PAGES_LIST_SQL, False),
+    "hourly_language_leaders": (pageviews.run_hourly_language_leaders, pageviews.HOURLY_LANGUAGE_LEADERS_SQL, False),
+    "weather_etl": (weather.run_weather_etl, weather.WEATHER_ETL_SQL, False),
+    "station_day_pairs": (weather.run_station_day_pairs, weather.STATION_DAY_PAIRS_SQL, False),
+    "widest_daily_range": (weather.run_widest_daily_range, weather.WIDEST_DAILY_RANGE_SQL, True),
+    "days_to_rain_total": (weather.run_days_to_rain_total, weather.DAYS_TO_RAIN_TOTAL_SQL, False),
+    "host_traffic": (weblogs.run_host_traffic, weblogs.HOST_TRAFFIC_SQL, False),
+    "host_traffic_correlation": (weblogs.run_host_traffic_correlation, weblogs.HOST_TRAFFIC_CORRELATION_SQL, False),
+    "total_bytes": (weblogs.run_total_bytes, weblogs.TOTAL_BYTES_SQL, False),
+    "log_summary": (weblogs.run_log_summary, weblogs.LOG_SUMMARY_SQL, False),
+    "host_daily_traffic": (weblogs.run_host_daily_traffic, weblogs.HOST_DAILY_TRAFFIC_SQL, False),
+    "load_access_logs": (
+        lambda spark, d: weblogs.run_load_access_logs(spark, d).drop("id"),
+        weblogs.LOAD_ACCESS_LOGS_SQL,
+        False,
+    ),
 }
 
 
