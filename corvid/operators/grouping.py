@@ -134,7 +134,9 @@ def summarize_with_median(
     if n:
         cols.append(F.col("_n").alias(n))
     if avg:
-        cols.append((F.col("_sum") / F.col("_n")).cast("double").alias(avg))
+        # The exact sum (decimal for money) is divided as a double: decimal
+        # division would cap the scale at six digits.
+        cols.append((F.col("_sum").cast("double") / F.col("_n")).alias(avg))
     cols.append(_half_sum(F.col("_lo"), F.col("_hi"), dtype).alias(median))
     return stats.select(*cols)
 

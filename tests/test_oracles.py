@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corvid.plans import comments, pageviews, text, weather, weblogs
+from corvid.plans import comments, pageviews, text, warehouse, weather, weblogs
 from tests.oracle import assert_same
 
 CASES = {
@@ -32,6 +32,21 @@ CASES = {
     "total_bytes": (weblogs.run_total_bytes, weblogs.TOTAL_BYTES_SQL, False),
     "log_summary": (weblogs.run_log_summary, weblogs.LOG_SUMMARY_SQL, False),
     "host_daily_traffic": (weblogs.run_host_daily_traffic, weblogs.HOST_DAILY_TRAFFIC_SQL, False),
+    "local_customers": (warehouse.run_local_customers, warehouse.LOCAL_CUSTOMERS_SQL, False),
+    "median_by_payment_type": (warehouse.run_median_by_payment_type, warehouse.MEDIAN_BY_PAYMENT_TYPE_SQL, False),
+    "spend_by_locality": (warehouse.run_spend_by_locality, warehouse.SPEND_BY_LOCALITY_SQL, False),
+    "spend_at_tagged_venues": (warehouse.run_spend_at_tagged_venues, warehouse.SPEND_AT_TAGGED_VENUES_SQL, True),
+    "daily_spend": (warehouse.run_daily_spend, warehouse.DAILY_SPEND_SQL, True),
+    "purchase_date_span": (warehouse.run_purchase_date_span, warehouse.PURCHASE_DATE_SPAN_SQL, False),
+    "customers_per_province": (warehouse.run_customers_per_province, warehouse.CUSTOMERS_PER_PROVINCE_SQL, False),
+    "overall_spend": (warehouse.run_overall_spend, warehouse.OVERALL_SPEND_SQL, False),
+    "venue_tags": (warehouse.run_venue_tags, warehouse.VENUE_TAGS_SQL, False),
+    "spend_by_amenity": (warehouse.run_spend_by_amenity, warehouse.SPEND_BY_AMENITY_SQL, False),
+    "register_purchase_partitions": (
+        warehouse.run_register_purchase_partitions,
+        warehouse.REGISTER_PURCHASE_PARTITIONS_SQL,
+        False,
+    ),
     "load_access_logs": (
         lambda spark, d: weblogs.run_load_access_logs(spark, d).drop("id"),
         weblogs.LOAD_ACCESS_LOGS_SQL,
