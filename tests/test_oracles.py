@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corvid.plans import comments, pageviews, text, warehouse, weather, weblogs
+from corvid.plans import comments, graph, pageviews, text, warehouse, weather, weblogs
 from tests.oracle import assert_same
 
 CASES = {
@@ -47,6 +47,12 @@ CASES = {
         warehouse.REGISTER_PURCHASE_PARTITIONS_SQL,
         False,
     ),
+    "link_edges": (graph.run_link_edges, graph.LINK_EDGES_SQL, False),
+    "node_degrees": (graph.run_node_degrees, graph.NODE_DEGREES_SQL, False),
+    "bfs_distances": (graph.run_bfs_distances, graph.BFS_DISTANCES_SQL, False),
+    "reach_by_distance": (graph.run_reach_by_distance, graph.REACH_BY_DISTANCE_SQL, False),
+    "bfs_snapshots": (graph.run_bfs_snapshots, graph.BFS_SNAPSHOTS_SQL, False),
+    "shortest_path": (graph.run_shortest_path, graph.SHORTEST_PATH_SQL, True),
     "load_access_logs": (
         lambda spark, d: weblogs.run_load_access_logs(spark, d).drop("id"),
         weblogs.LOAD_ACCESS_LOGS_SQL,
