@@ -28,6 +28,10 @@ SRGB_THRESHOLD = 0.04045
 SRGB_GAMMA = 2.4
 
 
+# Constants in the SQL text are written as double literals (e.g. 16e0 /
+# 116e0): a division of decimal literals would be rounded to six digits.
+
+
 def _lin(c: str) -> str:
     return (
         f"(CASE WHEN {c} > {SRGB_THRESHOLD} THEN power(({c} + 0.055) / 1.055, {SRGB_GAMMA}) "
@@ -36,7 +40,7 @@ def _lin(c: str) -> str:
 
 
 def _f(t: str) -> str:
-    return f"(CASE WHEN {t} > {LAB_EPSILON} THEN cbrt({t}) ELSE {LAB_KAPPA} * {t} + 16.0 / 116.0 END)"
+    return f"(CASE WHEN {t} > {LAB_EPSILON} THEN cbrt({t}) ELSE {LAB_KAPPA} * {t} + 16e0 / 116e0 END)"
 
 
 def _scaled(c: str, input_bytes: bool) -> str:
@@ -103,13 +107,13 @@ def rgb_to_hsv(df: DataFrame, r: str = "r", g: str = "g", b: str = "b", input_by
 def _f_inv(t: str) -> str:
     return (
         f"(CASE WHEN power({t}, 3) > {LAB_EPSILON} THEN power({t}, 3) "
-        f"ELSE ({t} - 16.0 / 116.0) / {LAB_KAPPA} END)"
+        f"ELSE ({t} - 16e0 / 116e0) / {LAB_KAPPA} END)"
     )
 
 
 def _delin(c: str) -> str:
     return (
-        f"(CASE WHEN {c} > 0.0031308 THEN 1.055 * power({c}, 1.0 / {SRGB_GAMMA}) - 0.055 "
+        f"(CASE WHEN {c} > 0.0031308 THEN 1.055 * power({c}, 1e0 / {SRGB_GAMMA}e0) - 0.055 "
         f"ELSE 12.92 * {c} END)"
     )
 

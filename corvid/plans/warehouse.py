@@ -377,3 +377,14 @@ def run_venue_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_spend_by_amenity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return spend_by_amenity(t["purchases"], t["amenities"])
+
+
+LOAD_STAR_SCHEMA_SQL = f"""
+SELECT 'customers' AS table_name, count(*) AS rows FROM customers
+UNION ALL SELECT 'paymentmethods', count(*) FROM paymentmethods
+UNION ALL SELECT 'amenities', count(*) FROM amenities
+UNION ALL SELECT 'purchases', count(*) FROM purchases
+UNION ALL SELECT 'local_prefixes', count(*) FROM (
+  SELECT DISTINCT city, substr(postalcode, 1, 3) FROM customers WHERE substr(postalcode, 1, 3) IN {_PREFIX_SQL}
+)
+"""

@@ -183,3 +183,28 @@ def read_table(
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    """Read ``<name>.parquet`` as a stream with its declared schema.
+
+    A table stored as a folder of part files is streamed as that folder
+    (each new file is a new input); a single-file table is picked out of
+    its parent folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(tables_dir, name)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from corvid.plans import comments, graph, pageviews, text, warehouse, weather, weblogs
+from corvid.plans import colour, comments, graph, pageviews, points, temperature, text, warehouse, weather, weblogs
 from tests.oracle import assert_same
 
 CASES = {
@@ -53,6 +53,16 @@ CASES = {
     "reach_by_distance": (graph.run_reach_by_distance, graph.REACH_BY_DISTANCE_SQL, False),
     "bfs_snapshots": (graph.run_bfs_snapshots, graph.BFS_SNAPSHOTS_SQL, False),
     "shortest_path": (graph.run_shortest_path, graph.SHORTEST_PATH_SQL, True),
+    "batch_linear_fit": (points.run_batch_linear_fit, points.BATCH_LINEAR_FIT_SQL, False),
+    "colour_lab": (colour.run_colour_lab, colour.COLOUR_LAB_SQL, False),
+    "colour_hsv": (colour.run_colour_hsv, colour.COLOUR_HSV_SQL, False),
+    "colour_word_index": (colour.run_colour_word_index, colour.COLOUR_WORD_INDEX_SQL, False),
+    "tmax_with_previous_day": (temperature.run_tmax_with_previous_day, temperature.TMAX_WITH_PREVIOUS_DAY_SQL, False),
+    "tmax_train_validation_split": (
+        temperature.run_tmax_train_validation_split,
+        temperature.TMAX_TRAIN_VALIDATION_SPLIT_SQL,
+        False,
+    ),
     "load_access_logs": (
         lambda spark, d: weblogs.run_load_access_logs(spark, d).drop("id"),
         weblogs.LOAD_ACCESS_LOGS_SQL,
