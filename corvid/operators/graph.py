@@ -2,9 +2,9 @@
 
 The search is a loop of DataFrame rounds.  Each round joins the current
 frontier to the edge table, keeps the smallest parent per reached node,
-drops nodes already known and writes the new level to a folder.  The next
-round reads the levels back from files, so the plan never grows with the
-number of rounds and a lost executor costs at most one round.
+drops nodes already known and writes all known paths to the round's own
+folder.  The next round reads that folder back, so the plan never grows
+with the number of rounds and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -77,16 +77,11 @@ class SearchResult:
     """Outcome of :func:`bfs_distances`: the reached nodes and where they live."""
 
     distances: DataFrame
-    levels_path: str
     rounds_path: str
     rounds_run: int
     target_distance: int | None
 
 
-def _level_path(base: str, d: int) -> str:
-    return f"{base}/distance={d}"
-
-
 def bfs_distances(
     spark: SparkSession,
     edges: DataFrame,
@@ -102,21 +97,19 @@ def bfs_distances(
     With ``target``, the search stops after the round that reaches it, so
     only nodes at most that far are returned.
 
-    Files under ``work_dir``: ``edges`` (the edge table, written once),
-    ``levels/distance=d`` (nodes first reached in round d) and
-    ``rounds/round=i`` (all known paths after round i, i from 0).
+    Files under ``work_dir``: ``edges`` (the edge table, written once) and
+    ``rounds/round=i`` (all known paths after round i, i from 0).  Each round
+    reads the previous round's folder, so the plan never grows; per round
+    there is one write and one small statistics job.
     """
     edge_path = f"{work_dir}/edges"
-    levels = f"{work_dir}/levels"
     rounds = f"{work_dir}/rounds"
     edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).write.mode("overwrite").parquet(edge_path)
     stored_edges = spark.read.parquet(edge_path)
 
-    seed = spark.createDataFrame([(int(source), None)], "node bigint, parent bigint")
-    seed.write.mode("overwrite").parquet(_level_path(levels, 0))
-
-    def known() -> DataFrame:
-        return spark.read.schema(DISTANCE_SCHEMA).parquet(levels)
+    start_path = f"{work_dir}/start"
+    spark.createDataFrame([(int(source), None, 0)], DISTANCE_SCHEMA).write.mode("overwrite").parquet(start_path)
+    known = spark.read.schema(DISTANCE_SCHEMA).parquet(start_path)
 
     frontier_rows = 1
     rounds_run = 0
@@ -124,19 +117,26 @@ def bfs_distances(
     for d in range(1, max_hops + 1):
         if target_distance is not None or frontier_rows == 0:
             break
-        frontier = spark.read.parquet(_level_path(levels, d - 1)).select(F.col("node").alias("src"))
+        frontier = known.where(F.col("distance") == d - 1).select(F.col("node").alias("src"))
         if frontier_rows <= BROADCAST_FRONTIER_ROWS:
             frontier = F.broadcast(frontier)
         reached = stored_edges.join(frontier, "src").groupBy("dst").agg(F.min("src").alias("parent"))
-        new = reached.join(known().select(F.col("node").alias("dst")), "dst", "left_anti")
-        new.select(F.col("dst").alias("node"), "parent").write.mode("overwrite").parquet(_level_path(levels, d))
+        new = reached.join(known.select(F.col("node").alias("dst")), "dst", "left_anti").select(
+            F.col("dst").alias("node"), "parent", F.lit(d).alias("distance")
+        )
+        path = f"{rounds}/round={d - 1}"
+        known.unionByName(new).write.mode("overwrite").parquet(path)
+        known = spark.read.schema(DISTANCE_SCHEMA).parquet(path)
         rounds_run = d
-        level = spark.read.parquet(_level_path(levels, d))
-        frontier_rows = level.count()
-        known().write.mode("overwrite").parquet(f"{rounds}/round={d - 1}")
-        if target is not None and frontier_rows and not level.where(F.col("node") == int(target)).isEmpty():
+        is_new = F.col("distance") == d
+        hit = is_new & (F.col("node") == int(target)) if target is not None else F.lit(False)
+        stats = known.agg(
+            F.count(F.when(is_new, 1)).alias("n"), F.max(F.when(hit, 1).otherwise(0)).alias("hit")
+        ).first()
+        frontier_rows = stats["n"]
+        if stats["hit"]:
             target_distance = d
-    return SearchResult(known(), levels, rounds, rounds_run, target_distance)
+    return SearchResult(known, rounds, rounds_run, target_distance)
 
 
 def shortest_path(spark: SparkSession, result: SearchResult, target: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.text import count_tokens
 from corvid.plans.common import output_path, read_back
-from corvid.sources.files import write_lines
+from corvid.sources.files import spread_small_input, write_lines
 from corvid.sources.tables import read_table
 
 WORD_COUNT_RAW_SQL = r"""
@@ -83,14 +83,14 @@ def _write_word_lines(spark: SparkSession, counts: DataFrame, name: str, output:
 
 def run_word_count_raw(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Count raw tokens of ``documents.text``; writes ``word count`` lines."""
-    docs = read_table(spark, tables_dir, "documents", ["text"])
+    docs = spread_small_input(read_table(spark, tables_dir, "documents", ["text"]))
     counts = word_count_raw(docs)
     return _write_word_lines(spark, counts, "word_count_raw", output).orderBy("word")
 
 
 def run_word_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Count lower-cased words of ``documents.text``; writes ``word count`` lines."""
-    docs = read_table(spark, tables_dir, "documents", ["text"])
+    docs = spread_small_input(read_table(spark, tables_dir, "documents", ["text"]))
     return _write_word_lines(spark, word_count(docs), "word_count", output)
 
 
