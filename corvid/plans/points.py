@@ -4,6 +4,7 @@ streaming form is :mod:`corvid.streaming.points`)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corvid.functions.fields import point_xy
 from corvid.operators.stats import linear_fit
@@ -25,9 +26,15 @@ FROM p
 """
 
 
-def points(messages: DataFrame, value: str = "value") -> DataFrame:
-    """``x, y`` of every valid message (others are dropped)."""
+def points(messages: DataFrame, value: str = "value", truncate: bool = False) -> DataFrame:
+    """``x, y`` of every valid message (others are dropped).
+
+    With ``truncate`` the numbers are cut toward zero to whole values, as a
+    reader that casts the text to integers would.
+    """
     x, y = point_xy(messages[value])
+    if truncate:
+        x, y = (F.signum(c) * F.floor(F.abs(c)) for c in (x, y))
     return messages.select(x.alias("x"), y.alias("y")).where("x IS NOT NULL")
 
 

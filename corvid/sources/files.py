@@ -68,22 +68,29 @@ def hour_from_file_name(file_name: Column) -> Column:
     return F.when(day != "", F.concat(day, F.lit("-"), hour))
 
 
-def read_pagecounts(spark: SparkSession, path: str) -> DataFrame:
-    """Hourly page-count files, space separated, hour taken from the file name.
+# The hour-in-the-line layout: yyyyMMdd-HHmmss as the first field.
+LINE_HOUR_SCHEMA = T.StructType([T.StructField("stamp", T.StringType())] + PAGECOUNT_SCHEMA.fields)
 
-    Returns ``file_name, language, title, views, bytes``.  Quoting is off so
-    titles keep their quotes; lines with a wrong field count are skipped.
-    The file name comes from the ``_metadata`` column, which (unlike
-    ``input_file_name()``) keeps filter pushdown intact.
+
+def read_pagecounts(spark: SparkSession, path: str, layout: str = "file_name") -> DataFrame:
+    """Hourly page-count files, space separated, as ``file_name, language,
+    title, views, bytes``.
+
+    ``layout="file_name"``: the hour comes from the file name
+    ``pagecounts-yyyyMMdd-HHmmss``, read from the ``_metadata`` column, which
+    (unlike ``input_file_name()``) keeps filter pushdown intact.
+    ``layout="line"``: each line starts with its own ``yyyyMMdd-HHmmss``
+    stamp, which is turned into the same ``pagecounts-...`` name so that
+    both layouts feed the same jobs.  Quoting is off so titles keep their
+    quotes; lines with a wrong field count are skipped.
     """
-    df = read_delimited(spark, path, PAGECOUNT_SCHEMA, sep=" ", quote=None)
-    return df.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        "language",
-        "title",
-        "views",
-        "bytes",
-    )
+    if layout == "line":
+        df = read_delimited(spark, path, LINE_HOUR_SCHEMA, sep=" ", quote=None)
+        name = F.concat(F.lit("pagecounts-"), F.col("stamp"))
+    else:
+        df = read_delimited(spark, path, PAGECOUNT_SCHEMA, sep=" ", quote=None)
+        name = F.col("_metadata.file_name")
+    return df.select(name.alias("file_name"), "language", "title", "views", "bytes")
 
 
 def read_filtered(

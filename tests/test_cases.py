@@ -314,3 +314,22 @@ def test_tagged_venues_rules(spark):
     assert sorted(r["amenid"] for r in warehouse.tagged_venues(amen).collect()) == ["a1", "a7"]
     tags = {r["amenid"]: r["cuisine"] for r in warehouse.venue_tags(amen).collect()}
     assert tags["a2"] is None and tags["a7"] == "sushi" and tags["a4"] is None
+
+
+def test_truncated_points(spark):
+    from corvid.plans.points import points
+
+    msgs = spark.createDataFrame([(b"3.7 -2.9",), (b"-0.5 4",)], "value binary")
+    assert [tuple(r) for r in points(msgs, truncate=True).collect()] == [(3.0, -2.0), (-0.0, 4.0)]
+
+
+def test_boosted_box_models(spark):
+    from corvid.plans import boxes
+
+    table = boxes.box_table(spark, n=4000, seed=7)
+    again = boxes.box_table(spark, n=4000, seed=7).repartition(3)
+    assert sorted(table.collect()) == sorted(again.collect())
+    _, metrics = boxes.fit_volume_regressor(table, max_iter=15, max_depth=4)
+    assert metrics.collect()[0]["r2"] > 0.3
+    _, auc = boxes.fit_sign_classifier(table, max_iter=10, max_depth=3)
+    assert auc > 0.95

@@ -118,6 +118,15 @@ def test_pagecount_files_round_trip(spark, tmp_dir):
     ]
 
 
+def test_pagecount_line_layout(spark, tmp_dir):
+    folder = f"{tmp_dir}/with_time"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0", "w", encoding="utf-8") as fh:
+        fh.write("20160801-120000 en Page_a 1 10\n20160801-120000 en Page_b 10 10\n20160801-130000 en Main_Page 9 9\nbad\n")
+    got = _rows(pageviews.hourly_top_page(files.read_pagecounts(spark, folder, layout="line")))
+    assert got == [("20160801-12", 10, "Page_b")]
+
+
 def test_weather_csv_round_trip_and_pushdown(spark, sf001, tmp_dir):
     obs = read_table(spark, sf001, "weather_obs")
     files.write_csv(obs, f"{tmp_dir}/obs")
