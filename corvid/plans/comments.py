@@ -98,7 +98,7 @@ def relative_scores(
     ``broadcast=True`` materialises the means, counts them and broadcasts
     them only when they are at most ``max_broadcast_rows`` rows.
     """
-    kept = scored(comments).select("subreddit", "score", "author")
+    kept = scored(comments).select("subreddit", "score", "author", F.xxhash64("id", "author", "score").alias("_tie"))
     if broadcast:
         spark = comments.sparkSession
         means = kept.groupBy("subreddit").agg(F.avg("score").alias("_mean")).where(F.col("_mean") > 0)
@@ -110,9 +110,10 @@ def relative_scores(
         rel = kept.join(means, "subreddit").withColumn("relative", F.col("score") / F.col("_mean"))
     else:
         rel = relative_to_group_mean(kept, "subreddit", "score")
-    return rel.select(F.col("relative").cast("double").alias("relative_score"), "author").orderBy(
-        F.col("relative_score").desc()
-    )
+    # Equal scores are common in a busy community; the hash tie-breaker lets
+    # the range partitioning of the sort split them over several tasks.
+    ranked = rel.select(F.col("relative").cast("double").alias("relative_score"), "author", "_tie")
+    return ranked.orderBy(F.col("relative_score").desc(), "_tie").drop("_tie")
 
 
 def best_relative_comment(comments: DataFrame) -> DataFrame:
@@ -187,12 +188,18 @@ def run_split_comments(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def run_relative_scores(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Relative scores, written sorted (highest first) as JSON lines."""
-    comments = read_table(spark, tables_dir, "comments", ["subreddit", "score", "author"])
+    """Relative scores, written sorted (highest first) as Parquet.
+
+    The stored order is read back by (score, file name, row index): the
+    last two are unique per row, so re-sorting never piles equal scores
+    into one task.
+    """
+    comments = read_table(spark, tables_dir, "comments", ["id", "subreddit", "score", "author"])
     path = output_path(spark, "relative_scores", output)
-    write_json(relative_scores(comments), path)
-    back = read_back(spark, "json", path, "relative_score double, author string")
-    return back.orderBy(F.col("relative_score").desc())
+    relative_scores(comments).write.mode("overwrite").parquet(path)
+    back = spark.read.parquet(path)
+    order = [F.col("relative_score").desc(), F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return back.orderBy(*order).select("relative_score", "author")
 
 
 def run_best_relative_comment(spark: SparkSession, tables_dir: str) -> DataFrame:

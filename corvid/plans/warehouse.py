@@ -262,8 +262,8 @@ def store_purchases_by_date(purchases: DataFrame, path: str) -> None:
     run of dates, so the file count stays near the number of dates instead
     of writers x dates, and a busy date is still split over several writers.
     """
-    n = purchases.sparkSession.sparkContext.defaultParallelism
-    purchases.repartitionByRange(n, "pdate", "purchid").write.mode("overwrite").partitionBy("pdate").parquet(path)
+    ranged = purchases.repartitionByRange("pdate", "purchid")
+    ranged.write.mode("overwrite").partitionBy("pdate").parquet(path)
 
 
 def register_purchase_partitions(spark: SparkSession, purchases: DataFrame, path: str, table: str) -> DataFrame:

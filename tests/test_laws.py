@@ -219,3 +219,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = comments.community_averages(read_table(spark, sf001, "comments", ["subreddit", "score"]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<subreddit:string,score:bigint>" in plan
+
+
+def test_relative_scores_come_back_sorted(spark, odd_dir):
+    scores = [r["relative_score"] for r in comments.run_relative_scores(spark, odd_dir).collect()]
+    assert scores == sorted(scores, reverse=True)
