@@ -4,7 +4,6 @@ per-round snapshots and reach by distance."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from corvid.operators import graph as g
 from corvid.session import work_path

@@ -262,7 +262,10 @@ def store_purchases_by_date(purchases: DataFrame, path: str) -> None:
     run of dates, so the file count stays near the number of dates instead
     of writers x dates, and a busy date is still split over several writers.
     """
-    ranged = purchases.repartitionByRange("pdate", "purchid")
+    # An explicit count (the session's shuffle setting) keeps adaptive
+    # execution from merging the writers into one task on small inputs.
+    n = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = purchases.repartitionByRange(n, "pdate", "purchid")
     ranged.write.mode("overwrite").partitionBy("pdate").parquet(path)
 
 
