@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -102,7 +103,13 @@ def fit_colour_model(
     pipeline = Pipeline(stages=[features, assembler, scaler, indexer, mlp, named])
     train = rows.where(F.col("_part") == "train").drop("_part")
     validation = rows.where(F.col("_part") == "validation").drop("_part")
-    model = pipeline.fit(train)
+    # The optimiser passes over the training rows once per iteration; keep
+    # them (memory, spilling to disk) for the fit only.
+    train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = pipeline.fit(train)
+    finally:
+        train.unpersist()
     model.write().overwrite().save(path)
     acc = classification_accuracy(model.transform(validation), "word", "predicted_word")
     return ColourModel(model, acc.select("accuracy", F.col("n").alias("n_validation")), path)

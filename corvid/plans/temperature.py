@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,7 +121,13 @@ def fit_temperature_model(
         VectorAssembler(inputCols=features, outputCol="features"),
         _forest(seed, trees, depth, bins),
     ]
-    fitted = Pipeline(stages=stages).fit(train)
+    # Tree growing makes several passes over the training rows; keep them
+    # (memory, spilling to disk) for the fit only.
+    train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = Pipeline(stages=stages).fit(train)
+    finally:
+        train.unpersist()
     model = PipelineModel(stages=[previous, *fitted.stages]) if lagged else fitted
     model.write().overwrite().save(path)
     metrics = regression_metrics(fitted.transform(validation), "tmax").select(
