@@ -103,6 +103,7 @@ def summarize_with_median(
     n: str | None = "n",
     avg: str | None = "avg",
     median: str = "median",
+    stddev: str | None = None,
 ) -> DataFrame:
     """Per key: row count, mean and exact median of ``value`` (NULLs ignored).
 
@@ -113,7 +114,9 @@ def summarize_with_median(
     money in DECIMAL(7,2) that is at most 2 * 10^7 values however many
     purchases there are).  An even count gives the mean of the two middle
     values (1.01 and 1.02 give 1.015), computed exactly for decimals.
-    Mean and median are doubles.
+    Mean and median are doubles.  ``stddev`` adds the population standard
+    deviation, computed from exact sums of values and squares (decimal
+    arithmetic, so large groups neither overflow nor lose digits).
     """
     keys = _keys(keys)
     dtype = df.schema[value].dataType
@@ -129,6 +132,9 @@ def summarize_with_median(
         F.min(F.when(F.col("_cum") >= lo_rank, F.col(value))).alias("_lo"),
         F.min(F.when(F.col("_cum") >= hi_rank, F.col(value))).alias("_hi"),
     ]
+    if stddev:
+        v = F.col(value).cast("decimal(38,6)")
+        aggs.append(F.sum(v * v * F.col("_c")).alias("_sq"))
     stats = ranked.groupBy(*keys).agg(*aggs)
     cols = [*keys]
     if n:
@@ -138,6 +144,10 @@ def summarize_with_median(
         # division would cap the scale at six digits.
         cols.append((F.col("_sum").cast("double") / F.col("_n")).alias(avg))
     cols.append(_half_sum(F.col("_lo"), F.col("_hi"), dtype).alias(median))
+    if stddev:
+        total = F.col("_sum").cast("decimal(38,6)")
+        spread = (F.col("_sq") * F.col("_n") - total * total).cast("double")
+        cols.append(F.sqrt(F.greatest(spread, F.lit(0.0)) / (F.col("_n").cast("double") ** 2)).alias(stddev))
     return stats.select(*cols)
 
 

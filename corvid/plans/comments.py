@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.operators.grouping import relative_to_group_mean
+from corvid.operators.grouping import relative_to_group_mean, summarize_with_median
 from corvid.plans.common import output_path, read_back
 from corvid.session import work_path
 from corvid.sources.files import write_json, write_routed
@@ -59,6 +59,14 @@ FROM (
 WHERE rn = 1
 """
 
+COMMUNITY_SCORE_SPREAD_SQL = """
+SELECT subreddit, count(*) AS n, avg(score) AS avg_score,
+       quantile_cont(score, 0.5) AS median_score, stddev_pop(score) AS stddev_score
+FROM comments
+WHERE subreddit IS NOT NULL AND score IS NOT NULL
+GROUP BY subreddit
+"""
+
 # Comment columns kept by the merged (last-write-wins) comment table.
 VERSION_COLUMNS = ["id", "subreddit", "author", "score", "retrieved_on", "edited"]
 _WS = r"[ \t\n\r\f\u000B]"
@@ -79,6 +87,16 @@ def community_averages(comments: DataFrame) -> DataFrame:
     return scored(comments).groupBy("subreddit").agg(F.avg("score").cast("double").alias("avg_score"))
 
 
+def community_score_spread(comments: DataFrame) -> DataFrame:
+    """``subreddit, n, avg_score, median_score, stddev_score`` per community:
+    how scores are spread, not only their mean.  Every scored row counts;
+    the median is exact and the standard deviation is the population one.
+    One frequency table per community feeds all four figures."""
+    return summarize_with_median(
+        scored(comments), "subreddit", "score", n="n", avg="avg_score", median="median_score", stddev="stddev_score"
+    )
+
+
 def split_comments(comments: DataFrame, contains: str = "e") -> DataFrame:
     """Comments of communities whose lower-cased name contains ``contains``,
     with ``polarity`` positive (score > 0) or negative (zero included)."""
@@ -202,6 +220,10 @@ def run_relative_scores(spark: SparkSession, tables_dir: str, output: str | None
     return back.orderBy(*order).select("relative_score", "author")
 
 
+def run_community_score_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return community_score_spread(read_table(spark, tables_dir, "comments", ["subreddit", "score"]))
+
+
 def run_best_relative_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
     comments = read_table(spark, tables_dir, "comments", ["subreddit", "id", "author", "score"])
     return best_relative_comment(comments)

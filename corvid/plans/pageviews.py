@@ -67,6 +67,13 @@ FROM candidates c JOIN best b ON c.hour = b.hour AND c.language = b.language AND
 """
 
 
+PAGECOUNT_LANGUAGE_TOTALS_SQL = f"""
+SELECT {_HOUR_SQL} AS hour, language, count(*) AS pages, sum(views) AS views, sum(bytes) AS bytes
+FROM pagecounts WHERE {_STAMPED} AND views IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
 def with_hour(pagecounts: DataFrame) -> DataFrame:
     """Add ``hour`` from ``file_name``; rows without a stamp are dropped."""
     return pagecounts.withColumn("hour", hour_from_file_name(F.col("file_name"))).where(F.col("hour").isNotNull())
@@ -115,6 +122,15 @@ def hourly_language_leaders(pagecounts: DataFrame) -> DataFrame:
     return top.select("hour", "language", "title", "views").distinct()
 
 
+def pagecount_language_totals(pagecounts: DataFrame) -> DataFrame:
+    """``hour, language, pages, views, bytes``: rows, views and bytes per hour
+    and language (repeats counted), the denominators for traffic shares."""
+    rows = with_hour(pagecounts).where(F.col("views").isNotNull())
+    return rows.groupBy("hour", "language").agg(
+        F.count(F.lit(1)).alias("pages"), F.sum("views").alias("views"), F.sum("bytes").alias("bytes")
+    )
+
+
 def _pagecounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pagecounts")
 
@@ -145,5 +161,9 @@ def run_hourly_top_pages_list(spark: SparkSession, tables_dir: str) -> DataFrame
     return hourly_top_pages_list(_pagecounts(spark, tables_dir))
 
 
+def run_pagecount_language_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pagecount_language_totals(_pagecounts(spark, tables_dir))
+
+
 def run_hourly_language_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_language_leaders(_pagecounts(spark, tables_dir))

@@ -56,6 +56,28 @@ FROM r GROUP BY station
 """
 
 
+STATION_MONTHLY_EXTREMES_SQL = """
+WITH ok AS (
+  SELECT station, substr(date, 1, 6) AS month, date, observation, value FROM weather_obs
+  WHERE qflag IS NULL AND observation IN ('TMAX', 'TMIN')
+),
+hi AS (SELECT station, month, max(value) AS v FROM ok WHERE observation = 'TMAX' GROUP BY station, month),
+hid AS (SELECT o.station, o.month, h.v, min(o.date) AS d FROM ok o JOIN hi h
+        ON o.station = h.station AND o.month = h.month AND o.value = h.v AND o.observation = 'TMAX'
+        GROUP BY o.station, o.month, h.v),
+lo AS (SELECT station, month, min(value) AS v FROM ok WHERE observation = 'TMIN' GROUP BY station, month),
+lod AS (SELECT o.station, o.month, l.v, min(o.date) AS d FROM ok o JOIN lo l
+        ON o.station = l.station AND o.month = l.month AND o.value = l.v AND o.observation = 'TMIN'
+        GROUP BY o.station, o.month, l.v),
+keys AS (SELECT DISTINCT station, month FROM ok)
+SELECT k.station, k.month, CAST(hid.v AS DOUBLE) / 10 AS tmax, hid.d AS tmax_date,
+       CAST(lod.v AS DOUBLE) / 10 AS tmin, lod.d AS tmin_date
+FROM keys k
+LEFT JOIN hid ON k.station = hid.station AND k.month = hid.month
+LEFT JOIN lod ON k.station = lod.station AND k.month = lod.month
+"""
+
+
 def _tenths_to_degrees(c: str) -> F.Column:
     return F.col(c).cast("double") / 10.0
 
@@ -119,6 +141,31 @@ def widest_daily_range(obs: DataFrame) -> DataFrame:
     return top.select("date", "station", (F.col("tenths").cast("double") / 10.0).alias("range")).orderBy("date", "station")
 
 
+def station_monthly_extremes(obs: DataFrame) -> DataFrame:
+    """``station, month, tmax, tmax_date, tmin, tmin_date``: per station and
+    month (``yyyyMM`` of the date text), the highest quality-checked TMAX and
+    the lowest TMIN in degrees, each with the earliest date it occurred;
+    NULLs for a kind with no reading that month.
+
+    One grouped aggregate: ``min(struct(-value, date))`` picks the highest
+    value and, on a tie, the earliest date, combined map-side like a plain
+    minimum.
+    """
+    rows = _checked(obs).where(F.col("observation").isin("TMAX", "TMIN"))
+    is_hi = F.col("observation") == "TMAX"
+    hi = F.min(F.when(is_hi, F.struct((-F.col("value")).alias("v"), F.col("date").alias("d")))).alias("_hi")
+    lo = F.min(F.when(~is_hi, F.struct(F.col("value").alias("v"), F.col("date").alias("d")))).alias("_lo")
+    out = rows.groupBy("station", F.substring("date", 1, 6).alias("month")).agg(hi, lo)
+    return out.select(
+        "station",
+        "month",
+        (-F.col("_hi.v")).cast("double") / 10.0,
+        F.col("_hi.d"),
+        F.col("_lo.v").cast("double") / 10.0,
+        F.col("_lo.d"),
+    ).toDF("station", "month", "tmax", "tmax_date", "tmin", "tmin_date")
+
+
 def days_to_rain_total(obs: DataFrame, threshold: int = 1000) -> DataFrame:
     """``station, steps, reached_date``: per station, the 1-based position of
     the first precipitation day (one reading per day, the greatest) at which
@@ -154,5 +201,9 @@ def run_widest_daily_range(spark: SparkSession, tables_dir: str, output: str | N
     return back.orderBy("date", "station")
 
 
+def run_station_monthly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_monthly_extremes(_obs(spark, tables_dir))
+
+
 def run_days_to_rain_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days_to_rain_total(_obs(spark, tables_dir))

@@ -333,3 +333,17 @@ def test_boosted_box_models(spark):
     assert metrics.collect()[0]["r2"] > 0.3
     _, auc = boxes.fit_sign_classifier(table, max_iter=10, max_depth=3)
     assert auc > 0.95
+
+
+def test_monthly_extremes_ties_take_earliest_date(spark):
+    rows = [("s", "20230105", "TMAX", 300, None), ("s", "20230102", "TMAX", 300, None), ("s", "20230103", "TMIN", -50, None),
+            ("s", "20230104", "TMIN", -50, None), ("s", "20230201", "TMAX", 10, None), ("s", "20230101", "TMAX", 900, "X")]
+    obs = spark.createDataFrame(rows, "station string, date string, observation string, value int, qflag string")
+    got = sorted(tuple(r) for r in weather.station_monthly_extremes(obs).collect())
+    assert got == [("s", "202301", 30.0, "20230102", -5.0, "20230103"), ("s", "202302", 1.0, "20230201", None, None)]
+
+
+def test_score_spread(spark):
+    df = _comments(spark, [("1", "a", 1, "x"), ("2", "a", 3, "x"), ("3", "b", 7, None), ("4", "a", None, "y")])
+    got = {r["subreddit"]: (r["n"], r["avg_score"], r["median_score"], r["stddev_score"]) for r in comments.community_score_spread(df).collect()}
+    assert got == {"a": (2, 2.0, 2.0, 1.0), "b": (1, 7.0, 7.0, 0.0)}

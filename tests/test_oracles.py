@@ -63,6 +63,9 @@ CASES = {
         temperature.TMAX_TRAIN_VALIDATION_SPLIT_SQL,
         False,
     ),
+    "community_score_spread": (comments.run_community_score_spread, comments.COMMUNITY_SCORE_SPREAD_SQL, False),
+    "station_monthly_extremes": (weather.run_station_monthly_extremes, weather.STATION_MONTHLY_EXTREMES_SQL, False),
+    "pagecount_language_totals": (pageviews.run_pagecount_language_totals, pageviews.PAGECOUNT_LANGUAGE_TOTALS_SQL, False),
     "load_access_logs": (
         lambda spark, d: weblogs.run_load_access_logs(spark, d).drop("id"),
         weblogs.LOAD_ACCESS_LOGS_SQL,
