@@ -179,15 +179,44 @@ def with_previous_day(
     return joined.drop("_k", "_d")
 
 
+def expand_copies(df: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row ``copies`` times (and drop that column)."""
+    return df.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col(copies).cast("int")))).drop("_k", copies)
+
+
 def pair_measures(
-    df: DataFrame, keys: Sequence[str], kind: str, value: str, a: str, b: str, out_a: str, out_b: str
+    df: DataFrame,
+    keys: Sequence[str],
+    kind: str,
+    value: str,
+    a: str,
+    b: str,
+    out_a: str,
+    out_b: str,
+    copies: str | None = None,
 ) -> DataFrame:
-    """Two measurement kinds of one key side by side.  Every row of kind
-    ``a`` pairs with every row of kind ``b`` of the same key (repeated
-    readings multiply); keys lacking either kind give nothing."""
-    left = df.where(F.col(kind) == a).select(*keys, F.col(value).alias(out_a))
-    right = df.where(F.col(kind) == b).select(*keys, F.col(value).alias(out_b))
-    return left.join(right, on=list(keys), how="inner")
+    """Two measurement kinds of one key side by side.
+
+    Every row of kind ``a`` pairs with every row of kind ``b`` of the same
+    key (repeated readings multiply); keys lacking either kind give nothing.
+    Readings are first counted per (key, kind, value) with a map-side
+    combine, so copies of a reading never multiply before the join, which
+    sees distinct values only.  With ``copies`` the distinct pairs are
+    returned with that column holding how many reading pairs each stands
+    for; without it every reading pair is a row.
+    """
+    keys = list(keys)
+    counts = (
+        df.where(F.col(kind).isin(a, b))
+        .groupBy(*keys, kind, value)
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    left = counts.where(F.col(kind) == a).select(*keys, F.col(value).alias(out_a), F.col("_c").alias("_ca"))
+    right = counts.where(F.col(kind) == b).select(*keys, F.col(value).alias(out_b), F.col("_c").alias("_cb"))
+    pairs = left.join(right, keys, "inner").select(*keys, out_a, out_b, (F.col("_ca") * F.col("_cb")).alias("_copies"))
+    if copies:
+        return pairs.withColumnRenamed("_copies", copies)
+    return expand_copies(pairs, "_copies")
 
 
 def steps_to_threshold(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.operators.grouping import steps_to_threshold, top_rows_per_group
+from corvid.operators.grouping import expand_copies, pair_measures, steps_to_threshold, top_rows_per_group
 from corvid.plans.common import output_path, read_back
 from corvid.sources.files import write_csv, write_json
 from corvid.sources.tables import read_table
@@ -96,33 +96,14 @@ def _checked(obs: DataFrame) -> DataFrame:
 def distinct_pairs(obs: DataFrame) -> DataFrame:
     """``station, date, hi, lo, copies``: each distinct (TMAX value, TMIN
     value) of a station-day, with ``copies`` = how many reading pairs it
-    stands for (TMAX copies x TMIN copies).
-
-    Readings are first counted per (station, date, kind, value) with a
-    map-side combine, so repeated copies of a reading never multiply before
-    the join; the join then sees distinct values only.
-    """
-    counts = (
-        _checked(obs)
-        .where(F.col("observation").isin("TMAX", "TMIN"))
-        .groupBy("station", "date", "observation", "value")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    hi = counts.where(F.col("observation") == "TMAX").select("station", "date", F.col("value").alias("hi"), F.col("_c").alias("_ch"))
-    lo = counts.where(F.col("observation") == "TMIN").select("station", "date", F.col("value").alias("lo"), F.col("_c").alias("_cl"))
-    pairs = hi.join(lo, ["station", "date"], "inner")
-    return pairs.select("station", "date", "hi", "lo", (F.col("_ch") * F.col("_cl")).alias("copies"))
-
-
-def _expand(df: DataFrame) -> DataFrame:
-    # One output row per reading pair a distinct pair stands for.
-    return df.withColumn("_k", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("_k", "copies")
+    stands for (TMAX copies x TMIN copies)."""
+    return pair_measures(_checked(obs), ["station", "date"], "observation", "value", "TMAX", "TMIN", "hi", "lo", "copies")
 
 
 def station_day_pairs(obs: DataFrame) -> DataFrame:
     """``station, date, tmax, tmin``: every TMAX reading paired with every
     TMIN reading of the same station and date (repeated readings multiply)."""
-    pairs = _expand(distinct_pairs(obs))
+    pairs = expand_copies(distinct_pairs(obs), "copies")
     return pairs.select("station", "date", _tenths_to_degrees("hi").alias("tmax"), _tenths_to_degrees("lo").alias("tmin"))
 
 
@@ -137,7 +118,7 @@ def widest_daily_range(obs: DataFrame) -> DataFrame:
     copies are expanded only for the winners.
     """
     pairs = distinct_pairs(obs).select("date", "station", F.abs(F.col("hi") - F.col("lo")).alias("tenths"), "copies")
-    top = _expand(top_rows_per_group(pairs, "date", "tenths"))
+    top = expand_copies(top_rows_per_group(pairs, "date", "tenths"), "copies")
     return top.select("date", "station", (F.col("tenths").cast("double") / 10.0).alias("range")).orderBy("date", "station")
 
 

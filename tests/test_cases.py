@@ -347,3 +347,14 @@ def test_score_spread(spark):
     df = _comments(spark, [("1", "a", 1, "x"), ("2", "a", 3, "x"), ("3", "b", 7, None), ("4", "a", None, "y")])
     got = {r["subreddit"]: (r["n"], r["avg_score"], r["median_score"], r["stddev_score"]) for r in comments.community_score_spread(df).collect()}
     assert got == {"a": (2, 2.0, 2.0, 1.0), "b": (1, 7.0, 7.0, 0.0)}
+
+
+def test_pair_measures_multiplies_copies(spark):
+    from corvid.operators.grouping import pair_measures
+
+    rows = [("k", "A", 1), ("k", "A", 1), ("k", "A", 2), ("k", "B", 5), ("k", "B", 5), ("j", "A", 3)]
+    df = spark.createDataFrame(rows, "key string, kind string, v int")
+    pairs = pair_measures(df, ["key"], "kind", "v", "A", "B", "a", "b")
+    assert sorted(tuple(r) for r in pairs.collect()) == [("k", 1, 5)] * 4 + [("k", 2, 5)] * 2
+    counted = pair_measures(df, ["key"], "kind", "v", "A", "B", "a", "b", copies="n")
+    assert sorted(tuple(r) for r in counted.collect()) == [("k", 1, 5, 4), ("k", 2, 5, 2)]
