@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.logs import parse_access_log, with_row_id
+from corvid.operators.grouping import top_rows_per_group
 from corvid.operators.stats import pearson
 from corvid.session import work_path
 from corvid.sources.store import append_store, read_store
@@ -70,6 +71,13 @@ SELECT host, CAST(ts AS DATE) AS day, count(*) AS requests, CAST(sum(bytes) AS B
 FROM timed WHERE ts IS NOT NULL GROUP BY host, CAST(ts AS DATE)
 """
 
+HOST_HOURLY_PEAKS_SQL = f"""
+WITH {_PARSED_SQL},
+h AS (SELECT host, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS requests FROM timed WHERE ts IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT host, max(requests) AS requests FROM h GROUP BY host)
+SELECT h.host, h.hour, h.requests FROM h JOIN m ON h.host = m.host AND h.requests = m.requests
+"""
+
 # Columns of the keyed log table, keyed by (host, id).
 LOG_TABLE_DDL = "host STRING, datetime TIMESTAMP_NTZ, path STRING, bytes BIGINT, id STRING"
 
@@ -128,6 +136,15 @@ def host_daily_traffic(logs: DataFrame) -> DataFrame:
     )
 
 
+def host_hourly_peaks(logs: DataFrame) -> DataFrame:
+    """``host, hour, requests``: for each host, the hour of day (0-23, the
+    log's own clock) with the most parsed requests; tied hours all appear.
+    Lines with the fallback time are left out."""
+    p = parsed_lines(logs).where(F.col("time_valid"))
+    per_hour = p.groupBy("host", F.hour("datetime").alias("hour")).agg(F.count(F.lit(1)).alias("requests"))
+    return top_rows_per_group(per_hour, "host", "requests").select("host", "hour", "requests")
+
+
 def log_rows(logs: DataFrame) -> DataFrame:
     """Rows for the keyed log table: ``host, datetime, path, bytes, id``."""
     return with_row_id(parsed_lines(logs).drop("time_valid"))
@@ -175,5 +192,9 @@ def run_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_summary(_logs(spark, tables_dir))
 
 
+def run_host_hourly_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return host_hourly_peaks(_logs(spark, tables_dir))
+
+
 def run_host_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_daily_traffic(_logs(spark, tables_dir))
