@@ -169,3 +169,55 @@ def snapshots(distances: DataFrame, max_hops: int = 6) -> DataFrame:
 def reach_by_distance(distances: DataFrame) -> DataFrame:
     """``distance, nodes``: how many nodes lie at each distance."""
     return distances.groupBy("distance").agg(F.count(F.lit(1)).alias("nodes"))
+
+
+TREE_STATE_SCHEMA = "node string, anc string, hops bigint, done boolean"
+
+
+def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_dir: str) -> DataFrame:
+    """Depth of every node of a forest given as ``node, parent`` (strings).
+
+    A node whose parent starts with ``root_prefix`` is at depth 0; a node
+    whose parent is another node is one deeper than that node.  When the
+    parent chain reaches a missing node or loops, the depth is NULL.
+
+    Pointer jumping: every node keeps a pointer to an ancestor and the
+    number of hops to it, and each round replaces the pointer by the
+    ancestor's own pointer, doubling the jump.  An acyclic chain of n nodes
+    resolves in at most ``log2(n) + 1`` rounds, which is the exact bound the
+    loop uses; nodes still unresolved after it sit on a cycle.  Each round's
+    state is written to ``work_dir/round=i`` and read back, so lineage stays
+    flat.  One ancestor shared by a huge subtree is a single row on the
+    lookup side of the join, which adaptive execution can split around.
+    """
+    state = nodes.select(
+        F.col("node"),
+        F.col("parent").alias("anc"),
+        F.lit(1).cast("long").alias("hops"),
+        F.col("parent").startswith(root_prefix).alias("done"),
+    )
+    path = f"{work_dir}/round=0"
+    state.write.mode("overwrite").parquet(path)
+    state = spark.read.schema(TREE_STATE_SCHEMA).parquet(path)
+    total = state.count()
+    limit = max(1, total.bit_length() + 1)
+    for r in range(1, limit + 1):
+        pending_rows = state.where(~F.col("done")).count()
+        if pending_rows == 0:
+            break
+        lookup = state.select(
+            F.col("node").alias("anc"), F.col("anc").alias("_anc2"), F.col("hops").alias("_h2"), F.col("done").alias("_d2")
+        )
+        pending = state.where(~F.col("done")).join(lookup, "anc", "left")
+        missing = F.col("_anc2").isNull()
+        jumped = pending.select(
+            "node",
+            F.when(missing, F.lit(None)).otherwise(F.col("_anc2")).alias("anc"),
+            F.when(missing, F.lit(None)).otherwise(F.col("hops") + F.col("_h2")).alias("hops"),
+            (missing | F.col("_d2")).alias("done"),
+        )
+        path = f"{work_dir}/round={r}"
+        state.where(F.col("done")).unionByName(jumped).write.mode("overwrite").parquet(path)
+        state = spark.read.schema(TREE_STATE_SCHEMA).parquet(path)
+    depth = F.when(F.col("done") & F.col("anc").isNotNull(), F.col("hops") - 1).cast("int")
+    return state.select("node", depth.alias("depth"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.operators.graph import tree_depths
 from corvid.operators.grouping import relative_to_group_mean, summarize_with_median
 from corvid.plans.common import output_path, read_back
 from corvid.session import work_path
@@ -67,6 +68,23 @@ WHERE subreddit IS NOT NULL AND score IS NOT NULL
 GROUP BY subreddit
 """
 
+COMMENT_REPLY_DEPTH_SQL = """
+WITH RECURSIVE latest AS (
+  SELECT id, parent_id, link_id FROM (
+    SELECT id, parent_id, link_id,
+           row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC, parent_id DESC, link_id DESC) AS rn
+    FROM comments)
+  WHERE rn = 1
+),
+walk(name, depth) AS (
+  SELECT 't1_' || id, 0 FROM latest WHERE starts_with(parent_id, 't3_')
+  UNION ALL
+  SELECT 't1_' || l.id, w.depth + 1 FROM latest l JOIN walk w ON l.parent_id = w.name
+)
+SELECT l.id, l.link_id, CAST(w.depth AS INTEGER) AS depth
+FROM latest l LEFT JOIN walk w ON 't1_' || l.id = w.name
+"""
+
 # Comment columns kept by the merged (last-write-wins) comment table.
 VERSION_COLUMNS = ["id", "subreddit", "author", "score", "retrieved_on", "edited"]
 _WS = r"[ \t\n\r\f\u000B]"
@@ -224,6 +242,33 @@ def run_community_score_spread(spark: SparkSession, tables_dir: str) -> DataFram
     return community_score_spread(read_table(spark, tables_dir, "comments", ["subreddit", "score"]))
 
 
+def latest_threads(comments: DataFrame) -> DataFrame:
+    """``id, parent_id, link_id`` of the newest crawl of each comment (ties:
+    greatest parent, then link)."""
+    best = F.max(F.struct("retrieved_on", "parent_id", "link_id")).alias("_v")
+    return comments.groupBy("id").agg(best).select("id", "_v.parent_id", "_v.link_id")
+
+
+def comment_reply_depth(spark: SparkSession, comments: DataFrame, work_dir: str) -> DataFrame:
+    """``id, link_id, depth``: how deep each comment sits in its reply tree.
+
+    A comment answering the link itself (parent ``t3_...``) is at depth 0; a
+    reply to comment ``t1_<id>`` is one deeper than that comment.  A chain
+    that reaches a missing comment or loops gives NULL.  Each id counts once,
+    as its newest crawl.
+    """
+    threads = latest_threads(comments)
+    nodes = threads.select(F.concat(F.lit("t1_"), F.col("id")).alias("node"), F.col("parent_id").alias("parent"))
+    depths = tree_depths(spark, nodes, "t3_", work_dir)
+    keyed = threads.withColumn("node", F.concat(F.lit("t1_"), F.col("id")))
+    return keyed.join(depths, "node", "left").select("id", "link_id", "depth")
+
+
+def run_comment_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    comments = read_table(spark, tables_dir, "comments", ["id", "parent_id", "link_id", "retrieved_on"])
+    return comment_reply_depth(spark, comments, work_path(spark, "reply_depth"))
+
+
 def run_best_relative_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
     comments = read_table(spark, tables_dir, "comments", ["subreddit", "id", "author", "score"])
     return best_relative_comment(comments)

@@ -358,3 +358,15 @@ def test_pair_measures_multiplies_copies(spark):
     assert sorted(tuple(r) for r in pairs.collect()) == [("k", 1, 5)] * 4 + [("k", 2, 5)] * 2
     counted = pair_measures(df, ["key"], "kind", "v", "A", "B", "a", "b", copies="n")
     assert sorted(tuple(r) for r in counted.collect()) == [("k", 1, 5, 4), ("k", 2, 5, 2)]
+
+
+def test_tree_depths_chain_orphan_and_loop(spark, tmp_dir):
+    from corvid.operators.graph import tree_depths
+
+    chain = [("c0", "t3_root")] + [(f"c{i}", f"c{i - 1}") for i in range(1, 40)]
+    odd = [("o1", "gone"), ("o2", "o1"), ("x1", "x2"), ("x2", "x1"), ("x3", "x2")]
+    nodes = spark.createDataFrame(chain + odd, "node string, parent string")
+    got = {r["node"]: r["depth"] for r in tree_depths(spark, nodes, "t3_", tmp_dir).collect()}
+    assert all(got[f"c{i}"] == i for i in range(40))
+    assert got["o1"] is None and got["o2"] is None
+    assert got["x1"] is None and got["x2"] is None and got["x3"] is None

@@ -67,6 +67,7 @@ CASES = {
     "station_monthly_extremes": (weather.run_station_monthly_extremes, weather.STATION_MONTHLY_EXTREMES_SQL, False),
     "pagecount_language_totals": (pageviews.run_pagecount_language_totals, pageviews.PAGECOUNT_LANGUAGE_TOTALS_SQL, False),
     "host_hourly_peaks": (weblogs.run_host_hourly_peaks, weblogs.HOST_HOURLY_PEAKS_SQL, False),
+    "comment_reply_depth": (comments.run_comment_reply_depth, comments.COMMENT_REPLY_DEPTH_SQL, False),
     "load_access_logs": (
         lambda spark, d: weblogs.run_load_access_logs(spark, d).drop("id"),
         weblogs.LOAD_ACCESS_LOGS_SQL,
