@@ -40,23 +40,35 @@ def argmax_by(
     df: DataFrame, keys: Sequence[str] | str, value: str, payload: Sequence[str] | str
 ) -> DataFrame:
     """One winning row per key: the greatest ``value``; among ties the
-    greatest payload.  ``max(struct(value, payload))`` is a partial aggregate."""
+    greatest payload.
+
+    The maximum is a hash aggregate on the value alone, the tied rows are
+    found by the ``(key, value)`` join of :func:`top_rows_per_group`, and
+    only those winners meet the payload comparison.  A single
+    ``max(struct(value, payload))`` over all rows would need a sort-based
+    aggregate of the whole input whenever the payload holds strings.
+    """
     keys = _keys(keys)
     payload = _keys(payload)
-    best = F.max(F.struct(F.col(value), *[F.col(p) for p in payload])).alias("_best")
-    out = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(best)
-    return out.select(*keys, F.col(f"_best.{value}").alias(value), *[F.col(f"_best.{p}").alias(p) for p in payload])
+    winners = top_rows_per_group(df, keys, value)
+    best = F.max(F.struct(*[F.col(p) for p in payload])).alias("_best")
+    out = winners.groupBy(*keys, value).agg(best)
+    return out.select(*keys, value, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
 def argmin_by(
     df: DataFrame, keys: Sequence[str] | str, value: str, payload: Sequence[str] | str
 ) -> DataFrame:
-    """One row per key with the smallest ``value``; among ties the smallest payload."""
+    """One row per key with the smallest ``value``; among ties the smallest
+    payload (same plan shape as :func:`argmax_by`)."""
     keys = _keys(keys)
     payload = _keys(payload)
-    best = F.min(F.struct(F.col(value), *[F.col(p) for p in payload])).alias("_best")
-    out = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(best)
-    return out.select(*keys, F.col(f"_best.{value}").alias(value), *[F.col(f"_best.{p}").alias(p) for p in payload])
+    kept = df.dropna(subset=[*keys, value])
+    lowest = kept.groupBy(*keys).agg(F.min(value).alias(value))
+    winners = kept.join(lowest, on=[*keys, value], how="inner")
+    best = F.min(F.struct(*[F.col(p) for p in payload])).alias("_best")
+    out = winners.groupBy(*keys, value).agg(best)
+    return out.select(*keys, value, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
 def top_values_list(

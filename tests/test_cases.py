@@ -370,3 +370,14 @@ def test_tree_depths_chain_orphan_and_loop(spark, tmp_dir):
     assert all(got[f"c{i}"] == i for i in range(40))
     assert got["o1"] is None and got["o2"] is None
     assert got["x1"] is None and got["x2"] is None and got["x3"] is None
+
+
+def test_arg_extremes_break_ties_by_payload(spark):
+    from corvid.operators.grouping import argmax_by, argmin_by
+
+    df = spark.createDataFrame(
+        [("k", 1, "b"), ("k", 1, "a"), ("k", 3, "c"), ("k", 3, "d"), ("j", None, "z"), (None, 9, "y")],
+        "key string, v int, p string",
+    )
+    assert [tuple(r) for r in argmax_by(df, "key", "v", "p").collect()] == [("k", 3, "d")]
+    assert [tuple(r) for r in argmin_by(df, "key", "v", "p").collect()] == [("k", 1, "a")]
