@@ -68,7 +68,8 @@ FROM candidates c JOIN best b ON c.hour = b.hour AND c.language = b.language AND
 
 
 PAGECOUNT_LANGUAGE_TOTALS_SQL = f"""
-SELECT {_HOUR_SQL} AS hour, language, count(*) AS pages, sum(views) AS views, sum(bytes) AS bytes
+SELECT {_HOUR_SQL} AS hour, language, count(*) AS pages, CAST(sum(views) AS BIGINT) AS views,
+       CAST(sum(bytes) AS BIGINT) AS bytes
 FROM pagecounts WHERE {_STAMPED} AND views IS NOT NULL
 GROUP BY 1, 2
 """
