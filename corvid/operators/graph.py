@@ -121,8 +121,15 @@ def bfs_distances(
         if frontier_rows <= BROADCAST_FRONTIER_ROWS:
             frontier = F.broadcast(frontier)
         reached = stored_edges.join(frontier, "src").groupBy("dst").agg(F.min("src").alias("parent"))
-        new = reached.join(known.select(F.col("node").alias("dst")), "dst", "left_anti").select(
-            F.col("dst").alias("node"), "parent", F.lit(d).alias("distance")
+        # Drop nodes already known.  A left join plus a null test, not an
+        # anti join: the optimizer would push an anti join below the
+        # aggregate and the edge join, matching the whole edge table against
+        # the known set instead of just the nodes reached this round.
+        seen = known.select(F.col("node").alias("_seen"))
+        new = (
+            reached.join(seen, F.col("dst") == F.col("_seen"), "left")
+            .where(F.col("_seen").isNull())
+            .select(F.col("dst").alias("node"), "parent", F.lit(d).alias("distance"))
         )
         path = f"{rounds}/round={d - 1}"
         known.unionByName(new).write.mode("overwrite").parquet(path)
