@@ -85,22 +85,28 @@ def fit_colour_model(
 ) -> ColourModel:
     """Train a multilayer perceptron naming the colour word from RGB
     (channels / 255) or from L*a*b*; both feature steps are SQL stages of
-    the saved model, followed by a standard scaler.  Labels follow
-    :func:`colour_word_index`.  The fitted
+    the saved model (the L*a*b* one followed by a standard scaler).  Labels
+    follow :func:`colour_word_index`.  The fitted
     pipeline, label coding included, is saved to ``path``."""
     rows = colours.where(F.col("word").isNotNull()).withColumn("_part", split_column(_colour_key(), seed))
     features = SQLTransformer(statement=lab_select_sql() if space == "lab" else RGB_FEATURES_SQL)
-    assembler = VectorAssembler(inputCols=FEATURES[space], outputCol="raw_features")
-    # Centre and scale the inputs so the network trains alike on RGB units
-    # and on L*a*b* coordinates (which span about -100..100).
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
+    if space == "lab":
+        # L*a*b* coordinates span about -100..100; centring and scaling them
+        # after the exact conversion lets the network train as well as on
+        # RGB units, which are used as they are.
+        vectors = [
+            VectorAssembler(inputCols=FEATURES[space], outputCol="lab_features"),
+            StandardScaler(inputCol="lab_features", outputCol="features", withMean=True, withStd=True),
+        ]
+    else:
+        vectors = [VectorAssembler(inputCols=FEATURES[space], outputCol="features")]
     indexer = StringIndexer(inputCol="word", outputCol="label", stringOrderType="frequencyDesc").fit(rows)
     n_words = len(indexer.labels)
     mlp = MultilayerPerceptronClassifier(
         featuresCol="features", labelCol="label", layers=[3, *hidden, n_words], seed=seed, maxIter=max_iter
     )
     named = IndexToString(inputCol="prediction", outputCol="predicted_word", labels=indexer.labels)
-    pipeline = Pipeline(stages=[features, assembler, scaler, indexer, mlp, named])
+    pipeline = Pipeline(stages=[features, *vectors, indexer, mlp, named])
     train = rows.where(F.col("_part") == "train").drop("_part")
     validation = rows.where(F.col("_part") == "validation").drop("_part")
     # The optimiser passes over the training rows once per iteration; keep

@@ -36,7 +36,10 @@ def test_colour_models_beat_majority(spark, sf01):
 
 def test_label_coding_matches_word_index(spark, sf01):
     index = {r["word"]: r["label_index"] for r in colour.colour_word_index(read_table(spark, sf01, "colour_words")).collect()}
-    labels = colour.colour_model(spark, sf01, "rgb").model.stages[3].labels
+    from pyspark.ml.feature import StringIndexerModel
+
+    stages = colour.colour_model(spark, sf01, "rgb").model.stages
+    labels = next(s for s in stages if isinstance(s, StringIndexerModel)).labels
     assert {w: i for i, w in enumerate(labels)} == index
 
 
