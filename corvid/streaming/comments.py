@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corvid.plans.comments import community_averages
 from corvid.session import work_path
 from corvid.sources.tables import stream_table
-from corvid.streaming.sinks import batch_folder_writer, latest_rows
+from corvid.streaming.sinks import latest_rows, start_updates
 
 AVERAGE_SCHEMA = "subreddit string, avg_score double"
 
@@ -22,14 +22,7 @@ def start_community_averages(
     comments: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the streaming aggregate; updates go to ``output/batch=<id>``."""
-    writer = (
-        community_averages(comments)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_folder_writer(output))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_updates(community_averages(comments), output, checkpoint, available_now)
 
 
 def current_averages(spark: SparkSession, output: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corvid.plans.points import points
 from corvid.session import work_path
 from corvid.sources.tables import stream_table
-from corvid.streaming.sinks import batch_folder_writer, latest_rows
+from corvid.streaming.sinks import latest_rows, start_updates
 
 FIT_SCHEMA = "n bigint, slope double, intercept double"
 
@@ -40,14 +40,7 @@ def start_running_fit(
 
     ``messages`` is any streaming DataFrame with a binary or string
     ``value`` (a Kafka subscription or a file stream)."""
-    writer = (
-        running_linear_fit(messages)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_folder_writer(output))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return start_updates(running_linear_fit(messages), output, checkpoint, available_now)
 
 
 def read_message_stream(spark: SparkSession, fmt: str, **options) -> DataFrame:

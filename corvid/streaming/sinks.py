@@ -35,3 +35,19 @@ def latest_rows(
     else:
         out = batches.agg(latest).where(F.col("_r").isNotNull())
     return out.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+def start_updates(
+    result: DataFrame, output: str, checkpoint: str, available_now: bool = True, every: str = "10 seconds"
+):
+    """Start an update-mode query whose changed rows go to
+    ``output/batch=<id>`` each micro-batch, with its state and progress in
+    ``checkpoint``.  ``available_now`` processes what is there and stops;
+    otherwise it runs on a ``processingTime`` trigger of ``every``."""
+    writer = (
+        result.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(batch_folder_writer(output))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
+    return writer.start()
