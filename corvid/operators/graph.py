@@ -104,11 +104,11 @@ def bfs_distances(
     """
     edge_path = f"{work_dir}/edges"
     rounds = f"{work_dir}/rounds"
-    edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).write.mode("overwrite").parquet(edge_path)
+    edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).write.parquet(edge_path)
     stored_edges = spark.read.parquet(edge_path)
 
     start_path = f"{work_dir}/start"
-    spark.createDataFrame([(int(source), None, 0)], DISTANCE_SCHEMA).write.mode("overwrite").parquet(start_path)
+    spark.createDataFrame([(int(source), None, 0)], DISTANCE_SCHEMA).write.parquet(start_path)
     known = spark.read.schema(DISTANCE_SCHEMA).parquet(start_path)
 
     frontier_rows = 1
@@ -132,7 +132,7 @@ def bfs_distances(
             .select(F.col("dst").alias("node"), "parent", F.lit(d).alias("distance"))
         )
         path = f"{rounds}/round={d - 1}"
-        known.unionByName(new).write.mode("overwrite").parquet(path)
+        known.unionByName(new).write.parquet(path)
         known = spark.read.schema(DISTANCE_SCHEMA).parquet(path)
         rounds_run = d
         is_new = F.col("distance") == d
@@ -204,7 +204,7 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
         F.col("parent").startswith(root_prefix).alias("done"),
     )
     path = f"{work_dir}/round=0"
-    state.write.mode("overwrite").parquet(path)
+    state.write.parquet(path)
     state = spark.read.schema(TREE_STATE_SCHEMA).parquet(path)
     total = state.count()
     limit = max(1, total.bit_length() + 1)
@@ -224,7 +224,7 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
             (missing | F.col("_d2")).alias("done"),
         )
         path = f"{work_dir}/round={r}"
-        state.where(F.col("done")).unionByName(jumped).write.mode("overwrite").parquet(path)
+        state.where(F.col("done")).unionByName(jumped).write.parquet(path)
         state = spark.read.schema(TREE_STATE_SCHEMA).parquet(path)
     depth = F.when(F.col("done") & F.col("anc").isNotNull(), F.col("hops") - 1).cast("int")
     return state.select("node", depth.alias("depth"))

@@ -116,7 +116,7 @@ def fit_colour_model(
         model = pipeline.fit(train)
     finally:
         train.unpersist()
-    model.write().overwrite().save(path)
+    model.write().save(path)
     acc = classification_accuracy(model.transform(validation), "word", "predicted_word")
     return ColourModel(model, acc.select("accuracy", F.col("n").alias("n_validation")), path)
 

@@ -209,7 +209,7 @@ def run_community_averages(spark: SparkSession, tables_dir: str, output: str | N
     """Mean score per community, written as JSON lines to ``output``."""
     comments = read_table(spark, tables_dir, "comments", ["subreddit", "score"])
     path = output_path(spark, "community_averages", output)
-    write_json(community_averages(comments), path)
+    write_json(community_averages(comments), path, mode="overwrite")
     return read_back(spark, "json", path, "subreddit string, avg_score double")
 
 
@@ -232,7 +232,7 @@ def run_relative_scores(spark: SparkSession, tables_dir: str, output: str | None
     """
     comments = read_table(spark, tables_dir, "comments", ["id", "subreddit", "score", "author"])
     path = output_path(spark, "relative_scores", output)
-    relative_scores(comments).write.mode("overwrite").parquet(path)
+    relative_scores(comments).write.parquet(path)
     back = spark.read.parquet(path)
     order = [F.col("relative_score").desc(), F.col("_metadata.file_name"), F.col("_metadata.row_index")]
     return back.orderBy(*order).select("relative_score", "author")
@@ -280,8 +280,8 @@ def run_clean_comments(spark: SparkSession, tables_dir: str, output: str | None
     comments = read_table(spark, tables_dir, "comments")
     base = output_path(spark, "clean_comments", output)
     valid, quarantined = validate_comments(comments)
-    valid.write.mode("overwrite").parquet(f"{base}/comments")
-    quarantined.write.mode("overwrite").parquet(f"{base}/quarantine")
+    valid.write.parquet(f"{base}/comments")
+    quarantined.write.parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/comments")
 
 

@@ -121,7 +121,7 @@ def run_shortest_path(
     """``step, node`` of a shortest path, written as JSON lines to ``output``."""
     result = search(spark, tables_dir, source, MAX_HOPS, target)
     path = output or work_path(spark, "shortest_path")
-    g.shortest_path(spark, result, target).write.mode("overwrite").json(path)
+    g.shortest_path(spark, result, target).write.json(path)
     return spark.read.schema("step int, node bigint").json(path).orderBy("step")
 
 
@@ -131,7 +131,7 @@ def run_bfs_snapshots(
     """Known paths after each round, one ``round=<i>`` folder per round."""
     result = search(spark, tables_dir, source, MAX_HOPS)
     path = output or work_path(spark, "bfs_snapshots")
-    g.snapshots(result.distances, MAX_HOPS).write.mode("overwrite").partitionBy("round").parquet(path)
+    g.snapshots(result.distances, MAX_HOPS).write.partitionBy("round").parquet(path)
     back = spark.read.schema("node bigint, parent bigint, distance int, round int").parquet(path)
     return back.select("round", "node", "parent", "distance")
 

@@ -154,7 +154,7 @@ def run_hourly_top_page(spark: SparkSession, tables_dir: str, output: str | None
 def run_hourly_top_pages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """All tied winners, written as JSON lines sorted by hour and title."""
     path = output_path(spark, "hourly_top_pages", output)
-    write_json(hourly_top_pages(_pagecounts(spark, tables_dir)), path)
+    write_json(hourly_top_pages(_pagecounts(spark, tables_dir)), path, mode="overwrite")
     return read_back(spark, "json", path, "hour string, title string, views bigint").orderBy("hour", "title")
 
 

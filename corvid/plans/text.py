@@ -71,7 +71,7 @@ def comment_word_count(comments: DataFrame) -> DataFrame:
 
 def _write_word_lines(spark: SparkSession, counts: DataFrame, name: str, output: str | None) -> DataFrame:
     path = output_path(spark, name, output)
-    write_lines(counts, path, sep=" ")
+    write_lines(counts, path, sep=" ", mode="overwrite")
     lines = read_back(spark, "text", path)
     # "word count": the word holds no ASCII white space, so the count is
     # everything after the last space.

@@ -266,7 +266,7 @@ def store_purchases_by_date(purchases: DataFrame, path: str) -> None:
     # execution from merging the writers into one task on small inputs.
     n = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = purchases.repartitionByRange(n, "pdate", "purchid")
-    ranged.write.mode("overwrite").partitionBy("pdate").parquet(path)
+    ranged.write.partitionBy("pdate").parquet(path)
 
 
 def register_purchase_partitions(spark: SparkSession, purchases: DataFrame, path: str, table: str) -> DataFrame:

@@ -166,7 +166,7 @@ def _obs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_weather_etl(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Clean TMAX readings of Canadian stations, written as gzip JSON lines."""
     path = output_path(spark, "weather_etl", output)
-    write_json(weather_etl(_obs(spark, tables_dir)), path, compression="gzip")
+    write_json(weather_etl(_obs(spark, tables_dir)), path, compression="gzip", mode="overwrite")
     return read_back(spark, "json", path, "station string, date string, tmax double")
 
 
@@ -177,7 +177,7 @@ def run_station_day_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_widest_daily_range(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Widest ranges per date, written as headerless CSV."""
     path = output_path(spark, "widest_daily_range", output)
-    write_csv(widest_daily_range(_obs(spark, tables_dir)), path)
+    write_csv(widest_daily_range(_obs(spark, tables_dir)), path, mode="overwrite")
     back = read_back(spark, "csv", path, "date string, station string, range double")
     return back.orderBy("date", "station")
 

@@ -1,7 +1,8 @@
 """Readers and writers for raw text, delimited and JSON-lines files.
 
 Every reader takes a declared schema: no job infers the schema of a file.
-Writers overwrite their folder unless told to append.
+Writers refuse an existing folder unless told to overwrite (``mode``), so a
+job replaces an earlier output only where that is what it is for.
 """
 
 from __future__ import annotations
@@ -109,14 +110,14 @@ def read_filtered(
     return read_delimited(spark, path, schema, sep=sep).where(where).select(*columns)
 
 
-def write_lines(df: DataFrame, path: str, sep: str = " ", mode: str = "overwrite") -> None:
+def write_lines(df: DataFrame, path: str, sep: str = " ", mode: str = "errorifexists") -> None:
     """Write each row as one text line, fields joined by ``sep``."""
     line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 
 def write_json(
-    df: DataFrame, path: str, compression: str | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, compression: str | None = None, mode: str = "errorifexists"
 ) -> None:
     """JSON lines, optionally compressed (``gzip``)."""
     writer = df.write.mode(mode)
@@ -125,13 +126,13 @@ def write_json(
     writer.json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headerless CSV."""
     df.write.mode(mode).option("header", "false").csv(path)
 
 
 def write_routed(
-    df: DataFrame, path: str, route: str, fmt: str = "json", mode: str = "overwrite"
+    df: DataFrame, path: str, route: str, fmt: str = "json", mode: str = "errorifexists"
 ) -> None:
     """Send rows to sub-folders ``route=<value>`` in one pass over the input."""
     df.write.mode(mode).partitionBy(route).format(fmt).save(path)

@@ -150,8 +150,11 @@ def test_comment_json_round_trip(spark, odd_dir, tmp_dir):
 
 
 def test_routed_folders(spark, sf001, tmp_dir):
-    comments.run_split_comments(spark, sf001, output=tmp_dir).count()
-    assert sorted(d for d in os.listdir(tmp_dir) if "=" in d) == ["polarity=negative", "polarity=positive"]
+    out = f"{tmp_dir}/split"
+    comments.run_split_comments(spark, sf001, output=out).count()
+    assert sorted(d for d in os.listdir(out) if "=" in d) == ["polarity=negative", "polarity=positive"]
+    with pytest.raises(Exception):
+        comments.run_split_comments(spark, sf001, output=out)
 
 
 def test_star_schema_load_is_repeatable(spark, sf001):
