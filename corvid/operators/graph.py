@@ -190,9 +190,10 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
 
     Pointer jumping: every node keeps a pointer to an ancestor and the
     number of hops to it, and each round replaces the pointer by the
-    ancestor's own pointer, doubling the jump.  An acyclic chain of n nodes
-    resolves in at most ``log2(n) + 1`` rounds, which is the exact bound the
-    loop uses; nodes still unresolved after it sit on a cycle.  Each round's
+    ancestor's own pointer, doubling the jump.  A node at depth d resolves
+    in about ``log2(d + 1)`` rounds.  The loop stops when nothing is pending,
+    when a round resolves nothing (what is left lies on or under a cycle),
+    or after ``log2(n) + 1`` rounds, the exact bound for n nodes.  Each round's
     state is written to ``work_dir/round=i`` and read back, so lineage stays
     flat.  One ancestor shared by a huge subtree is a single row on the
     lookup side of the join, which adaptive execution can split around.
@@ -208,10 +209,15 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
     state = spark.read.schema(TREE_STATE_SCHEMA).parquet(path)
     total = state.count()
     limit = max(1, total.bit_length() + 1)
+    previous_pending = None
     for r in range(1, limit + 1):
         pending_rows = state.where(~F.col("done")).count()
-        if pending_rows == 0:
+        # A node at depth D has an ancestor at every smaller depth, so once a
+        # round resolves nothing, whatever is still pending lies on or under
+        # a cycle and will never resolve.
+        if pending_rows == 0 or pending_rows == previous_pending:
             break
+        previous_pending = pending_rows
         lookup = state.select(
             F.col("node").alias("anc"), F.col("anc").alias("_anc2"), F.col("hops").alias("_h2"), F.col("done").alias("_d2")
         )
