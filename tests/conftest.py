@@ -25,7 +25,11 @@ def spark():
         master="local[8]",
         app_name="corvid-tests",
         shuffle_partitions=8,
-        extra={"spark.driver.memory": "8g", "spark.sql.ansi.enabled": "true"},
+        extra={
+            "spark.driver.memory": "8g",
+            "spark.sql.ansi.enabled": "true",
+            "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+        },
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", scratch)
