@@ -110,9 +110,19 @@ def read_filtered(
     return read_delimited(spark, path, schema, sep=sep).where(where).select(*columns)
 
 
-def write_lines(df: DataFrame, path: str, sep: str = " ", mode: str = "errorifexists") -> None:
-    """Write each row as one text line, fields joined by ``sep``."""
-    line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
+def write_lines(
+    df: DataFrame, path: str, sep: str = " ", mode: str = "errorifexists", style: str = "joined"
+) -> None:
+    """Write each row as one text line.
+
+    ``style="joined"``: fields as text joined by ``sep`` (NULLs are skipped).
+    ``style="json_array"``: one JSON array per line, e.g. ``["word",3]``;
+    fields pass through VARIANT so numbers stay numbers and NULL is ``null``.
+    """
+    if style == "json_array":
+        line = F.to_json(F.array(*[F.col(c).cast("variant") for c in df.columns]))
+    else:
+        line = F.concat_ws(sep, *[F.col(c).cast("string") for c in df.columns])
     df.select(line.alias("value")).write.mode(mode).text(path)
 
 

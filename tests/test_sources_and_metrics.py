@@ -30,6 +30,9 @@ def test_write_lines_joins_fields(spark, tmp_dir):
     df = spark.createDataFrame([("a", 1), ("b", 22)], "word string, n bigint")
     files.write_lines(df, f"{tmp_dir}/out", sep="\t")
     assert sorted(r["value"] for r in spark.read.text(f"{tmp_dir}/out").collect()) == ["a\t1", "b\t22"]
+    odd = spark.createDataFrame([('say "hi"', 3, None)], "word string, n bigint, note string")
+    files.write_lines(odd, f"{tmp_dir}/arrays", style="json_array")
+    assert [r["value"] for r in spark.read.text(f"{tmp_dir}/arrays").collect()] == ['["say \\"hi\\"",3,null]']
 
 
 def test_keyed_store_append_and_read(spark, tmp_dir):
