@@ -227,3 +227,22 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_relative_scores_come_back_sorted(spark, odd_dir):
     scores = [r["relative_score"] for r in comments.run_relative_scores(spark, odd_dir).collect()]
     assert scores == sorted(scores, reverse=True)
+
+
+def test_same_result_on_one_partition_and_many(spark, odd_dir):
+    from corvid.plans import text
+
+    obs = read_table(spark, odd_dir, "weather_obs")
+    views = read_table(spark, odd_dir, "pagecounts")
+    purchases = read_table(spark, odd_dir, "purchases")
+    docs = read_table(spark, odd_dir, "documents", ["text"])
+    for job, table in [
+        (weather.widest_daily_range, obs),
+        (weather.days_to_rain_total, obs),
+        (pageviews.hourly_top_pages_list, views),
+        (warehouse.overall_spend, purchases),
+        (text.word_count, docs),
+    ]:
+        one = job(table.coalesce(1)).collect()
+        many = job(table.repartition(7)).collect()
+        assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr), job.__name__
