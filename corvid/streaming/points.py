@@ -30,7 +30,6 @@ def running_linear_fit(messages: DataFrame) -> DataFrame:
 
 
 def start_running_fit(
-    spark: SparkSession,
     messages: DataFrame,
     output: str,
     checkpoint: str,
@@ -59,6 +58,6 @@ def run_running_linear_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     final update."""
     stream = stream_table(spark, tables_dir, "point_messages")
     base = work_path(spark, "running_linear_fit")
-    query = start_running_fit(spark, stream, f"{base}/updates", f"{base}/checkpoint")
+    query = start_running_fit(stream, f"{base}/updates", f"{base}/checkpoint")
     query.awaitTermination()
     return current_fit(spark, f"{base}/updates")

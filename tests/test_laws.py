@@ -36,12 +36,12 @@ def test_running_fit_batches_and_restart(spark, tmp_dir):
 
     add(["0 1", "1 3"], 0)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    s_points.start_running_fit(spark, stream, f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    s_points.start_running_fit(stream, f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
     first = s_points.current_fit(spark, f"{tmp_dir}/out").collect()[0]
     assert (first["n"], round(first["slope"], 9), round(first["intercept"], 9)) == (2, 2.0, 1.0)
     add(["2 5", "junk"], 2)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-    s_points.start_running_fit(spark, stream, f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    s_points.start_running_fit(stream, f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
     second = s_points.current_fit(spark, f"{tmp_dir}/out").collect()[0]
     assert (second["n"], round(second["slope"], 9), round(second["intercept"], 9)) == (3, 2.0, 1.0)
     assert len([d for d in os.listdir(f"{tmp_dir}/out") if d.startswith("batch=")]) == 2
