@@ -85,3 +85,13 @@ def test_read_filtered_keeps_only_matching_lines(spark, tmp_dir):
         ["station", "value"],
     )
     assert [tuple(r) for r in df.collect()] == [("CA1", 10)]
+
+
+def test_work_paths_live_under_the_shared_folder(spark):
+    from corvid.session import shared_root, work_path
+
+    root = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    first, second = work_path(spark, "job"), work_path(spark, "job")
+    assert shared_root(spark) == root
+    assert first.startswith(f"{root}/corvid/job-") and second.startswith(f"{root}/corvid/job-")
+    assert first != second
