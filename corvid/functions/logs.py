@@ -85,6 +85,17 @@ def parse_access_log(df: DataFrame, line: str = "line", fallback=FALLBACK_TIME)
     )
 
 
+def parse_status(df: DataFrame, line: str = "line") -> DataFrame:
+    """``host, status, bytes`` of each parsed line (``status`` as text, the
+    field before the bytes)."""
+    fields = F.split(F.col(line), " ")
+    return df.where(F.col(line).rlike(LOG_PATTERN)).select(
+        fields.getItem(0).alias("host"),
+        fields.getItem(8).alias("status"),
+        fields.getItem(9).cast("long").alias("bytes"),
+    )
+
+
 def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
     """Add a unique string id, so equal lines remain separate rows.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.functions.logs import parse_access_log, with_row_id
+from corvid.functions.logs import parse_access_log, parse_status, with_row_id
 from corvid.operators.grouping import top_rows_per_group
 from corvid.operators.stats import pearson
 from corvid.session import work_path
@@ -78,6 +78,18 @@ m AS (SELECT host, max(requests) AS requests FROM h GROUP BY host)
 SELECT h.host, h.hour, h.requests FROM h JOIN m ON h.host = m.host AND h.requests = m.requests
 """
 
+HOST_STATUS_BREAKDOWN_SQL = f"""
+WITH {_PARSED_SQL},
+s AS (
+  SELECT regexp_extract(line, '^{_LOG_RE2}$', 1) AS host,
+         regexp_extract(line, '" ([0-9]+) [0-9]+$', 1) AS status,
+         CAST(regexp_extract(line, '^{_LOG_RE2}$', 4) AS BIGINT) AS bytes
+  FROM access_log WHERE regexp_full_match(line, '{_LOG_RE2}')
+)
+SELECT host, substr(status, 1, 1) || 'xx' AS status_class, count(*) AS requests, CAST(sum(bytes) AS BIGINT) AS bytes
+FROM s GROUP BY 1, 2
+"""
+
 # Columns of the keyed log table, keyed by (host, id).
 LOG_TABLE_DDL = "host STRING, datetime TIMESTAMP_NTZ, path STRING, bytes BIGINT, id STRING"
 
@@ -145,6 +157,17 @@ def host_hourly_peaks(logs: DataFrame) -> DataFrame:
     return top_rows_per_group(per_hour, "host", "requests").select("host", "hour", "requests")
 
 
+def host_status_breakdown(logs: DataFrame) -> DataFrame:
+    """``host, status_class, requests, bytes``: parsed lines per host and
+    HTTP status class (``2xx``, ``3xx``, ``4xx``, ``5xx``, from the first
+    digit), to separate errors from served traffic."""
+    p = parse_status(logs)
+    status_class = F.concat(F.substring("status", 1, 1), F.lit("xx"))
+    return p.groupBy("host", status_class.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("long").alias("bytes")
+    )
+
+
 def log_rows(logs: DataFrame) -> DataFrame:
     """Rows for the keyed log table: ``host, datetime, path, bytes, id``."""
     return with_row_id(parsed_lines(logs).drop("time_valid"))
@@ -196,5 +219,9 @@ def run_host_hourly_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_hourly_peaks(_logs(spark, tables_dir))
 
 
+def run_host_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return host_status_breakdown(_logs(spark, tables_dir))
+
+
 def run_host_daily_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_daily_traffic(_logs(spark, tables_dir))
