@@ -50,6 +50,17 @@ WHERE subreddit IS NOT NULL AND score IS NOT NULL
   AND regexp_matches(created_utc, '^[ \t\n\r\f\v]*[0-9]+[ \t\n\r\f\v]*$')
 """
 
+COMMUNITY_DAILY_ACTIVITY_SQL = r"""
+SELECT subreddit, CAST(make_timestamp(CAST(regexp_extract(created_utc, '([0-9]+)', 1) AS BIGINT) * 1000000) AS DATE) AS day,
+       count(*) AS comments, count(DISTINCT author) AS authors
+FROM comments
+WHERE subreddit IS NOT NULL AND score IS NOT NULL
+  AND regexp_matches(created_utc, '^[ 	
+]*[0-9]+[ 	
+]*$')
+GROUP BY 1, 2
+"""
+
 LATEST_COMMENT_VERSIONS_SQL = """
 SELECT id, subreddit, author, score, retrieved_on, edited
 FROM (
@@ -196,6 +207,16 @@ def validate_comments(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantined
 
 
+def community_daily_activity(comments: DataFrame) -> DataFrame:
+    """``subreddit, day, comments, authors``: valid comments (as in
+    :func:`validate_comments`) per community and UTC day of creation, with
+    the number of distinct non-null authors; every valid row counts."""
+    valid, _ = validate_comments(comments)
+    return valid.groupBy("subreddit", F.to_date("created").alias("day")).agg(
+        F.count(F.lit(1)).alias("comments"), F.countDistinct("author").alias("authors")
+    )
+
+
 def merge_comment_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Last-write-wins merge keyed by ``id``: the newest ``retrieved_on``
     wins, then the greater score (NULL lowest)."""
@@ -269,6 +290,11 @@ def run_comment_reply_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comment_reply_depth(spark, comments, work_path(spark, "reply_depth"))
 
 
+def run_community_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cols = ["id", "subreddit", "author", "score", "created_utc"]
+    return community_daily_activity(read_table(spark, tables_dir, "comments", cols))
+
+
 def run_best_relative_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
     comments = read_table(spark, tables_dir, "comments", ["subreddit", "id", "author", "score"])
     return best_relative_comment(comments)

@@ -69,6 +69,7 @@ CASES = {
     "host_hourly_peaks": (weblogs.run_host_hourly_peaks, weblogs.HOST_HOURLY_PEAKS_SQL, False),
     "comment_reply_depth": (comments.run_comment_reply_depth, comments.COMMENT_REPLY_DEPTH_SQL, False),
     "host_status_breakdown": (weblogs.run_host_status_breakdown, weblogs.HOST_STATUS_BREAKDOWN_SQL, False),
+    "community_daily_activity": (comments.run_community_daily_activity, comments.COMMUNITY_DAILY_ACTIVITY_SQL, False),
     "load_access_logs": (
         lambda spark, d: weblogs.run_load_access_logs(spark, d).drop("id"),
         weblogs.LOAD_ACCESS_LOGS_SQL,
