@@ -101,3 +101,47 @@ def test_top_rows_match_python(spark, rows):
             best[h] = max(best.get(h, v), v)
     want = sorted((h, t, v) for h, t, v in rows if h is not None and v is not None and v == best[h])
     assert got == want
+
+
+# Made-up log lines for the test, built from valid and deliberately broken parts.
+_PY_LOG = re.compile(
+    r'([^ \t\n\r\x0b\x0c]+) - - \[([^ \t\n\r\x0b\x0c]+) [+-][0-9]+\] "[A-Z]+ ([^ \t\n\r\x0b\x0c]+) HTTP/[0-9]\.[0-9]" [0-9]+ ([0-9]+)'
+)
+_LINE = st.builds(
+    lambda host, day, mon, method, path, proto, status, size, tail: (
+        f'{host} - - [{day}/{mon}/2024:12:30:00 -0400] "{method} {path}{proto}" {status} {size}{tail}'
+    ),
+    st.sampled_from(["h1", "h-2.example", "a\tb", ""]),
+    st.sampled_from(["01", "31", "7"]),
+    st.sampled_from(["Jul", "jul", "JUN", "Jlu"]),
+    st.sampled_from(["GET", "get", "POST"]),
+    st.sampled_from(["/a", "/b c", "/ü"]),
+    st.sampled_from([" HTTP/1.0", " HTTP/1.1", "", " HTTP/10"]),
+    st.sampled_from(["200", "404"]),
+    st.sampled_from(["12", "-", "0"]),
+    st.sampled_from(["", " ", "\n", "x"]),
+)
+
+
+@SETTINGS
+@given(st.lists(_LINE, min_size=1, max_size=12))
+def test_log_parser_matches_python(spark, lines):
+    import datetime as dt
+
+    from corvid.functions.logs import parse_access_log
+
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = sorted((r["host"], r["path"], r["bytes"], r["datetime"]) for r in parse_access_log(df).collect())
+    want = []
+    for x in lines:
+        m = _PY_LOG.fullmatch(x)
+        if not m:
+            continue
+        try:
+            when = dt.datetime.strptime(m.group(2), "%d/%b/%Y:%H:%M:%S")
+            if not re.fullmatch(r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}", m.group(2)):
+                when = dt.datetime(1970, 1, 1)
+        except ValueError:
+            when = dt.datetime(1970, 1, 1)
+        want.append((m.group(1), m.group(3), int(m.group(4)), when))
+    assert got == sorted(want)
