@@ -145,3 +145,20 @@ def test_log_parser_matches_python(spark, lines):
             when = dt.datetime(1970, 1, 1)
         want.append((m.group(1), m.group(3), int(m.group(4)), when))
     assert got == sorted(want)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.sampled_from(["TMAX", "TMIN", "PRCP"]), st.integers(-3, 3)), max_size=25))
+def test_pairing_matches_every_reading_pair(spark, rows):
+    from corvid.operators.grouping import pair_measures
+
+    df = spark.createDataFrame(rows, "key string, kind string, v int")
+    got = sorted(tuple(r) for r in pair_measures(df, ["key"], "kind", "v", "TMAX", "TMIN", "hi", "lo").collect())
+    want = sorted(
+        (k, a, b)
+        for k, ka, a in rows
+        if ka == "TMAX"
+        for k2, kb, b in rows
+        if kb == "TMIN" and k2 == k
+    )
+    assert got == want
