@@ -103,15 +103,17 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def slide_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each run of ``width`` neighbours."""
-    size = 1
+    """Where the least of each run of ``width`` neighbours stands, the first if tied."""
+    size, place = 1, np.arange(len(values))
     while size < width:
         step = min(size, width - size)
         if len(values) <= step:
-            return values[:0]
-        values = np.minimum(values[:-step], values[step:])
+            return place[:0]
+        later = values[step:] < values[:-step]
+        values = np.where(later, values[step:], values[:-step])
+        place = np.where(later, place[step:], place[:-step])
         size += step
-    return values
+    return place
 
 
 def window_rows(row_words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
