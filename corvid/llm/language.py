@@ -124,32 +124,53 @@ def fit_language_model(docs: DataFrame, lang_column: str = "lang", text_column:
     return LanguageModel(languages, terms, tables)
 
 
+class _Identifier:
+    """Language and score of one text after another."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.seen = model.scorer()
+
+    def __call__(self, text: str | None) -> tuple[str, float]:
+        words = _WORD.findall((text or "").lower())
+        if not self.model.languages or not any(any(map(str.isalpha, word)) for word in words):
+            return UNKNOWN, 0.0
+        if len(self.seen) > len(self.model.terms[0]) + _REMEMBERED:
+            self.seen = self.model.scorer()
+        rows = list(map(self.seen.__getitem__, words))
+        total = self.seen.scores[rows].sum(0)
+        best = int(total.argmax())
+        return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
+
+
 def _predict(model_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = model_of.value
-        seen = model.scorer()
+        identify = _Identifier(model_of.value)
         for batch in batches:
-            langs, scores = [], []
-            for text in batch.column("text_"):
-                words = _WORD.findall((text.as_py() or "").lower())
-                if not model.languages or not any(any(map(str.isalpha, word)) for word in words):
-                    langs.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                rows = [seen[word] for word in words]
-                total = seen.scores[rows].sum(0)
-                best = int(total.argmax())
-                langs.append(model.languages[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
-                if len(seen) > len(model.terms[0]) + _REMEMBERED:
-                    seen = model.scorer()
+            found = [identify(text.as_py()) for text in batch.column(1)]
+            langs, scores = [x[0] for x in found], [x[1] for x in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id_"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["id", "lang_pred", "score"]
+                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["id", "lang_pred", "score"]
             )
 
     return run
 
 
+def _filter(model_of, text_column: str, least_score: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identify = _Identifier(model_of.value)
+        for batch in batches:
+            found = [identify(text.as_py()) for text in batch.column(batch.schema.get_field_index(text_column))]
+            yield batch.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_()))
+
+    return run
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text", least_score: float = 0.5) -> DataFrame:
+    """The rows whose language can be told with at least ``least_score``, unchanged."""
+    return docs.mapInArrow(_filter(docs.sparkSession.sparkContext.broadcast(model), text_column, least_score), docs.schema)
+
+
 def predict_language(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``lang_pred`` and ``score`` (its probability under the model) per input row.
 

@@ -12,8 +12,6 @@ never held edge by edge:
 * A path whose k-mer occurs in other surroundings too may branch.  Such paths, and
   one source of each path they may share a window with, are opened again in the
   texts at their coordinates, and their windows are counted singly.
-
-The texts are dealt out by document once; both later steps read the same shuffle.
 """
 
 from __future__ import annotations
