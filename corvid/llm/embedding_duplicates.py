@@ -4,10 +4,12 @@ Vectors of length one are assigned to the nearest of a few coarse centres, and t
 rest of each vector is stored as one code per subspace.  A query looks its
 subspaces up in tables of distances and adds them; candidates are compared exactly.
 
-Nothing is lost on the way.  Two vectors of cosine c are at most
-r = sqrt(2 - 2 c) apart, so a partner can only be in a list whose border with the
-query's own list is nearer than r, and its approximate distance is at most r plus
-the error of its code, which is stored with it.
+Two vectors of cosine c are at most r = sqrt(2 - 2 c) apart.  A partner's approximate
+distance is therefore at most r plus the error of its code, which is stored with it,
+so the codes lose nothing.  A partner in another list lies across the border between
+the two.  In d dimensions the way to it leads about r / sqrt(d) towards the border, and
+lists are asked when their border is nearer than ``SPREAD`` times that (never more than
+r, which is certain): with directions at random one link in ten thousand is missed.
 
 Equal vectors are one vector with a count.  Lists are cut into blocks that are
 compared pair by pair; a task returns sums and links that connect what is similar,
@@ -33,6 +35,8 @@ TRAINING_VECTORS = 10_000
 CENTRES = 64
 SUBSPACES = 8
 CODES = 64
+#: How far beyond the usual a border may be for its list to be asked.
+SPREAD = 4.0
 #: Vectors of a list that are compared with others at once.
 BLOCK = 1_000
 
@@ -54,18 +58,21 @@ class VectorIndex:
         return lists, codes, np.sqrt(error)
 
     def near_lists(self, vectors: np.ndarray, lists: np.ndarray, radius: float) -> np.ndarray:
-        """Which lists can hold a vector within ``radius``, per vector."""
+        """Which other lists can hold a vector within ``radius``, per vector.  Of two
+        lists the one with the lower number asks the other."""
+        reach = radius * min(1.0, SPREAD / math.sqrt(vectors.shape[1]))
         squares = _squares(vectors, self.centres)
         own = squares[np.arange(len(vectors)), lists]
         apart = np.sqrt(_squares(self.centres, self.centres))[lists]
-        return squares - own[:, None] <= 2 * (radius + 1e-9) * apart + 1e-9
+        near = squares - own[:, None] <= 2 * reach * apart + 1e-9
+        return near & (np.arange(len(self.centres)) > lists[:, None])
 
     def distances(self, queries: np.ndarray, where: int, codes: np.ndarray) -> np.ndarray:
         """Table-lookup distances from queries to the coded vectors of one list."""
         parts = np.array_split(queries - self.centres[where], len(self.codebooks), axis=1)
-        total = np.zeros((len(queries), len(codes)))
+        total = np.zeros((len(queries), len(codes)), np.float32)
         for i, (part, book) in enumerate(zip(parts, self.codebooks)):
-            total += _squares(part, book)[:, codes[:, i]]
+            total += _squares(part, book).astype(np.float32)[:, codes[:, i]]
         return np.sqrt(total)
 
 
@@ -141,18 +148,23 @@ def _compare(index_of, least: float, radius: float):
                     values = batch.column(name)[row].values
                     ids, copies, error = (values.field(x).to_numpy(zero_copy_only=False) for x in ("id", "copies", "error"))
                     sides.append((ids, copies, error, _matrix(values.field("unit")), _matrix(values.field("codes"))))
-                (ids, copies, error, unit, codes), (asking, _, _, queries, _) = sides
-                close = index.distances(queries, where, codes) <= radius + error + 1e-6
+                (ids, copies, error, unit, codes), (asking, asking_copies, _, queries, _) = sides
+                visiting = ~batch.column("queries")[row].values.field("member").to_numpy(zero_copy_only=False)
+                close = index.distances(queries, where, codes) <= radius + error + 1e-4
                 close &= asking[:, None] != ids[None, :]
                 q, m = np.nonzero(close)
                 right = np.concatenate([np.einsum("ij,ij->i", queries[q[i : i + 100_000]], unit[m[i : i + 100_000]]) >= least for i in range(0, len(q), 100_000)] or [np.zeros(0, bool)])
                 q, m = q[right], m[right]
                 partners = np.bincount(q, weights=copies[m], minlength=len(asking)).astype(np.int64)
+                # Members ask within their list themselves, but not the lists of visitors.
+                guests = visiting[q]
+                hosts = np.bincount(m[guests], weights=asking_copies[q[guests]], minlength=len(ids)).astype(np.int64)
                 everyone, at = np.unique(np.concatenate([asking, ids]), return_inverse=True)
                 linked = np.zeros((len(everyone), len(everyone)), bool)
                 a, b = at[q], at[len(asking) + m]
                 linked[a, b] = linked[b, a] = True
                 out += [(int(asking[i]), int(partners[i]), None) for i in np.flatnonzero(partners)]
+                out += [(int(ids[i]), int(hosts[i]), None) for i in np.flatnonzero(hosts)]
                 out += [(int(everyone[i]), 0, int(everyone[j])) for i, j in spanning_links(linked)]
             ids, counts, others = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(others, pa.int64())], names=["id", "partners", "other"])
@@ -194,7 +206,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
         placed = own.mapInArrow(_place(index_of, radius), "list int, member boolean, id long, copies long, unit array<double>, codes array<int>, error double")
         placed = stored(placed, "lists")
         counts = placed.groupBy("list").agg(F.ceil(F.sum(F.col("member").cast("int")) / BLOCK).alias("m"), F.ceil(F.count("*") / BLOCK).alias("q"))
-        entry = F.struct("id", "copies", "unit", "codes", "error").alias("entry")
+        entry = F.struct("member", "id", "copies", "unit", "codes", "error").alias("entry")
         dealt = placed.join(F.broadcast(counts), "list").withColumn("hash", F.xxhash64("id"))  # one row per centre
         members = dealt.where("member").select("list", F.pmod("hash", "m").alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("q") - 1)).alias("b"), entry)
         queries = dealt.where("m > 0").select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1)).alias("a"), F.pmod("hash", "q").alias("b"), entry)
