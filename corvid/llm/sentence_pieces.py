@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 #: Parts remembered by a task before it starts anew.
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
 #: Bytes of new parts solved at once.
-_AT_ONCE = 400_000
+_AT_ONCE = 100_000
 
 
 @dataclass
@@ -227,9 +227,11 @@ def _decode(pieces_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = pieces_of.value.__getitem__
         for batch in batches:
-            lists = batch.column("token_ids")
-            texts = [None if ids is None else b"".join(map(piece, ids))[1:].decode(errors="replace") for ids in lists.to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            for first in range(0, batch.num_rows, 200):
+                part = batch.slice(first, 200)
+                lists = part.column("token_ids").to_pylist()
+                texts = [None if ids is None else b"".join(map(piece, ids))[1:].decode(errors="replace") for ids in lists]
+                yield part.append_column("decoded", pa.array(texts, pa.string()))
 
     return run
 
