@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 #: Parts remembered by a task before it starts anew.
-_REMEMBERED = 200_000
+_REMEMBERED = 400_000
 #: Bytes of new parts solved at once.
 _AT_ONCE = 100_000
 
@@ -197,7 +197,7 @@ class PieceEncoder:
         cuts = [self.cut(f" {text}") if text else [] for text in texts]
         if len(self.known) > _REMEMBERED:
             self.known = {}
-        new = list({part for parts in cuts for part in parts}.difference(self.known))
+        new = list(set().union(*cuts).difference(self.known))
         raw = [part.encode() for part in new]
         size, first = 0, 0
         for i, part in enumerate(raw, 1):
