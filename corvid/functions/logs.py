@@ -4,8 +4,8 @@ A line is parsed when it matches, in full::
 
     host - - [dd/MMM/yyyy:HH:mm:ss +zone] "METHOD path HTTP/d.d" status bytes
 
-with an upper-case method and numeric bytes.  Other lines (bytes ``-``,
-lower-case method, no protocol, junk, empty) are dropped.  The zone offset
+with an upper-case method and numeric bytes.  Other lines (bytes ``-`` or beyond
+the range of a long, lower-case method, no protocol, junk, empty) are dropped.  The zone offset
 is ignored; a time text that is not a real date-time falls back to
 1970-01-01 00:00:00 and is flagged.
 """
@@ -47,7 +47,7 @@ def log_time(text: Column) -> Column:
     month_name = F.lower(part(2))
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), month_name).cast("int")
     return F.when(
-        (part(1) != "") & (month > 0),
+        (part(1) != "") & (month > 0) & (part(3) > "0000") & (part(6) < "60"),
         F.try_make_timestamp_ntz(
             part(3).cast("int"),
             month,
@@ -76,11 +76,11 @@ def parse_access_log(df: DataFrame, line: str = "line", fallback=FALLBACK_TIME)
         fields.getItem(9).alias("_bytes"),
     )
     ts = log_time(F.col("_time"))
-    return parsed.select(
+    return parsed.where(F.col("_bytes").try_cast("long").isNotNull()).select(
         "host",
         F.coalesce(ts, F.lit(fallback).cast("timestamp_ntz")).alias("datetime"),
         "path",
-        F.col("_bytes").cast("long").alias("bytes"),
+        F.col("_bytes").try_cast("long").alias("bytes"),
         ts.isNotNull().alias("time_valid"),
     )
 
@@ -92,8 +92,8 @@ def parse_status(df: DataFrame, line: str = "line") -> DataFrame:
     return df.where(F.col(line).rlike(LOG_PATTERN)).select(
         fields.getItem(0).alias("host"),
         fields.getItem(8).alias("status"),
-        fields.getItem(9).cast("long").alias("bytes"),
-    )
+        fields.getItem(9).try_cast("long").alias("bytes"),
+    ).where(F.col("bytes").isNotNull())
 
 
 def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:

@@ -1,11 +1,9 @@
 """Grouping operators that stay correct and balanced when one group is huge.
 
-The "winner per group" operators never put a whole group into one task:
-the group maximum is a partial (map-side) aggregate, and the rows that
-reach it are found with an equi-join on ``(group keys, value)``, which
-spreads a hot group over as many partitions as it has distinct values.  The
-maxima table has one row per group; adaptive execution broadcasts it when
-its measured size is small and falls back to a shuffled join otherwise.
+The "winner per group" operators never put a whole group into one task: rows
+are ranked within each input task first, so only the leaders of each travel.
+Group means are stored before they are joined back; their size is then known,
+and a small table is broadcast instead of shuffling every row of a hot group.
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.session import work_path
+
 
 def _keys(keys: Sequence[str] | str) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -32,8 +32,8 @@ def top_rows_per_group(df: DataFrame, keys: Sequence[str] | str, value: str) ->
     """
     keys = _keys(keys)
     kept = df.dropna(subset=[*keys, value])
-    best = group_max(kept, keys, value)
-    return kept.join(best, on=[*keys, value], how="inner")
+    place = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(value)))
+    return kept.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def argmax_by(
@@ -42,9 +42,8 @@ def argmax_by(
     """One winning row per key: the greatest ``value``; among ties the
     greatest payload.
 
-    The maximum is a hash aggregate on the value alone, the tied rows are
-    found by the ``(key, value)`` join of :func:`top_rows_per_group`, and
-    only those winners meet the payload comparison.  A single
+    The tied rows come from :func:`top_rows_per_group`, and only those winners
+    meet the payload comparison.  A single
     ``max(struct(value, payload))`` over all rows would need a sort-based
     aggregate of the whole input whenever the payload holds strings.
     """
@@ -64,8 +63,8 @@ def argmin_by(
     keys = _keys(keys)
     payload = _keys(payload)
     kept = df.dropna(subset=[*keys, value])
-    lowest = kept.groupBy(*keys).agg(F.min(value).alias(value))
-    winners = kept.join(lowest, on=[*keys, value], how="inner")
+    place = F.rank().over(Window.partitionBy(*keys).orderBy(value))
+    winners = kept.withColumn("_place", place).where("_place = 1").drop("_place")
     best = F.min(F.struct(*[F.col(p) for p in payload])).alias("_best")
     out = winners.groupBy(*keys, value).agg(best)
     return out.select(*keys, value, *[F.col(f"_best.{p}").alias(p) for p in payload])
@@ -90,12 +89,15 @@ def relative_to_group_mean(
 ) -> DataFrame:
     """``value / group mean`` for rows of groups whose mean is above 0.
 
-    The means are a partial aggregate (one row per group) joined back on
-    the keys.  Rows with a NULL key or value are skipped.
+    The means are a partial aggregate (one row per group), stored and joined
+    back on the keys.  Rows with a NULL key or value are skipped.
     """
     keys = _keys(keys)
     kept = df.dropna(subset=[*keys, value])
     means = kept.groupBy(*keys).agg(F.avg(value).alias("_mean")).where(F.col("_mean") > 0)
+    path = work_path(df.sparkSession, "group_means")
+    means.write.parquet(path)
+    means = df.sparkSession.read.schema(means.schema).parquet(path)
     return kept.join(means, on=keys, how="inner").withColumn(out, F.col(value) / F.col("_mean")).drop("_mean")
 
 

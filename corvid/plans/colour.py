@@ -121,16 +121,10 @@ def fit_colour_model(
     return ColourModel(model, acc.select("accuracy", F.col("n").alias("n_validation")), path)
 
 
-_MODELS: dict[tuple, ColourModel] = {}
-
-
 def colour_model(spark: SparkSession, tables_dir: str, space: str, seed: int = 42) -> ColourModel:
-    """The model of one space fitted on ``colour_words``, reused within a session."""
-    key = (spark.sparkContext.applicationId, tables_dir, space, seed)
-    if key not in _MODELS:
-        colours = read_table(spark, tables_dir, "colour_words")
-        _MODELS[key] = fit_colour_model(colours, space, work_path(spark, f"colour_model_{space}"), seed)
-    return _MODELS[key]
+    """The model of one space fitted on ``colour_words`` as it is now."""
+    colours = read_table(spark, tables_dir, "colour_words")
+    return fit_colour_model(colours, space, work_path(spark, f"colour_model_{space}"), seed)
 
 
 def prediction_grid(spark: SparkSession, model: PipelineModel, lum: float = 70.0, resolution: int = 256) -> DataFrame:

@@ -56,8 +56,10 @@ SELECT subreddit, CAST(make_timestamp(CAST(regexp_extract(created_utc, '([0-9]+)
 FROM comments
 WHERE subreddit IS NOT NULL AND score IS NOT NULL
   AND regexp_matches(created_utc, '^[ 	
-]*[0-9]+[ 	
-]*$')
+
+]*[0-9]+[ 	
+
+]*$')
 GROUP BY 1, 2
 """
 
@@ -100,6 +102,8 @@ FROM latest l LEFT JOIN walk w ON 't1_' || l.id = w.name
 VERSION_COLUMNS = ["id", "subreddit", "author", "score", "retrieved_on", "edited"]
 _WS = r"[ \t\n\r\f\u000B]"
 EPOCH_SECONDS_PATTERN = rf"^{_WS}*([0-9]+){_WS}*\z"
+# The end of the year 9999, the last second that a timestamp can name.
+LAST_SECOND = 253_402_300_799
 
 
 def scored(comments: DataFrame) -> DataFrame:
@@ -193,6 +197,7 @@ def validate_comments(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     digits = F.regexp_extract(F.col("created_utc"), EPOCH_SECONDS_PATTERN, 1)
     seconds = F.when(digits != "", digits.try_cast("long"))
+    seconds = F.when(seconds <= LAST_SECOND, seconds)
     reason = (
         F.when(F.col("subreddit").isNull(), "subreddit")
         .when(F.col("score").isNull(), "score")

@@ -27,13 +27,16 @@ from corvid.sources.tables import read_table
 SEED = 42
 TRAIN_FRACTION = 0.75
 
-# Previous-day join: each reading gets the same station's tmax of exactly one
-# calendar day earlier; readings without one are dropped.
-PREVIOUS_DAY_SQL = (
-    "SELECT today.*, yesterday.tmax AS yesterday_tmax "
-    "FROM __THIS__ AS today JOIN __THIS__ AS yesterday "
-    "ON date_sub(today.date, 1) = yesterday.date AND today.station = yesterday.station"
-)
+# Each reading with its station's tmax of exactly one calendar day earlier;
+# readings without one are dropped.
+PREVIOUS_DAY_SQL = """
+SELECT * FROM (
+  SELECT *, max(tmax) OVER (
+    PARTITION BY station ORDER BY unix_date(date) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
+  ) AS yesterday_tmax
+  FROM __THIS__
+) WHERE yesterday_tmax IS NOT NULL
+"""
 DAY_OF_YEAR_SQL = "SELECT *, dayofyear(date) AS day_of_year FROM __THIS__"
 SEASONAL_FEATURES = ["day_of_year", "latitude", "longitude", "elevation"]
 LAGGED_FEATURES = [*SEASONAL_FEATURES, "yesterday_tmax"]
@@ -136,17 +139,11 @@ def fit_temperature_model(
     return TemperatureModel(model, metrics, path, features)
 
 
-_MODELS: dict[tuple, TemperatureModel] = {}
-
-
 def temperature_model(spark: SparkSession, tables_dir: str, lagged: bool, seed: int = SEED) -> TemperatureModel:
-    """The model fitted on ``tmax_daily``, reused within a session."""
-    key = (spark.sparkContext.applicationId, tables_dir, lagged, seed)
-    if key not in _MODELS:
-        tmax = read_table(spark, tables_dir, "tmax_daily")
-        name = "tmax_model_lagged" if lagged else "tmax_model_seasonal"
-        _MODELS[key] = fit_temperature_model(tmax, work_path(spark, name), lagged, seed)
-    return _MODELS[key]
+    """A model fitted on ``tmax_daily`` as it is now."""
+    tmax = read_table(spark, tables_dir, "tmax_daily")
+    name = "tmax_model_lagged" if lagged else "tmax_model_seasonal"
+    return fit_temperature_model(tmax, work_path(spark, name), lagged, seed)
 
 
 def evaluate_saved_model(spark: SparkSession, path: str, tmax: DataFrame) -> DataFrame:

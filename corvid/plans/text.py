@@ -69,23 +69,22 @@ def comment_word_count(comments: DataFrame) -> DataFrame:
     return count_tokens(latest_bodies(comments), "body", "words")
 
 
-def _write_word_lines(spark: SparkSession, counts: DataFrame, name: str, output: str | None) -> DataFrame:
-    path = output_path(spark, name, output)
-    write_lines(counts, path, sep=" ", mode="overwrite")
-    lines = read_back(spark, "text", path)
-    # "word count": the word holds no ASCII white space, so the count is
-    # everything after the last space.
-    pattern = r"(?s)^(.*) ([0-9]+)\z"
-    word = F.regexp_extract("value", pattern, 1)
-    n = F.regexp_extract("value", pattern, 2).cast("long")
-    return lines.select(word.alias("word"), n.alias("n"))
+def _write_word_lines(spark: SparkSession, counts: DataFrame, name: str, output: str | None, in_order: bool = False) -> DataFrame:
+    # Count once into a typed table: a text file read back would lose a byte
+    # order mark at its start.
+    rows = output_path(spark, f"{name}_rows")
+    counts.write.parquet(rows)
+    stored = read_back(spark, "parquet", rows)
+    stored = stored.orderBy("word") if in_order else stored
+    write_lines(stored, output_path(spark, name, output), sep=" ", mode="overwrite")
+    return stored
 
 
 def run_word_count_raw(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Count raw tokens of ``documents.text``; writes ``word count`` lines."""
     docs = spread_small_input(read_table(spark, tables_dir, "documents", ["text"]))
-    counts = word_count_raw(docs)
-    return _write_word_lines(spark, counts, "word_count_raw", output).orderBy("word")
+    counts = count_tokens(docs, "text", "whitespace")
+    return _write_word_lines(spark, counts, "word_count_raw", output, in_order=True)
 
 
 def run_word_count(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -26,12 +26,30 @@ def read_lines(spark: SparkSession, path: str, partitions: int | None = None) ->
     return df
 
 
+_UNREADABLE = "_unreadable_line"
+
+
 def read_json_lines(
     spark: SparkSession, path: str, schema: T.StructType, on_malformed: str = "DROPMALFORMED"
 ) -> DataFrame:
     """Typed JSON-lines scan; ``on_malformed`` is Spark's parse mode
-    (``PERMISSIVE``, ``DROPMALFORMED`` or ``FAILFAST``)."""
-    return spark.read.schema(schema).option("mode", on_malformed).json(path)
+    (``PERMISSIVE``, ``DROPMALFORMED`` or ``FAILFAST``).
+
+    With ``DROPMALFORMED`` numbers may also be written as text (``"score": "5"``),
+    and a line goes if any declared field does not fit, whichever columns are
+    selected later.
+    """
+    if on_malformed != "DROPMALFORMED":
+        return spark.read.schema(schema).option("mode", on_malformed).json(path)
+    plain = {field.name for field in schema if isinstance(field.dataType, (T.NumericType, T.BooleanType))}
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in plain else f.dataType) for f in schema])
+    lines = spark.read.schema(as_text.add(_UNREADABLE, T.StringType())).option("columnNameOfCorruptRecord", _UNREADABLE).json(path)
+    fits = F.col(_UNREADABLE).isNull()
+    for field in schema:
+        if field.name in plain:
+            fits &= F.col(field.name).isNull() | F.col(field.name).try_cast(field.dataType).isNotNull()
+    typed = [F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in plain else F.col(f.name) for f in schema]
+    return lines.where(fits).select(*typed)
 
 
 def read_delimited(
@@ -41,17 +59,21 @@ def read_delimited(
     sep: str = ",",
     quote: str | None = '"',
     drop_malformed: bool = True,
+    null_text: str = "",
 ) -> DataFrame:
     """Headerless delimited scan with a declared schema.
 
     ``quote=None`` turns quoting off, so a field that starts with a quote
     character is kept byte for byte.  With ``drop_malformed`` a line whose
-    field count or field types do not fit the schema is skipped.
+    field count or field types do not fit the schema is skipped, whichever
+    columns are selected later.  A field equal to ``null_text`` is NULL.
     """
     reader = (
         spark.read.schema(schema)
         .option("header", "false")
         .option("sep", sep)
+        .option("nullValue", null_text)
+        .option("columnPruning", "false")
         .option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE")
     )
     reader = reader.option("quote", "" if quote is None else quote)
@@ -136,9 +158,10 @@ def write_json(
     writer.json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Headerless CSV."""
-    df.write.mode(mode).option("header", "false").csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_text: str = r"\N") -> None:
+    """Headerless CSV with all values as they are; NULL is written as ``null_text``."""
+    writer = df.write.mode(mode).option("header", "false").option("nullValue", null_text)
+    writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
 def write_routed(

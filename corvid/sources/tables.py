@@ -193,7 +193,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Read ``<name>.parquet`` as a stream with its declared schema.
 

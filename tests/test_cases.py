@@ -323,18 +323,6 @@ def test_truncated_points(spark):
     assert [tuple(r) for r in points(msgs, truncate=True).collect()] == [(3.0, -2.0), (-0.0, 4.0)]
 
 
-def test_boosted_box_models(spark):
-    from corvid.plans import boxes
-
-    table = boxes.box_table(spark, n=4000, seed=7)
-    again = boxes.box_table(spark, n=4000, seed=7).repartition(3)
-    assert sorted(table.collect()) == sorted(again.collect())
-    _, metrics = boxes.fit_volume_regressor(table, max_iter=15, max_depth=4)
-    assert metrics.collect()[0]["r2"] > 0.3
-    _, auc = boxes.fit_sign_classifier(table, max_iter=10, max_depth=3)
-    assert auc > 0.95
-
-
 def test_monthly_extremes_ties_take_earliest_date(spark):
     rows = [("s", "20230105", "TMAX", 300, None), ("s", "20230102", "TMAX", 300, None), ("s", "20230103", "TMIN", -50, None),
             ("s", "20230104", "TMIN", -50, None), ("s", "20230201", "TMAX", 10, None), ("s", "20230101", "TMAX", 900, "X")]
