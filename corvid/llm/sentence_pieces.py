@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,7 +149,8 @@ def best_paths(model: PieceModel, parts: list[bytes]) -> list[bytes]:
     # Node n of a part of m bytes: places n + (parts before it), so that each part has m + 1.
     owner = np.repeat(np.arange(len(parts)), lengths)[start]
     depth = end - begins[owner]
-    order = np.lexsort((end, depth))
+    span = end - start
+    order = np.argsort((depth * (len(data) + 1) + end) * (span.max() + 1) + span)
     start, end, piece, score, owner, depth = (x[order] for x in (start, end, piece, score, owner, depth))
     best = np.full(len(data) + len(parts), -np.inf)
     best[begins + np.arange(len(parts))] = 0
@@ -165,16 +167,16 @@ def best_paths(model: PieceModel, parts: list[bytes]) -> list[bytes]:
     # Walk back from the ends of all parts together.
     place, part = ends + np.arange(len(parts)), np.arange(len(parts))
     first = begins + part
-    steps_back = []
+    next_ = np.zeros(len(best), np.int64)
     while len(part):
-        steps_back.append((part, place, back[place], token[place]))
+        next_[back[place]] = place
         place = back[place]
         open_ = place > first[part]
         place, part = place[open_], part[open_]
-    part, upper, lower, ids = map(np.concatenate, zip(*steps_back))
+    lower = np.flatnonzero(next_)
+    upper = next_[lower]
+    part, ids = np.repeat(np.arange(len(parts)), lengths + 1)[lower], token[upper]
     size = np.where(ids < 0, upper - lower, 1)
-    order = np.lexsort((lower, part))
-    part, lower, ids, size = part[order], lower[order], ids[order], size[order]
     offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     tokens = np.repeat(ids, size)
     raw = tokens < 0
@@ -225,13 +227,20 @@ def _encode(model_of):
 
 def _decode(pieces_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = pieces_of.value.__getitem__
+        pieces = pa.array(pieces_of.value, pa.binary())
         for batch in batches:
             for first in range(0, batch.num_rows, 200):
                 part = batch.slice(first, 200)
-                lists = part.column("token_ids").to_pylist()
-                texts = [None if ids is None else b"".join(map(piece, ids))[1:].decode(errors="replace") for ids in lists]
-                yield part.append_column("decoded", pa.array(texts, pa.string()))
+                ids = part.column("token_ids")
+                offsets = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ids), 0))
+                offsets = pa.concat_arrays([pa.array([0], pa.int32()), offsets])
+                lists = pa.ListArray.from_arrays(offsets, pieces.take(ids.flatten()), mask=ids.is_null())
+                texts = pc.binary_join(lists, b"")
+                try:
+                    texts = texts.cast(pa.string())
+                except pa.ArrowInvalid:  # tokens that no text has, such as half a character
+                    texts = pa.array([text and text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+                yield part.append_column("decoded", pc.utf8_slice_codeunits(texts, 1))
 
     return run
 
@@ -246,7 +255,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, id_column: str = "doc_id",
 
 
 def decode_tokens(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """The input with ``decoded``, the text that ``token_ids`` stand for (null: null)."""
+    """The input with ``decoded``, the text that ``token_ids`` stand for (null: null).
+    Bytes that are not UTF-8 become replacement characters."""
     pieces_of = encoded.sparkSession.sparkContext.broadcast(model.pieces)
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema)
     return encoded.mapInArrow(_decode(pieces_of), f"{fields}, decoded string")
