@@ -30,10 +30,6 @@ DISTANCE_SCHEMA = T.StructType(
     ]
 )
 
-# A frontier up to this many rows is broadcast to the edge scan, so the edge
-# table is not shuffled in that round; a larger one uses a shuffled join.
-BROADCAST_FRONTIER_ROWS = 2_000_000
-
 
 def parse_adjacency(lines: DataFrame, line: str = "line") -> DataFrame:
     """``node, neighbours`` (array<bigint>, possibly empty) of each valid line;
@@ -118,8 +114,6 @@ def bfs_distances(
         if target_distance is not None or frontier_rows == 0:
             break
         frontier = known.where(F.col("distance") == d - 1).select(F.col("node").alias("src"))
-        if frontier_rows <= BROADCAST_FRONTIER_ROWS:
-            frontier = F.broadcast(frontier)
         reached = stored_edges.join(frontier, "src").groupBy("dst").agg(F.min("src").alias("parent"))
         # Drop nodes already known.  A left join plus a null test, not an
         # anti join: the optimizer would push an anti join below the
@@ -154,15 +148,36 @@ def shortest_path(spark: SparkSession, result: SearchResult, target: int) -> Dat
     if d is None:
         return spark.createDataFrame([], schema)
     known = result.distances
-    cur = known.where(F.col("node") == int(target)).select("node", "parent", "distance")
-    parts = [cur]
-    for _ in range(d):
-        cur = cur.select(F.col("parent").alias("node")).join(known, "node").select("node", "parent", "distance")
-        parts.append(cur)
-    path = parts[0]
-    for p in parts[1:]:
-        path = path.unionByName(p)
-    return path.select(F.col("distance").cast("int").alias("step"), "node")
+    walk = known.where(F.col("node") == int(target)).select("parent", F.array("node").alias("path"))
+    # One row walks back, one lookup per step among the nodes of that distance.
+    for step in range(d - 1, -1, -1):
+        level = known.where(F.col("distance") == step).select(F.col("node").alias("_at"), F.col("parent").alias("_next"))
+        walk = level.join(F.broadcast(walk), F.col("_at") == F.col("parent"))
+        walk = walk.select(F.col("_next").alias("parent"), F.array_prepend("path", F.col("_at")).alias("path"))
+    return walk.select(F.posexplode("path").alias("step", "node"))
+
+
+def named_paths(spark: SparkSession, distances: DataFrame, titles: DataFrame, path: str, max_hops: int = 6) -> DataFrame:
+    """``node, title, distance, path`` of every reached node: the names along its
+    shortest path, from the source on.  A node without a title is named by its id.
+
+    The paths of one distance extend those of the distance before, and each
+    distance is written to its own folder under ``path``.
+    """
+    schema = "node bigint, title string, path array<string>"
+    named = distances.join(titles.select("node", "title"), "node", "left")
+    named = named.withColumn("_name", F.coalesce("title", F.col("node").cast("string")))
+    for step in range(max_hops + 1):
+        level = named.where(F.col("distance") == step)
+        if step:
+            before = spark.read.schema(schema).parquet(f"{path}/distance={step - 1}")
+            level = level.join(before.select(F.col("node").alias("parent"), F.col("path").alias("_before")), "parent")
+        else:
+            level = level.withColumn("_before", F.array().cast("array<string>"))
+        level = level.select("node", "title", F.array_append("_before", F.col("_name")).alias("path"))
+        level.write.parquet(f"{path}/distance={step}")
+    found = spark.read.schema(f"{schema}, distance int").parquet(path)
+    return found.select("node", "title", "distance", "path")
 
 
 def snapshots(distances: DataFrame, max_hops: int = 6) -> DataFrame:
@@ -193,9 +208,9 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
     ancestor's own pointer, doubling the jump.  A node at depth d resolves
     in about ``log2(d + 1)`` rounds.  The loop stops when nothing is pending,
     when a round resolves nothing (what is left lies on or under a cycle),
-    or after ``log2(n) + 1`` rounds, the exact bound for n nodes.  Each round's
-    state is written to ``work_dir/round=i`` and read back, so lineage stays
-    flat.  One ancestor shared by a huge subtree is a single row on the
+    or after ``log2(n) + 1`` rounds, the exact bound for n nodes.  Each round
+    writes the rows that it moved to ``work_dir/round=i``, so lineage stays flat
+    and resolved rows stay in the round that resolved them.  One ancestor shared by a huge subtree is a single row on the
     lookup side of the join, which adaptive execution can split around.
     """
     state = nodes.select(
@@ -204,14 +219,14 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
         F.lit(1).cast("long").alias("hops"),
         F.col("parent").startswith(root_prefix).alias("done"),
     )
-    path = f"{work_dir}/round=0"
-    state.write.parquet(path)
-    state = spark.read.schema(TREE_STATE_SCHEMA).parquet(path)
+    paths = [f"{work_dir}/round=0"]
+    state.write.parquet(paths[0])
+    latest = state = spark.read.schema(TREE_STATE_SCHEMA).parquet(paths[0])
     total = state.count()
     limit = max(1, total.bit_length() + 1)
     previous_pending = None
     for r in range(1, limit + 1):
-        pending_rows = state.where(~F.col("done")).count()
+        pending_rows = latest.where(~F.col("done")).count()
         # A node at depth D has an ancestor at every smaller depth, so once a
         # round resolves nothing, whatever is still pending lies on or under
         # a cycle and will never resolve.
@@ -221,7 +236,7 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
         lookup = state.select(
             F.col("node").alias("anc"), F.col("anc").alias("_anc2"), F.col("hops").alias("_h2"), F.col("done").alias("_d2")
         )
-        pending = state.where(~F.col("done")).join(lookup, "anc", "left")
+        pending = latest.where(~F.col("done")).join(lookup, "anc", "left")
         missing = F.col("_anc2").isNull()
         jumped = pending.select(
             "node",
@@ -229,8 +244,10 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
             F.when(missing, F.lit(None)).otherwise(F.col("hops") + F.col("_h2")).alias("hops"),
             (missing | F.col("_d2")).alias("done"),
         )
-        path = f"{work_dir}/round={r}"
-        state.where(F.col("done")).unionByName(jumped).write.parquet(path)
-        state = spark.read.schema(TREE_STATE_SCHEMA).parquet(path)
+        resolved = spark.read.schema(TREE_STATE_SCHEMA).parquet(*paths).where("done")
+        paths.append(f"{work_dir}/round={r}")
+        jumped.write.parquet(paths[-1])
+        latest = spark.read.schema(TREE_STATE_SCHEMA).parquet(paths[-1])
+        state = resolved.unionByName(latest)
     depth = F.when(F.col("done") & F.col("anc").isNotNull(), F.col("hops") - 1).cast("int")
     return state.select("node", depth.alias("depth"))

@@ -77,6 +77,19 @@ def shortest_path_sql(source: int = DEFAULT_SOURCE, target: int = DEFAULT_TARGET
 
 SHORTEST_PATH_SQL = shortest_path_sql()
 
+NAMED_LINK_PATHS_SQL = bfs_sql().replace("WITH ", "WITH RECURSIVE ", 1) + """,
+named AS (
+  SELECT d.node, d.parent, d.distance, t.title, coalesce(t.title, CAST(d.node AS VARCHAR)) AS name
+  FROM dist d LEFT JOIN page_titles t ON d.node = t.node
+),
+walk AS (
+  SELECT node, title, distance, [name] AS path FROM named WHERE distance = 0
+  UNION ALL
+  SELECT n.node, n.title, n.distance, list_append(w.path, n.name) FROM walk w JOIN named n ON n.parent = w.node
+)
+SELECT node, title, CAST(distance AS INTEGER) AS distance, path FROM walk
+"""
+
 
 def _links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "links")
@@ -125,6 +138,15 @@ def run_shortest_path(
     return spark.read.schema("step int, node bigint").json(path).orderBy("step")
 
 
+def run_named_link_paths(
+    spark: SparkSession, tables_dir: str, source: int = DEFAULT_SOURCE, output: str | None = None
+) -> DataFrame:
+    """Shortest paths to all nodes within six hops in page names, written to ``output``."""
+    result = search(spark, tables_dir, source, MAX_HOPS)
+    titles = read_table(spark, tables_dir, "page_titles")
+    return g.named_paths(spark, result.distances, titles, output or work_path(spark, "named_paths"), MAX_HOPS)
+
+
 def run_bfs_snapshots(
     spark: SparkSession, tables_dir: str, source: int = DEFAULT_SOURCE, output: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ Repeated rows are separate counts; titles are never summed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.grouping import argmax_by, group_max, top_rows_per_group, top_values_list
@@ -75,6 +75,17 @@ GROUP BY 1, 2
 """
 
 
+MOST_VIEWED_PAGES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY total_views DESC, title) AS INTEGER) AS position, title, total_views
+FROM (
+  SELECT title, CAST(sum(views) AS BIGINT) AS total_views FROM pagecounts
+  WHERE language = 'en' AND title <> 'Main_Page' AND NOT starts_with(title, 'Special:') AND views IS NOT NULL
+  GROUP BY title ORDER BY total_views DESC, title LIMIT 10
+)
+ORDER BY position
+"""
+
+
 def with_hour(pagecounts: DataFrame) -> DataFrame:
     """Add ``hour`` from ``file_name``; rows without a stamp are dropped."""
     return pagecounts.withColumn("hour", hour_from_file_name(F.col("file_name"))).where(F.col("hour").isNotNull())
@@ -123,6 +134,22 @@ def hourly_language_leaders(pagecounts: DataFrame) -> DataFrame:
     return top.select("hour", "language", "title", "views").distinct()
 
 
+def most_viewed_pages(pagecounts: DataFrame, lang: str = "en", n: int = 10) -> DataFrame:
+    """``position, title, total_views``: the ``n`` pages with the most views over
+    all hours; equal totals are ordered by title.
+
+    Each task keeps its own first ``n`` titles, so only those are merged, and
+    positions are numbered on the ``n`` rows left.
+    """
+    rows = pagecounts.where(
+        (F.col("language") == lang) & (F.col("title") != "Main_Page") & ~F.col("title").startswith("Special:")
+    ).where(F.col("views").isNotNull())
+    order = [F.col("total_views").desc(), F.col("title")]
+    top = rows.groupBy("title").agg(F.sum("views").alias("total_views")).orderBy(*order).limit(n)
+    position = F.row_number().over(Window.orderBy(*order)).alias("position")
+    return top.select(position, "title", "total_views").orderBy("position")
+
+
 def pagecount_language_totals(pagecounts: DataFrame) -> DataFrame:
     """``hour, language, pages, views, bytes``: rows, views and bytes per hour
     and language (repeats counted), the denominators for traffic shares."""
@@ -140,6 +167,10 @@ def run_pagecount_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagecount_hours(_pagecounts(spark, tables_dir))
 
 
+def run_most_viewed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return most_viewed_pages(_pagecounts(spark, tables_dir))
+
+
 def run_hourly_max_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_max_views(_pagecounts(spark, tables_dir))
 

@@ -19,8 +19,9 @@ from corvid.session import work_path
 from corvid.sources.store import create_database, drop_tables, load_table, register_partitioned
 from corvid.sources.tables import read_table
 
-# Postal-code prefixes (first three characters) that count as local.
-LOCAL_PREFIXES = ["V5K", "V6B", "V5H", "V3S", "V6X"]
+# Places that count as local: city and postal-code prefix (first three characters).
+LOCAL_AREAS = [("Vancouver", "V5K"), ("Vancouver", "V6B"), ("Burnaby", "V5H"), ("Surrey", "V3S"), ("Richmond", "V6X")]
+LOCAL_PREFIXES = [prefix for _, prefix in LOCAL_AREAS]
 _PREFIX_SQL = "('V5K', 'V6B', 'V5H', 'V3S', 'V6X')"
 
 # Declared column types of the stored warehouse tables.
@@ -107,21 +108,22 @@ SELECT pdate, count(*) AS purchases FROM purchases GROUP BY pdate
 """
 
 
-def local_customers(customers: DataFrame, prefixes: Sequence[str] | DataFrame = LOCAL_PREFIXES) -> DataFrame:
-    """``custid, is_local`` (1 when the postal code's first three characters
-    are a listed prefix, else 0, also for a NULL code).
+def with_locality(customers: DataFrame, prefixes: Sequence[str] | DataFrame = LOCAL_PREFIXES) -> DataFrame:
+    """Add ``is_local``: 1 when the postal code's first three characters are a
+    listed prefix, else 0, also for a NULL code.
 
     A parameter list becomes an ``IN`` set evaluated in place (no join); a
     prefix table (column ``pcprefix``) is de-duplicated and left-joined.
     """
     prefix = F.substring(F.col("postalcode"), 1, 3)
     if isinstance(prefixes, DataFrame):
-        flagged = flag_membership(customers, prefix, prefixes, "pcprefix", "is_local")
-    else:
-        flagged = customers.withColumn(
-            "is_local", F.when(prefix.isin(list(dict.fromkeys(prefixes))), 1).otherwise(0).cast("int")
-        )
-    return flagged.select("custid", "is_local")
+        return flag_membership(customers, prefix, prefixes, "pcprefix", "is_local")
+    return customers.withColumn("is_local", F.when(prefix.isin(list(dict.fromkeys(prefixes))), 1).otherwise(0).cast("int"))
+
+
+def local_customers(customers: DataFrame, prefixes: Sequence[str] | DataFrame = LOCAL_PREFIXES) -> DataFrame:
+    """``custid, is_local`` of every customer (see :func:`with_locality`)."""
+    return with_locality(customers, prefixes).select("custid", "is_local")
 
 
 def counted_by_province(
@@ -166,7 +168,7 @@ def spend_by_locality(
 ) -> DataFrame:
     """Purchases grouped by ``from_bc_non_local`` and ``from_local`` with
     ``n, avg, median``, ordered by median."""
-    flags = local_customers(customers, prefixes).join(customers.select("custid", "province"), "custid")
+    flags = with_locality(customers, prefixes).select("custid", "province", "is_local")
     p = purchases.select("custid", "amount").join(flags, "custid")
     p = p.select(
         ((F.col("is_local") == 0) & (F.col("province") == province)).alias("from_bc_non_local"),
@@ -282,16 +284,15 @@ def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, tables_dir, n) for n in ("customers", "paymentmethods", "amenities", "purchases")}
 
 
-def local_prefix_table(customers: DataFrame, prefixes: Sequence[str] = LOCAL_PREFIXES) -> DataFrame:
-    """``city, pcprefix`` rows for the listed prefixes, cities taken from
-    the customers who live there."""
-    pc = F.substring("postalcode", 1, 3)
-    return customers.where(pc.isin(list(prefixes))).select("city", pc.alias("pcprefix")).distinct()
-
-
-def run_load_star_schema(spark: SparkSession, tables_dir: str, database: str = "corvid_star") -> DataFrame:
+def run_load_star_schema(
+    spark: SparkSession,
+    tables_dir: str,
+    database: str = "corvid_star",
+    local_areas: Sequence[tuple[str, str]] = LOCAL_AREAS,
+) -> DataFrame:
+    """Load the warehouse; ``local_areas`` are the (city, prefix) rows of ``local_prefixes``."""
     inputs = _tables(spark, tables_dir)
-    inputs["local_prefixes"] = local_prefix_table(inputs["customers"])
+    inputs["local_prefixes"] = spark.createDataFrame(list(local_areas), STAR_DDL["local_prefixes"])
     return load_star_schema(spark, inputs, database, work_path(spark, "star_schema"))
 
 
@@ -323,7 +324,7 @@ def run_drop_star_schema(spark: SparkSession, tables_dir: str, database: str = "
     """Load the schema, register the date-partitioned purchases and a view,
     then tear everything down and report what was dropped and what stayed."""
     inputs = _tables(spark, tables_dir)
-    inputs["local_prefixes"] = local_prefix_table(inputs["customers"])
+    inputs["local_prefixes"] = spark.createDataFrame(LOCAL_AREAS, STAR_DDL["local_prefixes"])
     load_star_schema(spark, inputs, database, work_path(spark, "star_teardown"))
     path = work_path(spark, "purchases_by_date_teardown")
     table = f"{database}.purchases_by_date"
@@ -387,7 +388,5 @@ SELECT 'customers' AS table_name, count(*) AS rows FROM customers
 UNION ALL SELECT 'paymentmethods', count(*) FROM paymentmethods
 UNION ALL SELECT 'amenities', count(*) FROM amenities
 UNION ALL SELECT 'purchases', count(*) FROM purchases
-UNION ALL SELECT 'local_prefixes', count(*) FROM (
-  SELECT DISTINCT city, substr(postalcode, 1, 3) FROM customers WHERE substr(postalcode, 1, 3) IN {_PREFIX_SQL}
-)
+UNION ALL SELECT 'local_prefixes', {len(LOCAL_AREAS)}
 """

@@ -3,7 +3,7 @@ host and day, whole-log summaries and the request/bytes correlation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.logs import parse_access_log, parse_status, with_row_id
@@ -90,6 +90,18 @@ SELECT host, substr(status, 1, 1) || 'xx' AS status_class, count(*) AS requests,
 FROM s GROUP BY 1, 2
 """
 
+HOST_VISITS_SQL = f"""
+WITH {_PARSED_SQL},
+marked AS (
+  SELECT host, ts, bytes, CASE WHEN ts - lag(ts) OVER (PARTITION BY host ORDER BY ts) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens
+  FROM timed WHERE ts IS NOT NULL
+),
+numbered AS (SELECT *, 1 + sum(opens) OVER (PARTITION BY host ORDER BY ts) AS visit FROM marked)
+SELECT host, CAST(visit AS BIGINT) AS visit, min(ts) AS started, max(ts) AS ended, count(*) AS requests,
+       CAST(sum(bytes) AS BIGINT) AS bytes
+FROM numbered GROUP BY host, visit
+"""
+
 # Columns of the keyed log table, keyed by (host, id).
 LOG_TABLE_DDL = "host STRING, datetime TIMESTAMP_NTZ, path STRING, bytes BIGINT, id STRING"
 
@@ -148,6 +160,35 @@ def host_daily_traffic(logs: DataFrame) -> DataFrame:
     )
 
 
+def host_visits(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """``host, visit, started, ended, requests, bytes``: a host's requests in
+    time order, cut where more than ``gap_minutes`` pass without one.  Lines
+    with the fallback time are left out.
+
+    Requests are summed up per host and second before they are put in order, so
+    a very busy host brings one row per second at most, however many lines it has.
+    """
+    seconds = (
+        parsed_lines(logs)
+        .where(F.col("time_valid"))
+        .groupBy("host", "datetime")
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
+    )
+    in_time = Window.partitionBy("host").orderBy("datetime")
+    silence = F.timestamp_diff("SECOND", F.lag("datetime").over(in_time), F.col("datetime"))
+    opens = seconds.withColumn("opens", F.when(silence > 60 * gap_minutes, 1).otherwise(0))
+    return (
+        opens.withColumn("visit", F.sum("opens").over(in_time) + 1)
+        .groupBy("host", "visit")
+        .agg(
+            F.min("datetime").alias("started"),
+            F.max("datetime").alias("ended"),
+            F.sum("requests").alias("requests"),
+            F.sum("bytes").cast("long").alias("bytes"),
+        )
+    )
+
+
 def host_hourly_peaks(logs: DataFrame) -> DataFrame:
     """``host, hour, requests``: for each host, the hour of day (0-23, the
     log's own clock) with the most parsed requests; tied hours all appear.
@@ -176,10 +217,12 @@ def log_rows(logs: DataFrame) -> DataFrame:
 def load_access_logs(logs: DataFrame, fmt: str, partitions: int | None = None, **options) -> None:
     """Parse and append to a keyed log table.
 
-    Raw log files are often a few large gzip files, each read by one task;
-    ``partitions`` spreads the lines over that many writers first.  Rows are
+    Raw log files are often a few large gzip files, each read by one task.
+    ``partitions`` spreads the lines over that many writers first; without it
+    Spark sizes the writers by the data.  Rows are
     ordered by the table key within each writer.
     """
+    logs = logs if partitions else logs.hint("rebalance")
     append_store(log_rows(logs), fmt, partitions=partitions, sort_by=("host", "id"), **options)
 
 
@@ -190,8 +233,7 @@ def run_load_access_logs(
     ``target`` (a new folder when not given) and return the table."""
     logs = read_table(spark, tables_dir, "access_log", ["line"])
     path = target or work_path(spark, "log_table")
-    n = partitions or spark.sparkContext.defaultParallelism
-    load_access_logs(logs, "parquet", partitions=n, path=path)
+    load_access_logs(logs, "parquet", partitions=partitions, path=path)
     return read_store(spark, "parquet", path=path).select("host", "datetime", "path", "bytes", "id")
 
 
@@ -215,6 +257,10 @@ def run_log_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_summary(_logs(spark, tables_dir))
 
 
+def run_host_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return host_visits(_logs(spark, tables_dir))
+
+
 def run_host_hourly_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_hourly_peaks(_logs(spark, tables_dir))
 

@@ -169,19 +169,3 @@ def write_routed(
 ) -> None:
     """Send rows to sub-folders ``route=<value>`` in one pass over the input."""
     df.write.mode(mode).partitionBy(route).format(fmt).save(path)
-
-
-def spread_small_input(df: DataFrame, factor: int = 2) -> DataFrame:
-    """Spread rows over ``factor`` x the cluster's parallelism when the scan
-    yields fewer partitions than there are cores.
-
-    Few large rows in few row groups (whole documents, say) would otherwise
-    be processed by one or two tasks.  Large inputs already have more splits
-    than cores and are left as they are, so they are never shuffled for this.
-    Meant for scans: the split count of a file scan is known without running
-    anything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores * factor)
-    return df

@@ -8,6 +8,10 @@ from corvid.plans import colour, comments, graph, pageviews, points, temperature
 from tests.oracle import assert_same
 
 CASES = {
+    "most_viewed_pages": (pageviews.run_most_viewed_pages, pageviews.MOST_VIEWED_PAGES_SQL, True),
+    "host_visits": (weblogs.run_host_visits, weblogs.HOST_VISITS_SQL, False),
+    "named_link_paths": (graph.run_named_link_paths, graph.NAMED_LINK_PATHS_SQL, False),
+    "load_star_schema": (warehouse.run_load_star_schema, warehouse.LOAD_STAR_SCHEMA_SQL, False),
     "word_count_raw": (text.run_word_count_raw, text.WORD_COUNT_RAW_SQL, True),
     "word_count": (text.run_word_count, text.WORD_COUNT_SQL, False),
     "comment_word_count": (text.run_comment_word_count, text.COMMENT_WORD_COUNT_SQL, False),
