@@ -138,29 +138,11 @@ def split_comments(comments: DataFrame, contains: str = "e") -> DataFrame:
     return kept.select("subreddit", "score", "author", polarity.alias("polarity"))
 
 
-def relative_scores(
-    comments: DataFrame, broadcast: bool = False, max_broadcast_rows: int = 1_000_000
-) -> DataFrame:
+def relative_scores(comments: DataFrame) -> DataFrame:
     """``relative_score, author``: score over the community mean for
-    communities with a positive mean, highest first.
-
-    By default the means (one row per community) are joined back and
-    adaptive execution picks broadcast or shuffle from their measured size.
-    ``broadcast=True`` materialises the means, counts them and broadcasts
-    them only when they are at most ``max_broadcast_rows`` rows.
-    """
+    communities with a positive mean, highest first."""
     kept = scored(comments).select("subreddit", "score", "author", F.xxhash64("id", "author", "score").alias("_tie"))
-    if broadcast:
-        spark = comments.sparkSession
-        means = kept.groupBy("subreddit").agg(F.avg("score").alias("_mean")).where(F.col("_mean") > 0)
-        path = work_path(spark, "community_means")
-        means.write.parquet(path)
-        means = spark.read.parquet(path)
-        if means.count() <= max_broadcast_rows:
-            means = F.broadcast(means)
-        rel = kept.join(means, "subreddit").withColumn("relative", F.col("score") / F.col("_mean"))
-    else:
-        rel = relative_to_group_mean(kept, "subreddit", "score")
+    rel = relative_to_group_mean(kept, "subreddit", "score")
     # Equal scores are common in a busy community; the hash tie-breaker lets
     # the range partitioning of the sort split them over several tasks.
     ranked = rel.select(F.col("relative").cast("double").alias("relative_score"), "author", "_tie")

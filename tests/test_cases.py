@@ -84,7 +84,6 @@ def test_means_and_relative_scores(spark):
     assert means == {"a": 1.0, "b": 0.0}
     rel = [tuple(r) for r in comments.relative_scores(df).collect()]
     assert rel == [(4.0, "x"), (2.0, None), (-3.0, "y")]
-    assert [tuple(r) for r in comments.relative_scores(df, broadcast=True).collect()] == rel
     best = [tuple(r) for r in comments.best_relative_comment(df).collect()]
     assert best == [("a", "1", "x", 4, 4.0)]
 
