@@ -198,3 +198,11 @@ def test_empty_tables(spark, tmp_dir):
         token_shards.write_token_shards(none, f"{tmp_dir}/none", os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")),
     ]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_tokens_that_no_text_has(spark):
+    model = sentence_pieces.default_piece_model()
+    space, half, letter = (int(model.byte_ids[code]) for code in (0x20, 0xE9, 0x41))
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [space, half]), (4, [space, letter])], "n int, token_ids array<int>")
+    decoded = sentence_pieces.decode_tokens(rows, model).orderBy("n")
+    assert [row["decoded"] for row in decoded.collect()] == [None, "", "�", "A"]
