@@ -251,3 +251,40 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
         state = resolved.unionByName(latest)
     depth = F.when(F.col("done") & F.col("anc").isNotNull(), F.col("hops") - 1).cast("int")
     return state.select("node", depth.alias("depth"))
+
+
+def page_importance(
+    spark: SparkSession, lines: DataFrame, work_dir: str, damping: float = 0.85, tolerance: float = 5e-4
+) -> DataFrame:
+    """``node, rank`` of every node: the share of time that a reader spends on it
+    who follows a random link with probability ``damping`` and else, or where a
+    page has no links, opens a random page.  Ranks sum to 1.
+
+    What no link hands on is spread evenly, and as ranks sum to 1 it is known from the
+    sum of what links do hand on.  The rounds stop once no rank changes by more
+    than the share ``tolerance``; changes fall by the damping factor or faster, so the
+    ranks are then within about ``tolerance * damping / (1 - damping)``.
+    """
+    degrees = node_degrees(lines)
+    links = link_edges(lines).join(degrees.select(F.col("node").alias("src"), "out_degree"), "src")
+    links.select("src", "dst", (damping / F.col("out_degree")).alias("weight")).write.parquet(f"{work_dir}/links")
+    links = spark.read.parquet(f"{work_dir}/links")
+    degrees.select("node", F.lit(0.0).alias("received"), F.lit(0.0).alias("before")).write.parquet(f"{work_dir}/round=0")
+    known = spark.read.parquet(f"{work_dir}/round=0")
+    nodes, number, change = known.count(), 0, 1.0
+    if nodes == 0:
+        return known.select("node", F.col("received").alias("rank"))
+    rank = F.lit(1 / nodes)
+    while change > tolerance:
+        number += 1
+        ranks = known.select("node", rank.alias("rank"))
+        handed_on = links.join(ranks.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), (F.col("weight") * F.col("rank")).alias("received"), F.lit(0.0).alias("before")
+        )
+        own = ranks.select("node", F.lit(0.0).alias("received"), F.col("rank").alias("before"))
+        sums = own.unionByName(handed_on).groupBy("node").agg(F.sum("received").alias("received"), F.sum("before").alias("before"))
+        sums.write.parquet(f"{work_dir}/round={number}")
+        known = spark.read.parquet(f"{work_dir}/round={number}")
+        rank = F.col("received") + (1 - known.agg(F.sum("received")).first()[0]) / nodes
+        change = known.agg(F.max(F.abs(rank - F.col("before")) / rank)).first()[0]
+    return known.select("node", rank.alias("rank"))

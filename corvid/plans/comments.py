@@ -10,7 +10,7 @@ from corvid.operators.graph import tree_depths
 from corvid.operators.grouping import relative_to_group_mean, summarize_with_median
 from corvid.plans.common import output_path, read_back
 from corvid.session import work_path
-from corvid.sources.files import write_json, write_routed
+from corvid.sources.files import parse_json_lines, write_json, write_routed
 from corvid.sources.store import upsert_by_key
 from corvid.sources.tables import read_table
 
@@ -21,6 +21,20 @@ WHERE subreddit IS NOT NULL AND score IS NOT NULL
 GROUP BY subreddit
 """
 
+RELATED_COMMUNITIES_SQL = """
+WITH m AS (
+  SELECT DISTINCT subreddit, author FROM comments
+  WHERE subreddit IS NOT NULL AND author IS NOT NULL AND author <> '[deleted]'
+),
+s AS (SELECT subreddit, count(*) AS size FROM m GROUP BY subreddit),
+p AS (
+  SELECT a.subreddit AS community_a, b.subreddit AS community_b, count(*) AS shared
+  FROM m a JOIN m b ON a.author = b.author AND a.subreddit < b.subreddit GROUP BY ALL
+)
+SELECT community_a, community_b, shared, shared / (sa.size + sb.size - shared) AS jaccard
+FROM p JOIN s sa ON community_a = sa.subreddit JOIN s sb ON community_b = sb.subreddit
+"""
+
 SPLIT_COMMENTS_SQL = """
 SELECT subreddit, score, author, CASE WHEN score > 0 THEN 'positive' ELSE 'negative' END AS polarity
 FROM comments
@@ -98,12 +112,16 @@ SELECT l.id, l.link_id, CAST(w.depth AS INTEGER) AS depth
 FROM latest l LEFT JOIN walk w ON 't1_' || l.id = w.name
 """
 
+# Fields of a raw comment dump that are loaded.
+DUMP_SCHEMA = "id string, subreddit string, author string, score bigint, created_utc string, body string"
+
 # Comment columns kept by the merged (last-write-wins) comment table.
 VERSION_COLUMNS = ["id", "subreddit", "author", "score", "retrieved_on", "edited"]
 _WS = r"[ \t\n\r\f\u000B]"
 EPOCH_SECONDS_PATTERN = rf"^{_WS}*([0-9]+){_WS}*\z"
 # The end of the year 9999, the last second that a timestamp can name.
 LAST_SECOND = 253_402_300_799
+CLEAN_COLUMNS = ["id", "subreddit", "author", "score", "created"]
 
 
 def scored(comments: DataFrame) -> DataFrame:
@@ -169,14 +187,9 @@ def best_relative_comment(comments: DataFrame) -> DataFrame:
     return winners.distinct()
 
 
-def validate_comments(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw comments into ``(valid, quarantined)``.
-
-    Valid rows have a community, a score and a whole number of epoch seconds
-    in ``created_utc`` (surrounding white space allowed); they become ``id,
-    subreddit, author, score, created`` (UTC, no zone).  Other rows keep
-    every original column plus ``reason``, the first failing field.
-    """
+def tag_comments(comments: DataFrame) -> DataFrame:
+    """Raw comments with ``created`` (UTC, no zone) and ``reason``, the first field that
+    makes the row unusable (null for valid rows); see :func:`validate_comments`."""
     digits = F.regexp_extract(F.col("created_utc"), EPOCH_SECONDS_PATTERN, 1)
     seconds = F.when(digits != "", digits.try_cast("long"))
     seconds = F.when(seconds <= LAST_SECOND, seconds)
@@ -185,13 +198,21 @@ def validate_comments(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("score").isNull(), "score")
         .when(seconds.isNull(), "created_utc")
     )
-    tagged = comments.withColumns({"_seconds": seconds, "reason": reason})
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    valid = tagged.where(F.col("reason").isNull()).select(
-        "id", "subreddit", "author", "score", F.timestamp_add("SECOND", F.col("_seconds"), epoch).alias("created")
-    )
-    quarantined = tagged.where(F.col("reason").isNotNull()).drop("_seconds")
-    return valid, quarantined
+    return comments.withColumns({"created": F.timestamp_add("SECOND", seconds, epoch), "reason": reason})
+
+
+def validate_comments(comments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw comments into ``(valid, quarantined)``.
+
+    Valid rows have a community, a score and a whole number of epoch seconds
+    in ``created_utc`` (surrounding white space allowed); they become ``id,
+    subreddit, author, score, created`` (UTC, no zone).  Other rows keep
+    every original column plus ``reason``, the first failing field.
+    """
+    tagged = tag_comments(comments)
+    valid = tagged.where(F.col("reason").isNull()).select(CLEAN_COLUMNS)
+    return valid, tagged.where(F.col("reason").isNotNull()).drop("created")
 
 
 def community_daily_activity(comments: DataFrame) -> DataFrame:
@@ -204,6 +225,40 @@ def community_daily_activity(comments: DataFrame) -> DataFrame:
     )
 
 
+def related_communities(comments: DataFrame) -> DataFrame:
+    """``community_a, community_b, shared, jaccard`` per pair of communities with
+    common authors: how many they share, and that number over the authors of
+    either.  Rows without a community or a known author are skipped.
+
+    Authors active in the same communities are counted together first, so pairs
+    are formed once per set of communities.  Every pair formed is in the result.
+    """
+    known = comments.where(F.col("subreddit").isNotNull() & (F.col("author") != "[deleted]"))
+    members = known.select("subreddit", "author").distinct()
+    sets = members.groupBy("author").agg(F.sort_array(F.collect_list("subreddit")).alias("communities"))
+    sets = sets.where(F.size("communities") > 1).groupBy("communities").agg(F.count(F.lit(1)).alias("n"))
+    first = sets.select("communities", "n", F.posexplode("communities").alias("place", "community_a"))
+    later = F.expr("slice(communities, place + 2, size(communities))")
+    pairs = first.select("community_a", F.explode(later).alias("community_b"), "n")
+    shared = pairs.groupBy("community_a", "community_b").agg(F.sum("n").alias("shared"))
+    sizes = members.groupBy("subreddit").agg(F.count(F.lit(1)).alias("size"))
+    both = shared.join(sizes.toDF("community_a", "size_a"), "community_a").join(sizes.toDF("community_b", "size_b"), "community_b")
+    jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    return both.select("community_a", "community_b", "shared", jaccard.alias("jaccard"))
+
+
+def load_comment_dump(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Load a raw dump, one JSON object per line (column ``value``), by field name.
+
+    Returns the stored tables of typed comments and of unreadable lines
+    (``value``, unaltered).  Both are written in one pass under ``path``.
+    """
+    parsed = parse_json_lines(lines, DUMP_SCHEMA)
+    parsed.withColumn("readable", F.col("value").isNull()).write.partitionBy("readable").parquet(path)
+    stored = lines.sparkSession.read.schema(f"{DUMP_SCHEMA}, value string, readable boolean").parquet(path)
+    return stored.where("readable").drop("value", "readable"), stored.where("not readable").select("value")
+
+
 def merge_comment_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Last-write-wins merge keyed by ``id``: the newest ``retrieved_on``
     wins, then the greater score (NULL lowest)."""
@@ -282,20 +337,28 @@ def run_community_daily_activity(spark: SparkSession, tables_dir: str) -> DataFr
     return community_daily_activity(read_table(spark, tables_dir, "comments", cols))
 
 
+def run_related_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return related_communities(read_table(spark, tables_dir, "comments", ["subreddit", "author"]))
+
+
 def run_best_relative_comment(spark: SparkSession, tables_dir: str) -> DataFrame:
     comments = read_table(spark, tables_dir, "comments", ["subreddit", "id", "author", "score"])
     return best_relative_comment(comments)
 
 
 def run_clean_comments(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Validate comments: valid rows to ``<output>/comments`` (Parquet),
-    invalid rows with a reason to ``<output>/quarantine``."""
+    """Validate comments in one pass: valid rows to ``<output>/comments/outcome=valid`` (Parquet),
+    invalid rows with all their columns and a reason to ``<output>/comments/outcome=quarantined``."""
     comments = read_table(spark, tables_dir, "comments")
-    base = output_path(spark, "clean_comments", output)
-    valid, quarantined = validate_comments(comments)
-    valid.write.parquet(f"{base}/comments")
-    quarantined.write.parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/comments")
+    path = output_path(spark, "clean_comments", output) + "/comments"
+    tagged = tag_comments(comments)
+    valid = F.col("reason").isNull()
+    # Valid rows keep the columns of the typed table only.
+    kept = [F.col(c) if c in CLEAN_COLUMNS else F.when(~valid, F.col(c)).alias(c) for c in comments.columns]
+    outcome = F.when(valid, "valid").otherwise("quarantined").alias("outcome")
+    tagged.select(*kept, "created", "reason", outcome).write.partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(tagged.schema.add("outcome", "string")).parquet(path)
+    return stored.where("outcome = 'valid'").select(CLEAN_COLUMNS)
 
 
 def run_latest_comment_versions(

@@ -160,3 +160,11 @@ def run_bfs_snapshots(
 
 def run_reach_by_distance(spark: SparkSession, tables_dir: str, source: int = DEFAULT_SOURCE) -> DataFrame:
     return g.reach_by_distance(search(spark, tables_dir, source, MAX_HOPS).distances)
+
+
+def run_page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, title, rank`` of every page of the link graph; ``title`` is null where
+    the page has no name."""
+    ranks = g.page_importance(spark, _links(spark, tables_dir), work_path(spark, "page_importance"))
+    titles = read_table(spark, tables_dir, "page_titles", ["node", "title"])
+    return ranks.join(titles, "node", "left").select("node", "title", "rank")

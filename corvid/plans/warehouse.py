@@ -9,6 +9,7 @@ Means are doubles of the exact decimal mean; medians are exact (see
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,27 @@ STAR_DDL = {
     "local_prefixes": "city STRING, pcprefix STRING",
 }
 
+# The table that holds each key column, and the rules that its store does not enforce.
+KEY_HOLDERS = {"custid": "customers", "pmid": "paymentmethods", "amenid": "amenities", "purchid": "purchases"}
+KEY_RULES = [(table, column, "key") for column, table in KEY_HOLDERS.items()] + [
+    ("paymentmethods", "custid", "reference"),
+    ("purchases", "custid", "reference"),
+    ("purchases", "pmid", "reference"),
+    ("purchases", "amenid", "reference"),
+    ("purchases", "pmid", "owner"),
+]
+
+WAREHOUSE_KEY_AUDIT_SQL = "\nUNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, count(*) AS broken FROM {table} t WHERE "
+    + {
+        "key": f"{column} IS NULL OR {column} IN (SELECT {column} FROM {table} GROUP BY 1 HAVING count(*) > 1)",
+        "reference": f"{column} IS NOT NULL AND NOT EXISTS (FROM {KEY_HOLDERS[column]} k WHERE k.{column} = t.{column})",
+        "owner": "EXISTS (FROM paymentmethods m WHERE m.pmid = t.pmid)"
+        " AND NOT EXISTS (FROM paymentmethods m WHERE m.pmid = t.pmid AND m.custid = t.custid)",
+    }[rule]
+    for table, column, rule in KEY_RULES
+)
+
 LOCAL_CUSTOMERS_SQL = f"""
 SELECT custid, CASE WHEN substr(postalcode, 1, 3) IN {_PREFIX_SQL} THEN 1 ELSE 0 END AS is_local FROM customers
 """
@@ -280,6 +302,33 @@ def register_purchase_partitions(spark: SparkSession, purchases: DataFrame, path
     return spark.table(table).groupBy("pdate").agg(F.count(F.lit(1)).alias("purchases"))
 
 
+def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that break a declared key or reference: ``table_name, column_name, rule``
+    and ``broken_row`` (the row as JSON), once per rule that a row breaks.
+
+    ``key``: the value is null or stands in another row too.  ``reference``: a value that
+    the other table lacks.  ``owner``: a payment method that is not the buyer's.
+    """
+
+    def tagged(rows: DataFrame, table: str, column: str, rule: str) -> DataFrame:
+        names = [F.lit(v).alias(n) for n, v in zip(("table_name", "column_name", "rule"), (table, column, rule))]
+        return rows.select(*names, F.to_json(F.struct(*tables[table].columns)).alias("broken_row"))
+
+    found = []
+    for table, column, rule in KEY_RULES:
+        rows = tables[table]
+        if rule == "key":
+            repeated = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(column)
+            broken = rows.where(F.col(column).isNull()).unionByName(rows.join(repeated, column, "left_semi"))
+        elif rule == "reference":
+            broken = rows.where(F.col(column).isNotNull()).join(tables[KEY_HOLDERS[column]].select(column), column, "left_anti")
+        else:
+            methods = tables[KEY_HOLDERS[column]].select(column, "custid")
+            broken = rows.join(methods, column, "left_semi").join(methods, [column, "custid"], "left_anti")
+        found.append(tagged(broken, table, column, rule))
+    return reduce(DataFrame.unionAll, found)
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, tables_dir, n) for n in ("customers", "paymentmethods", "amenities", "purchases")}
 
@@ -334,6 +383,16 @@ def run_drop_star_schema(spark: SparkSession, tables_dir: str, database: str = "
     return drop_star_schema(spark, database, external=[(table, path)], views=[view])
 
 
+def run_warehouse_key_audit(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """``table_name, column_name, rule, broken``: how many rows break each rule; the rows
+    themselves are written to ``quarantine``."""
+    path = quarantine or work_path(spark, "key_violations")
+    key_violations(_tables(spark, tables_dir)).write.parquet(path)
+    names = ["table_name", "column_name", "rule"]
+    counts = spark.read.parquet(path).groupBy(*names).agg(F.count(F.lit(1)).alias("broken"))
+    return spark.createDataFrame(KEY_RULES, names).join(counts, names, "left").fillna(0, ["broken"])
+
+
 def run_median_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return median_by_payment_type(t["customers"], t["purchases"], t["paymentmethods"])

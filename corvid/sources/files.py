@@ -52,6 +52,28 @@ def read_json_lines(
     return lines.where(fits).select(*typed)
 
 
+def parse_json_lines(lines: DataFrame, ddl: str) -> DataFrame:
+    """The declared fields of each line's JSON object, by name, and ``value``: null, or
+    the line itself where it is not one complete object or a field does not fit
+    its type.  Numbers may be written as text; missing fields are null.
+    """
+    fields = T.StructType.fromDDL(ddl)
+    mark = F.xxhash64("value").cast("string")
+    as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in fields]))
+    # The parser stops after the first value.  A second one with the line's own hash
+    # is only found if the line holds exactly one object before it.
+    name = fields[0].name
+    both = F.from_json(F.concat(F.lit("["), "value", F.lit(f', {{"{name}": "'), mark, F.lit('"}]')), as_text)
+    parsed = lines.select("value", mark.alias("_mark"), both.alias("_both"))
+    texts = {f.name: F.get("_both", F.lit(0))[f.name] for f in fields}
+    fits = (F.size("_both") == 2) & F.get("_both", F.lit(0)).isNotNull() & (F.get("_both", F.lit(1))[name] == F.col("_mark"))
+    for field in fields:
+        fits &= texts[field.name].isNull() | texts[field.name].try_cast(field.dataType).isNotNull()
+    fits = F.coalesce(fits, F.lit(False))
+    typed = [F.when(fits, texts[f.name].try_cast(f.dataType)).alias(f.name) for f in fields]
+    return parsed.select(*typed, F.when(~fits, F.col("value")).alias("value"))
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,

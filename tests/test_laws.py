@@ -100,7 +100,7 @@ def test_load_access_logs_unique_ids(spark, sf001, tmp_dir):
 
 def test_clean_comments_keeps_every_row(spark, odd_dir, tmp_dir):
     valid = comments.run_clean_comments(spark, odd_dir, output=tmp_dir)
-    quarantined = spark.read.parquet(f"{tmp_dir}/quarantine")
+    quarantined = spark.read.parquet(f"{tmp_dir}/comments/outcome=quarantined")
     assert valid.count() + quarantined.count() == read_table(spark, odd_dir, "comments").count()
     assert quarantined.where(F.col("reason").isNull()).count() == 0
 

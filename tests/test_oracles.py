@@ -8,6 +8,8 @@ from corvid.plans import colour, comments, graph, pageviews, points, temperature
 from tests.oracle import assert_same
 
 CASES = {
+    "related_communities": (comments.run_related_communities, comments.RELATED_COMMUNITIES_SQL, False),
+    "warehouse_key_audit": (warehouse.run_warehouse_key_audit, warehouse.WAREHOUSE_KEY_AUDIT_SQL, False),
     "most_viewed_pages": (pageviews.run_most_viewed_pages, pageviews.MOST_VIEWED_PAGES_SQL, True),
     "host_visits": (weblogs.run_host_visits, weblogs.HOST_VISITS_SQL, False),
     "named_link_paths": (graph.run_named_link_paths, graph.NAMED_LINK_PATHS_SQL, False),
