@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from corvid.session import work_path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that what follows
-    neither repeats the work nor depends on an executor's local files."""
+    neither repeats the work nor depends on an executor's local files.  ``options`` are
+    those of the writer."""
     spark: SparkSession = df.sparkSession
     path = work_path(spark, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

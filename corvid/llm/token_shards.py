@@ -31,6 +31,9 @@ from corvid.session import work_path
 LENGTH = 1024
 PER_SHARD = 8192
 ROUNDS = 4
+#: Token ids leave a third to a half of their bits unused, so what is stored or sent
+#: on the way to the shards is packed at this Zstandard level.
+PACKING_LEVEL = 9
 #: Splits text into stretches that byte pairs are merged within.
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -88,21 +91,24 @@ def _pack(ranks_file: str, length: int):
 
 def _place(first_of: dict[int, int], count: int, key: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=PACKING_LEVEL)
         for batch in batches:
             firsts = np.array([first_of[task] for task in batch.column("task").to_pylist()], np.int64)
             places = permute(firsts + batch.column("number").to_numpy(), count, key)
-            yield pa.RecordBatch.from_arrays([pa.array(places), batch.column("tokens")], names=["place", "tokens"])
+            packed = pa.array([codec.compress(tokens.as_buffer(), asbytes=True) for tokens in batch.column("tokens")], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(places), packed], names=["place", "packed"])
 
     return run
 
 
-def _write(folder: str, per_shard: int):
+def _write(folder: str, per_shard: int, length: int):
     """Write each shard of a sorted partition under a name of its own first, so that a
     repeated task replaces whole files only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
+        codec = pa.Codec("zstd")
         files, root = fs.FileSystem.from_uri(folder)
         shard, count, stream, draft, done = -1, 0, None, "", []
 
@@ -114,13 +120,13 @@ def _write(folder: str, per_shard: int):
                 done.append({"shard": shard, "file": f"{folder}/{name}", "first_place": shard * per_shard, "n_sequences": count})
 
         for batch in batches:
-            for place, tokens in zip(batch.column("place").to_pylist(), batch.column("tokens")):
+            for place, packed in zip(batch.column("place").to_pylist(), batch.column("packed")):
                 if place // per_shard != shard:
                     finish()
                     shard, count = place // per_shard, 0
                     draft = f"{root}/.{shard}-{uuid.uuid4().hex}"
                     stream = files.open_output_stream(draft)
-                stream.write(tokens.as_buffer())
+                stream.write(codec.decompress(packed.as_buffer(), 2 * length))
                 count += 1
         finish()
         schema = pa.schema([("shard", pa.int64()), ("file", pa.string()), ("first_place", pa.int64()), ("n_sequences", pa.int64())])
@@ -141,17 +147,19 @@ def write_token_shards(
     """
     from pyarrow import fs
 
-    sequences = stored(docs.select(text_column).mapInArrow(_pack(ranks_file, length), "task int, number long, tokens binary"), "sequences")
+    sequences = docs.select(text_column).mapInArrow(_pack(ranks_file, length), "task int, number long, tokens binary")
+    level = {"compression": "zstd", "parquet.compression.codec.zstd.level": str(PACKING_LEVEL)}
+    sequences = stored(sequences, "sequences", **level)
     first_of, count = {}, 0
     for row in sequences.groupBy("task").agg(F.count("*").alias("n")).orderBy("task").collect():
         first_of[row["task"]] = count
         count += row["n"]
     files, root = fs.FileSystem.from_uri(folder)
     files.create_dir(root)
-    placed = sequences.mapInArrow(_place(first_of, count, key), "place long, tokens binary")
+    placed = sequences.mapInArrow(_place(first_of, count, key), "place long, packed binary")
     shards = max(1, -(-count // per_shard))
     ordered = placed.repartitionByRange(shards, F.floor(F.col("place") / per_shard)).sortWithinPartitions("place")
-    return ordered.mapInArrow(_write(folder, per_shard), "shard long, file string, first_place long, n_sequences long")
+    return ordered.mapInArrow(_write(folder, per_shard, length), "shard long, file string, first_place long, n_sequences long")
 
 
 def run_token_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
