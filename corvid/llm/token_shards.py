@@ -158,7 +158,7 @@ def write_token_shards(
     files.create_dir(root)
     placed = sequences.mapInArrow(_place(first_of, count, key), "place long, packed binary")
     shards = max(1, -(-count // per_shard))
-    ordered = placed.repartitionByRange(shards, F.floor(F.col("place") / per_shard)).sortWithinPartitions("place")
+    ordered = placed.repartitionById(shards, F.expr(f"cast(place div {per_shard} as int)")).sortWithinPartitions("place")
     return ordered.mapInArrow(_write(folder, per_shard, length), "shard long, file string, first_place long, n_sequences long")
 
 
