@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.llm.components import stored
-from corvid.llm.decontamination import find_benchmark_passages
+from corvid.llm.decontamination import without_benchmark_passages
 from corvid.llm.language import fit_language_model, keep_identified
-from corvid.llm.near_duplicates import near_duplicates
+from corvid.llm.near_duplicates import without_near_duplicates
 from corvid.llm.personal_data import redact
 from corvid.llm.sentence_pieces import default_piece_model, encode_and_check
 
@@ -24,13 +24,12 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.join(find_benchmark_passages(docs, benchmark).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return without_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Connected components of a link table, by rounds of joins."""
+"""Stored tables, row numbers, and connected components of a link table by rounds of joins."""
 
 from __future__ import annotations
 
@@ -18,6 +18,13 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``doc`` (a struct of the columns of ``df``) and ``row``, a number that no two rows
+    share.  Ids may be null or come again; joins on ``row`` still meet the right row.
+    Stored, as the numbers could change if they were made anew."""
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and the least node it can reach, for every node of ``links``
     (columns ``a`` and ``b``, any integers, repeats and loops allowed).

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.llm.components import numbered
 from corvid.llm.words import byte_codes, hash_words, mix, text_pieces, word_starts
 
 MASKS = ("110111", "1101011", "1100111")
@@ -106,28 +107,38 @@ def find_benchmark_passages(
     if it has fewer) with at most a fifth replaced.
 
     Words are compared without regard to A-Z case and ASCII punctuation.  Returns
-    one row per document and benchmark text: both ids, ``first_word`` (where the best
+    one row per input row and benchmark text: both ids, ``first_word`` (where the best
     stretch begins) and ``equal_words`` in it.  Null and empty texts match nothing;
     rows of the benchmark without an id are left out.
     """
-    fields = "id long, seed long, place int, n_words int, around array<long>"
+    # Ids may be null or come again, so a row is known by its number as well.
+    key = "struct<row:long,id:long>"
+    fields = "seed long, place int, n_words int, around array<long>"
     items = benchmark.where(F.col(item_column).isNotNull()).select(F.col(item_column).cast("long"), item_text_column)
-    seeds = items.mapInArrow(_hits(None), fields).where(F.col("n_words") >= SHORTEST)
+    seeds = items.mapInArrow(_hits(None), f"id long, {fields}").where(F.col("n_words") >= SHORTEST)
     slot = F.shiftrightunsigned("seed", 64 - _BITS)
     table = seeds.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - _BITS}) & 63 as int))")).alias("bits"))
     bits = np.zeros(2 ** (_BITS - 6), np.int64)
     for row in table.toLocalIterator():
         bits[row["word"]] = row["bits"]
     bits_of = docs.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
-    hits = docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(_hits(bits_of), fields)
+    row = F.struct(F.monotonically_increasing_id().alias("row"), F.col(id_column).cast("long").alias("id"))
+    hits = docs.select(row, text_column).mapInArrow(_hits(bits_of), f"id {key}, {fields}")
     wanted = seeds.select("seed", F.col("id").alias("item"), F.col("n_words").alias("item_words"), F.col("around").alias("item_around"))
-    verified = hits.drop("n_words").join(wanted, "seed").mapInArrow(_verify, "id long, item long, first_word long, equal_words long")
+    verified = hits.drop("n_words").join(wanted, "seed").mapInArrow(_verify, f"id {key}, item long, first_word long, equal_words long")
     best = verified.groupBy("id", "item").agg(F.max(F.struct("equal_words", (-F.col("first_word")).alias("first"))).alias("best"))
     return best.select(
-        F.col("id").alias(id_column), F.col("item").alias(item_column), (-F.col("best.first")).alias("first_word"), "best.equal_words"
+        F.col("id.id").alias(id_column), F.col("item").alias(item_column), (-F.col("best.first")).alias("first_word"), "best.equal_words"
     )
 
 
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no passage of ``benchmark``, unchanged."""
+    rows = numbered(docs)
+    found = find_benchmark_passages(rows.select("row", F.col("doc")[text_column].alias("text")), benchmark, id_column="row")
+    return rows.join(found.select("row"), "row", "left_anti").select("doc.*")
+
+
 def run_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of ``benchmark`` in ``documents``."""
     docs, benchmark = (spark.read.parquet(f"{tables_dir}/{name}.parquet") for name in ("documents", "benchmark"))

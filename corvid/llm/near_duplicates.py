@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.components import connected_components, stored
+from corvid.llm.components import connected_components, numbered, stored
 from corvid.llm.words import byte_codes, hash_windows, hash_words, mix, text_pieces, window_rows, word_starts
 
 COORDINATES = 16
@@ -79,7 +79,7 @@ def _signatures(shingle_words: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                names=["id", "n_shingles", "key1", "key2", "signature"],
+                names=["doc", "n_shingles", "key1", "key2", "signature"],
             )
 
     return run
@@ -251,6 +251,37 @@ def _links(sets: DataFrame, docs: DataFrame, shingle_words: int, percent: int) -
     return groups.mapInArrow(_confirmed(percent), "a long, b long")
 
 
+def _grouped(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` with the number of each row, from ``row``, ``id`` and ``text``."""
+    # In the order in which the documents of a group are preferred.
+    doc = F.struct(F.col("id").isNull().alias("no_id"), "id", "row").alias("doc")
+    sets = stored(
+        rows.select(doc, "text").mapInArrow(
+            _signatures(shingle_words),
+            "doc struct<no_id:boolean,id:long,row:long>, n_shingles long, key1 long, key2 long, signature array<long>",
+        ),
+        "signatures",
+    )
+    same = ["n_shingles", "key1", "key2"]
+    classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc").alias("first"))
+    firsts = sets.select(F.col("doc.row").alias("id"), "signature").join(classes.select(F.col("first.row").alias("id")), "id", "left_semi")
+    components = connected_components(_links(firsts, rows.select(F.col("row").alias("id"), "text"), shingle_words, percent))
+    heads = (
+        components.join(classes.select("first", F.col("first.row").alias("node")), "node")
+        .groupBy("component")
+        .agg(F.min("first").alias("head"))
+    )
+    linked = components.join(heads, "component").select("node", "head")
+    members = classes.join(linked, F.col("first.row") == F.col("node"), "left").select(*same, F.coalesce("head", "first").alias("head"))
+    return sets.join(members, same, "left").select(
+        "doc.row",
+        "doc.id",
+        "n_shingles",
+        F.coalesce("head.id", "doc.id").alias("component_id"),
+        F.coalesce(F.col("head.row") == F.col("doc.row"), F.lit(True)).alias("kept"),
+    )
+
+
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -258,32 +289,24 @@ def near_duplicates(
 
     Returns one row per input row: the id, ``n_shingles`` (size of its set),
     ``component_id`` (least id reachable over links, its own included) and
-    ``kept`` (true for that least id).  Two documents are linked when their
-    intersection is at least ``percent`` hundredths of their union.  A text of
-    fewer than ``shingle_words`` words is one shingle.  Null, empty and blank
-    texts have no shingles and no links.  A row without an id is kept with a null
-    component.  Rows that repeat an id share its component.
+    ``kept`` (true for one row of each group, which has that least id).  Two documents
+    are linked when their intersection is at least ``percent`` hundredths of their
+    union.  A text of fewer than ``shingle_words`` words is one shingle.  Null, empty
+    and blank texts have no shingles and no links.  Ids may be null or come again; a
+    group in which no row has an id has a null component.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sets = stored(
-        docs.mapInArrow(_signatures(shingle_words), "id long, n_shingles long, key1 long, key2 long, signature array<long>"),
-        "signatures",
-    )
-    same = ["n_shingles", "key1", "key2"]
-    classes = sets.where("n_shingles > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first_id"))
-    firsts = sets.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi").select("id", "signature")
-    components = connected_components(_links(firsts, docs, shingle_words, percent))
-    members = classes.join(components, F.col("first_id") == F.col("node"), "left").select(
-        *same, F.coalesce("component", "first_id").alias("component_id")
-    )
-    found = sets.join(members, same, "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return found.select(
-        F.col("id").alias(id_column),
-        "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
-    )
+    rows = numbered(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))).select("row", "doc.*")
+    return _grouped(rows, shingle_words, percent).drop("row").withColumnRenamed("id", id_column)
+
+
+def without_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80
+) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, unchanged."""
+    rows = numbered(docs)
+    read = rows.select("row", F.col("doc")[id_column].cast("long").alias("id"), F.col("doc")[text_column].alias("text"))
+    copies = _grouped(read, shingle_words, percent).where("not kept").select("row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def run_near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.components import stored
+from corvid.llm.components import numbered, stored
 from corvid.llm.words import byte_codes, hash_windows, hash_words, mix, slide_minimum, text_pieces, window_rows, word_starts
 
 WINDOW = 35
@@ -152,11 +152,12 @@ def remove_repeated_passages(
     non-space characters, compared as they are.  Returns per input row: the id,
     ``n_words``, ``n_removed``, ``kept_text`` (remaining words joined by one space) and
     ``kept_sha256`` of that text.  Null, empty and blank texts give no words and the
-    empty text.  Ids must be distinct and not null.
+    empty text.  Ids may be null or come again.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_windows(docs, window).groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    cut = docs.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
+    rows = numbered(docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")))
+    found = repeated_windows(rows.select(F.col("row").alias("id"), "doc.text"), window)
+    spans = found.groupBy(F.col("id").alias("row")).agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    cut = rows.join(spans, "row", "left").select("doc.id", "doc.text", "spans").mapInArrow(
         _without_spans(window), "id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
     )
     return cut.withColumnRenamed("id", id_column)

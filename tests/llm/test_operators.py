@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -83,6 +84,32 @@ def test_repeated_passages(spark, texts):
     assert {row.doc_id: row.kept_text for row in rows} == expected
 
 
+def test_rows_without_an_id_and_with_one_id(spark):
+    # Addresses and texts are made up for the test.
+    rng = random.Random(8)
+    item, passage, copied, twin = (prose(rng, n) for n in (20, 40, 50, 30))
+    mail = " ".join([*twin, "a.b@mail.example.org"])
+    texts = [
+        (None, " ".join(copied)), (None, " ".join(copied)), (1, " ".join(copied)),
+        (2, mail), (2, mail), (2, "c@mail.example.org " + " ".join(prose(rng, 20))), (None, "to d@mail.example.org"),
+        (None, " ".join(prose(rng, 5) + item)), (3, " ".join(prose(rng, 9) + item)), (3, "clean"),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    left = Counter((row.doc_id, row.text) for row in near_duplicates.without_near_duplicates(docs).collect())
+    assert left == Counter([(1, texts[2][1]), *texts[4:]])
+    groups = near_duplicates.near_duplicates(docs).groupBy("component_id").agg(F.sum(F.col("kept").cast("int")).alias("kept")).collect()
+    assert {row.component_id: row.kept for row in groups} == {1: 1, 2: 2, 3: 2, None: 2}
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    left = Counter(map(tuple, decontamination.without_benchmark_passages(docs, benchmark).collect()))
+    assert left == Counter(text for text in texts if " ".join(item) not in text[1])
+    assert sorted(str(row.doc_id) for row in decontamination.find_benchmark_passages(docs, benchmark).collect()) == ["3", "None"]
+    clean = Counter(map(tuple, personal_data.redact(docs).collect()))
+    assert clean == Counter((i, re.sub(r"\S+@\S+", "[EMAIL]", text)) for i, text in texts)
+    repeats = spark.createDataFrame([(None, " ".join(passage)), (5, " ".join(passage)), (5, "other words")], "doc_id long, text string")
+    kept = repeated_passages.remove_repeated_passages(repeats).collect()
+    assert sorted((str(row.doc_id), row.kept_text) for row in kept) == [("5", ""), ("5", "other words"), ("None", "")]
+
+
 def test_language_on_unseen_texts(spark):
     rng = random.Random(1)
     words = {"aa": ["lorna", "tiva", "solna", "berna"], "bb": ["kzet", "wrozk", "czyk", "trzek"]}
