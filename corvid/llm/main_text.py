@@ -34,11 +34,14 @@ _EMPTY = set("area base br col embed hr img input link meta source track wbr".sp
 #: Elements that end when a sibling of their kind or another block begins.
 _ENDED_BY_BLOCK = set("p h1 h2 h3 h4 h5 h6".split())
 #: Elements and words in class, id or role that never hold the article.
-_ASIDE = set("head title nav header footer aside form button menu dialog iframe figcaption".split())
+_ASIDE = set("head title nav header footer aside form button menu dialog iframe".split())
 _ASIDE_WORDS = re.compile(
     r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|footer|header|login|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[^a-z])",
     re.I,
 )
+#: Elements around the article itself.  Their classes tell of the page's layout, such as
+#: ``right-sidebar`` or ``comments-open``, so the words above do not count there.
+_WHOLE = set("html body main article".split())
 _ARTICLE = re.compile(r"^(?:article|main)\b")
 
 
@@ -114,13 +117,17 @@ def align(wrapper: list[list], other: list[list]) -> list[list]:
     return merged
 
 
+def _is_aside(element: str) -> bool:
+    name, _, words = element.partition(".")
+    return name in _ASIDE or (name not in _WHOLE and _ASIDE_WORDS.search(words) is not None)
+
+
 def article_trails(wrapper: list[list]) -> set[str]:
     """Trails of the slots that hold the article.  Inside an article or main element
     these are all but the asides; without one, those with mostly unlinked text."""
     good = {}
     for trail, _, size, linked in wrapper:
-        elements = trail.split(">")
-        if not any(e.split(".")[0] in _ASIDE or _ASIDE_WORDS.search(e.partition(".")[2]) for e in elements):
+        if not any(map(_is_aside, trail.split(">"))):
             total = good.setdefault(trail, [0, 0])
             total[0] += size
             total[1] += linked

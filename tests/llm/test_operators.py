@@ -184,6 +184,19 @@ def test_main_text_of_pages(spark):
     assert {row.page_id: row.text for row in found} == {1: "A & B\nOne two\nThree", 2: "A & B\nOne two", 3: "Only text", 4: "", 5: ""}
 
 
+def test_main_text_under_layout_classes(spark):
+    # Made-up pages with class names as blog themes set them.
+    page = (
+        '<html class="no-cookies"><body class="right-sidebar"><main id="nav-main"><article class="post comments-open"><p>Text</p>'
+        '<figure><img src="a.png"><figcaption>Caption</figcaption></figure><div class="comments"><p>First!</p></div></article></main>'
+        '<div class="sidebar">Side</div>'
+    )
+    plain = '<body class="no-sidebar"><div><p>Only text</p></div><div class="sidebar">Side</div>'
+    rows = [(1, "http://a.example/1", page), (2, "http://b.example/", plain)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {row.page_id: row.text for row in found} == {1: "Text\nCaption", 2: "Only text"}
+
+
 def test_shards_hold_every_sequence_once(spark, tmp_dir, texts):
     for count in (1, 2, 5, 4097):
         assert sorted(token_shards.permute(np.arange(count), count, 9)) == list(range(count))
