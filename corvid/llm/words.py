@@ -23,17 +23,16 @@ _POSITION_CODES = _rng.integers(0, 2**63, _POSITIONS, dtype=np.uint64) * np.uint
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
+_MARK = np.zeros(256, bool)
+_MARK[[b for b in range(33, 127) if not chr(b).isalnum()]] = True
 
 
-def byte_codes(fold_case: bool = False, skip_marks: bool = False) -> np.ndarray:
-    """A random code per byte; separators, and with ``skip_marks`` ASCII
-    punctuation, count as nothing, and with ``fold_case`` A-Z count as a-z."""
+def byte_codes(fold_case: bool = False) -> np.ndarray:
+    """A random code per byte; separators count as nothing, and with ``fold_case`` A-Z
+    count as a-z."""
     codes = _BYTE_CODES.copy()
     if fold_case:
         codes[65:91] = codes[97:123]
-    if skip_marks:
-        marks = np.array([b for b in range(33, 127) if not chr(b).isalnum()])
-        codes[marks] = 0
     codes[_SEPARATOR] = 0
     return codes
 
@@ -76,6 +75,17 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.searchsorted(starts, offsets)
 
 
+def without_marks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes without ASCII punctuation, and where the words start in them.  Words of
+    nothing else, such as operators in code, keep it."""
+    if not len(starts):
+        return data, starts
+    keep = ~_MARK[data]
+    only_marks = np.add.reduceat((keep & ~_SEPARATOR[data]).astype(np.int64), starts) == 0
+    keep[starts[0] :] |= np.repeat(only_marks, np.diff(starts, append=len(data)))
+    return data[keep], (np.cumsum(keep) - keep)[starts]
+
+
 def hash_words(data: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """One 64-bit hash per word."""
     if not len(starts):

@@ -159,6 +159,15 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert {(row.doc_id, row.item_id) for row in found} == {(0, 7), (1, 7)}
 
 
+def test_benchmark_passages_of_code_and_short_texts(spark):
+    code = "x = 3 + 4 * y ; z = x - 1 / w"
+    given = [f"see {code} there", "(x) = 3 + 4 * y; so", "so Who, (wrote) it? who wrote it", "who has wrote it", "a = b", "a + b"]
+    items = [(1, code), (2, "who wrote it"), (3, "a = b"), (4, ""), (5, "one two three four five six seven")]
+    given += ["one two three four five six 7", "zero one two three four five six seven"]
+    found = decontamination.find_benchmark_passages(documents(spark, given), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(row.doc_id, row.item_id, row.first_word, row.equal_words) for row in found} == {(0, 1, 1, 13), (2, 2, 1, 3), (4, 3, 0, 3), (7, 5, 1, 7)}
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))
