@@ -19,10 +19,11 @@ def json_string_field(text: Column, path: str) -> Column:
     field or a field that is not a JSON string (numbers and lists do not turn
     into text).  JSON escapes are decoded.
     """
-    # The parser stops after the first value; inside brackets, text after it
-    # makes the whole invalid or gives the list a second member.
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull() & ~text.rlike(r"\]\s*$")
+    # The parser stops after the first value.  A second list member with the text's own
+    # hash is only found right behind it if the text is one complete value.
+    mark = F.xxhash64(text).cast("string")
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), mark, F.lit('"]')))
+    alone = F.try_variant_get(parsed, "$[1]", "string") == mark
     inner = "$[0]" + path.removeprefix("$")
     field = F.try_variant_get(parsed, inner, "variant")
     return F.when(alone & (F.schema_of_variant(field) == "STRING"), F.try_variant_get(parsed, inner, "string"))

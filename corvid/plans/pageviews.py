@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators.grouping import argmax_by, group_max, top_rows_per_group, top_values_list
 from corvid.plans.common import output_path, read_back
-from corvid.sources.files import hour_from_file_name, write_json
+from corvid.sources.files import PAGECOUNT_FILE_STAMP, hour_from_file_name, write_json
 from corvid.sources.tables import read_table
 
 _HOUR_SQL = (
@@ -150,6 +150,29 @@ def most_viewed_pages(pagecounts: DataFrame, lang: str = "en", n: int = 10) -> D
     return top.select(position, "title", "total_views").orderBy("position")
 
 
+def trending_pages(pagecounts: DataFrame, days: DataFrame, lang: str = "en", n: int = 10) -> DataFrame:
+    """``day, position, title, views, gain``: for each day, the ``n`` pages whose views rose
+    most since the day before, ties by title.
+
+    ``days`` names the days that have files.  A day whose day before has none gives no
+    rows, as every page would seem to rise.
+    """
+    rows = pagecounts.where(
+        (F.col("language") == lang) & (F.col("title") != "Main_Page") & ~F.col("title").startswith("Special:")
+    ).where(F.col("views").isNotNull() & F.col("bytes").isNotNull())
+    stamp = F.regexp_extract("file_name", PAGECOUNT_FILE_STAMP, 1)
+    daily = rows.groupBy(F.try_to_timestamp(stamp, F.lit("yyyyMMdd")).cast("date").alias("day"), "title").agg(F.sum("views").alias("views"))
+    # A day's views count for it and against the next; one sum per page and day joins both.
+    now = F.struct("day", F.col("views").alias("views"), F.lit(0).cast("long").alias("before"))
+    then = F.struct(F.date_add("day", 1).alias("day"), F.lit(0).cast("long").alias("views"), F.col("views").alias("before"))
+    both = daily.where("day IS NOT NULL").select("title", F.inline(F.array(now, then)))
+    change = both.groupBy("day", "title").agg(F.sum("views").alias("views"), (F.sum("views") - F.sum("before")).alias("gain"))
+    comparable = days.intersect(days.select(F.date_add("day", 1)))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("gain"), "title")).alias("position")
+    top = change.where("gain > 0").join(comparable, "day", "semi").select("day", place, "title", "views", "gain")
+    return top.where(F.col("position") <= n)
+
+
 def pagecount_language_totals(pagecounts: DataFrame) -> DataFrame:
     """``hour, language, pages, views, bytes``: rows, views and bytes per hour
     and language (repeats counted), the denominators for traffic shares."""

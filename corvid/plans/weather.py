@@ -7,7 +7,7 @@ NULL ``qflag`` (passed quality checks) are used by the range jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.grouping import expand_copies, pair_measures, steps_to_threshold, top_rows_per_group
@@ -147,6 +147,21 @@ def station_monthly_extremes(obs: DataFrame) -> DataFrame:
     ).toDF("station", "month", "tmax", "tmax_date", "tmin", "tmin_date")
 
 
+def heat_waves(obs: DataFrame, threshold: float = 30.0, min_days: int = 3) -> DataFrame:
+    """``station, started, ended, days, peak``: every run of ``min_days`` or more calendar days
+    on which a station's quality-checked maximum reached ``threshold`` degrees, as long as
+    possible.  A day without a reading ends a run, and so does a date that does not exist."""
+    day = F.when(F.col("date").rlike(r"^[0-9]{8}\z"), F.try_to_timestamp("date", F.lit("yyyyMMdd")).cast("date"))
+    rows = obs.where(F.col("qflag").isNull() & (F.col("observation") == "TMAX") & F.col("station").isNotNull())
+    hottest = rows.groupBy("station", day.alias("day")).agg((F.max("value").cast("double") / 10.0).alias("peak"))
+    hot = hottest.where(F.col("day").isNotNull() & (F.col("peak") >= threshold))
+    # Days in a row have the same distance to their number.
+    number = F.row_number().over(Window.partitionBy("station").orderBy("day"))
+    runs = hot.withColumn("run", F.date_sub("day", number)).groupBy("station", "run")
+    waves = runs.agg(F.min("day").alias("started"), F.max("day").alias("ended"), F.count("*").cast("int").alias("days"), F.max("peak").alias("peak"))
+    return waves.where(F.col("days") >= min_days).drop("run")
+
+
 def days_to_rain_total(obs: DataFrame, threshold: int = 1000) -> DataFrame:
     """``station, steps, reached_date``: per station, the 1-based position of
     the first precipitation day (one reading per day, the greatest) at which

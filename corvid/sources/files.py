@@ -74,6 +74,10 @@ def parse_json_lines(lines: DataFrame, ddl: str) -> DataFrame:
     return parsed.select(*typed, F.when(~fits, F.col("value")).alias("value"))
 
 
+#: How :func:`write_csv` writes NULL, to tell it from an empty text.
+NULL_TEXT = r"\N"
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -81,14 +85,17 @@ def read_delimited(
     sep: str = ",",
     quote: str | None = '"',
     drop_malformed: bool = True,
-    null_text: str = "",
+    null_text: str = NULL_TEXT,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Headerless delimited scan with a declared schema.
 
     ``quote=None`` turns quoting off, so a field that starts with a quote
     character is kept byte for byte.  With ``drop_malformed`` a line whose
     field count or field types do not fit the schema is skipped, whichever
-    columns are selected later.  A field equal to ``null_text`` is NULL.
+    columns are selected later.  A field equal to ``null_text`` is NULL, and so is an
+    empty one, unless it is quoted.  Quoted values that hold line breaks need
+    ``multi_line``, which makes each file one task.
     """
     reader = (
         spark.read.schema(schema)
@@ -96,6 +103,8 @@ def read_delimited(
         .option("sep", sep)
         .option("nullValue", null_text)
         .option("columnPruning", "false")
+        .option("multiLine", str(multi_line).lower())
+        .option("escape", '"')
         .option("mode", "DROPMALFORMED" if drop_malformed else "PERMISSIVE")
     )
     reader = reader.option("quote", "" if quote is None else quote)
@@ -130,14 +139,22 @@ def read_pagecounts(spark: SparkSession, path: str, layout: str = "file_name") -
     quotes; lines with a wrong field count are skipped.
     """
     if layout == "line":
-        df = read_delimited(spark, path, LINE_HOUR_SCHEMA, sep=" ", quote=None)
+        df = read_delimited(spark, path, LINE_HOUR_SCHEMA, sep=" ", quote=None, null_text="")
         name = F.concat(F.lit("pagecounts-"), F.col("stamp"))
     else:
-        df = read_delimited(spark, path, PAGECOUNT_SCHEMA, sep=" ", quote=None)
+        df = read_delimited(spark, path, PAGECOUNT_SCHEMA, sep=" ", quote=None, null_text="")
         name = F.col("_metadata.file_name")
     return df.select(name.alias("file_name"), "language", "title", "views", "bytes")
 
 
+def pagecount_days(spark: SparkSession, path: str) -> DataFrame:
+    """``day`` of every page-count file under ``path``, also of those without a readable line.
+    The files are listed, not read."""
+    stamp = F.regexp_extract(F.element_at(F.split("path", "/"), -1), PAGECOUNT_FILE_STAMP, 1)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select(stamp.alias("_stamp"))
+    return files.select(F.try_to_timestamp("_stamp", F.lit("yyyyMMdd")).cast("date").alias("day")).where("day IS NOT NULL").distinct()
+
+
 def read_filtered(
     spark: SparkSession,
     path: str,
@@ -180,9 +197,10 @@ def write_json(
     writer.json(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_text: str = r"\N") -> None:
-    """Headerless CSV with all values as they are; NULL is written as ``null_text``."""
-    writer = df.write.mode(mode).option("header", "false").option("nullValue", null_text)
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_text: str = NULL_TEXT) -> None:
+    """Headerless CSV that :func:`read_delimited` reads back as it was (with ``multi_line`` if
+    values hold line breaks); NULL is written as ``null_text``."""
+    writer = df.write.mode(mode).option("header", "false").option("nullValue", null_text).option("escape", '"')
     writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path)
 
 
