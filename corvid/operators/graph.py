@@ -5,13 +5,19 @@ frontier to the edge table, keeps the smallest parent per reached node,
 drops nodes already known and writes all known paths to the round's own
 folder.  The next round reads that folder back, so the plan never grows
 with the number of rounds and a lost executor costs at most one round.
+
+Edges are stored in buckets by source node, so no round moves them.  A node's edges stay
+together, which is safe as one line of the input holds them all.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -68,6 +74,36 @@ def node_degrees(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
+@contextmanager
+def bucketed_edges(edges: DataFrame, path: str) -> Iterator[DataFrame]:
+    """``edges`` stored at ``path`` in one file per bucket of ``src``.
+
+    While in use they are an external table of the catalog, which is how Spark learns of
+    the buckets; the files stay.
+    """
+    spark = edges.sparkSession
+    name, buckets = f"edges_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    in_buckets = edges.repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src")
+    in_buckets.option("path", path).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def next_nodes(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """``dst, parent``: the nodes one edge on from the ``frontier`` (``src``), each with its
+    least predecessor there."""
+    return edges.join(frontier, "src").groupBy("dst").agg(F.min("src").alias("parent"))
+
+
+def handed_on(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``node, received``: what each edge hands on of the rank of its source."""
+    return edges.join(ranks.select(F.col("node").alias("src"), "rank"), "src").select(
+        F.col("dst").alias("node"), (F.col("weight") * F.col("rank")).alias("received")
+    )
+
+
 @dataclass
 class SearchResult:
     """Outcome of :func:`bfs_distances`: the reached nodes and where they live."""
@@ -98,11 +134,12 @@ def bfs_distances(
     reads the previous round's folder, so the plan never grows; per round
     there is one write and one small statistics job.
     """
-    edge_path = f"{work_dir}/edges"
-    rounds = f"{work_dir}/rounds"
-    edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).write.parquet(edge_path)
-    stored_edges = spark.read.parquet(edge_path)
+    with bucketed_edges(edges.select(F.col("src").cast("long"), F.col("dst").cast("long")), f"{work_dir}/edges") as stored_edges:
+        return _search(spark, stored_edges, source, work_dir, max_hops, target)
+
 
+def _search(spark: SparkSession, stored_edges: DataFrame, source: int, work_dir: str, max_hops: int, target: int | None) -> SearchResult:
+    rounds = f"{work_dir}/rounds"
     start_path = f"{work_dir}/start"
     spark.createDataFrame([(int(source), None, 0)], DISTANCE_SCHEMA).write.parquet(start_path)
     known = spark.read.schema(DISTANCE_SCHEMA).parquet(start_path)
@@ -114,7 +151,7 @@ def bfs_distances(
         if target_distance is not None or frontier_rows == 0:
             break
         frontier = known.where(F.col("distance") == d - 1).select(F.col("node").alias("src"))
-        reached = stored_edges.join(frontier, "src").groupBy("dst").agg(F.min("src").alias("parent"))
+        reached = next_nodes(stored_edges, frontier)
         # Drop nodes already known.  A left join plus a null test, not an
         # anti join: the optimizer would push an anti join below the
         # aggregate and the edge join, matching the whole edge table against
@@ -261,30 +298,30 @@ def page_importance(
     page has no links, opens a random page.  Ranks sum to 1.
 
     What no link hands on is spread evenly, and as ranks sum to 1 it is known from the
-    sum of what links do hand on.  The rounds stop once no rank changes by more
+    sum of what links do hand on.  The rounds stop once no rank changed by more
     than the share ``tolerance``; changes fall by the damping factor or faster, so the
-    ranks are then within about ``tolerance * damping / (1 - damping)``.
+    ranks are then within about ``tolerance * damping / (1 - damping)``.  A round is one
+    job: while it writes its ranks, it also measures the change that the last one made.
     """
     degrees = node_degrees(lines)
-    links = link_edges(lines).join(degrees.select(F.col("node").alias("src"), "out_degree"), "src")
-    links.select("src", "dst", (damping / F.col("out_degree")).alias("weight")).write.parquet(f"{work_dir}/links")
-    links = spark.read.parquet(f"{work_dir}/links")
-    degrees.select("node", F.lit(0.0).alias("received"), F.lit(0.0).alias("before")).write.parquet(f"{work_dir}/round=0")
+    degrees.select("node", F.lit(0.0).alias("received"), F.lit(0.0).alias("before"), F.lit(0.0).alias("earlier")).write.parquet(f"{work_dir}/round=0")
     known = spark.read.parquet(f"{work_dir}/round=0")
     nodes, number, change = known.count(), 0, 1.0
+    rank = F.lit(1 / max(nodes, 1))
     if nodes == 0:
-        return known.select("node", F.col("received").alias("rank"))
-    rank = F.lit(1 / nodes)
-    while change > tolerance:
-        number += 1
-        ranks = known.select("node", rank.alias("rank"))
-        handed_on = links.join(ranks.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("weight") * F.col("rank")).alias("received"), F.lit(0.0).alias("before")
-        )
-        own = ranks.select("node", F.lit(0.0).alias("received"), F.col("rank").alias("before"))
-        sums = own.unionByName(handed_on).groupBy("node").agg(F.sum("received").alias("received"), F.sum("before").alias("before"))
-        sums.write.parquet(f"{work_dir}/round={number}")
-        known = spark.read.parquet(f"{work_dir}/round={number}")
-        rank = F.col("received") + (1 - known.agg(F.sum("received")).first()[0]) / nodes
-        change = known.agg(F.max(F.abs(rank - F.col("before")) / rank)).first()[0]
+        return known.select("node", rank.alias("rank"))
+    links = link_edges(lines).join(degrees.select(F.col("node").alias("src"), "out_degree"), "src")
+    with bucketed_edges(links.select("src", "dst", (damping / F.col("out_degree")).alias("weight")), f"{work_dir}/links") as stored_links:
+        while change > tolerance:
+            number += 1
+            ranks = known.select("node", rank.alias("rank"), F.col("before").alias("earlier"))
+            own = ranks.select("node", F.lit(0.0).alias("received"), F.col("rank").alias("before"), "earlier")
+            received = handed_on(stored_links, ranks).withColumns({"before": F.lit(0.0), "earlier": F.lit(0.0)})
+            sums = own.unionByName(received).groupBy("node").agg(*[F.sum(name).alias(name) for name in ("received", "before", "earlier")])
+            measured = Observation()
+            moved = F.max(F.abs(F.col("before") - F.col("earlier")) / F.col("before")).alias("moved")
+            sums.observe(measured, F.sum("received").alias("received"), moved).write.parquet(f"{work_dir}/round={number}")
+            known = spark.read.parquet(f"{work_dir}/round={number}")
+            rank = F.col("received") + (1 - measured.get["received"]) / nodes
+            change = measured.get["moved"]
     return known.select("node", rank.alias("rank"))
