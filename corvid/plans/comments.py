@@ -5,14 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from corvid.operators.graph import tree_depths
 from corvid.operators.grouping import relative_to_group_mean, summarize_with_median
 from corvid.plans.common import output_path, read_back
 from corvid.session import work_path
 from corvid.sources.files import parse_json_lines, write_json, write_routed
-from corvid.sources.store import upsert_by_key
-from corvid.sources.tables import read_table
+from corvid.sources.merge_store import MergeStore
+from corvid.sources.tables import COMMENT_SCHEMA, read_table
 
 COMMUNITY_AVERAGES_SQL = """
 SELECT subreddit, CAST(avg(score) AS DOUBLE) AS avg_score
@@ -117,6 +118,7 @@ DUMP_SCHEMA = "id string, subreddit string, author string, score bigint, created
 
 # Comment columns kept by the merged (last-write-wins) comment table.
 VERSION_COLUMNS = ["id", "subreddit", "author", "score", "retrieved_on", "edited"]
+VERSION_SCHEMA = T.StructType([COMMENT_SCHEMA[name] for name in VERSION_COLUMNS])
 _WS = r"[ \t\n\r\f\u000B]"
 EPOCH_SECONDS_PATTERN = rf"^{_WS}*([0-9]+){_WS}*\z"
 # The end of the year 9999, the last second that a timestamp can name.
@@ -259,13 +261,10 @@ def load_comment_dump(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame
     return stored.where("readable").drop("value", "readable"), stored.where("not readable").select("value")
 
 
-def merge_comment_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Last-write-wins merge keyed by ``id``: the newest ``retrieved_on``
-    wins, then the greater score (NULL lowest)."""
-    cols = VERSION_COLUMNS
-    return upsert_by_key(
-        stored.select(*cols), arriving.select(*cols), ["id"], [F.col("retrieved_on"), F.col("score")]
-    ).select(*cols)
+def comment_store(spark: SparkSession, path: str) -> MergeStore:
+    """The store of comments at ``path``, one version of each: the newest ``retrieved_on``
+    wins, then the greater score, subreddit, author and edit (NULL lowest)."""
+    return MergeStore(spark, path, VERSION_SCHEMA, ["id"], ["retrieved_on", "score"])
 
 
 def run_community_averages(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -361,17 +360,12 @@ def run_clean_comments(spark: SparkSession, tables_dir: str, output: str | None
     return stored.where("outcome = 'valid'").select(CLEAN_COLUMNS)
 
 
-def run_latest_comment_versions(
-    spark: SparkSession, tables_dir: str, store: str | None = None
-) -> DataFrame:
-    """Merge all crawled comments into the comment store at ``store`` (an
-    empty store is created when none is given) and write the merged table
-    to a new folder beside it; returns the merged table."""
-    arriving = read_table(spark, tables_dir, "comments", VERSION_COLUMNS)
+def run_latest_comment_versions(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge all crawled comments into the comment store at ``store`` (a new one is created
+    when none is given) and return what it holds then."""
+    target = comment_store(spark, store or work_path(spark, "comment_store"))
     if store is None:
-        store = work_path(spark, "comment_store")
-        arriving.limit(0).write.parquet(store)
-    stored = spark.read.parquet(store)
-    merged_path = work_path(spark, "comment_store_merged")
-    merge_comment_versions(stored, arriving).write.parquet(merged_path)
-    return spark.read.parquet(merged_path)
+        target.create()
+    target.merge(read_table(spark, tables_dir, "comments", VERSION_COLUMNS))
+    return target.read()
+
