@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.operators.slices import before_slice, join_slices, stored_slices
 from corvid.session import work_path
 
 
@@ -122,11 +123,9 @@ def summarize_with_median(
     """Per key: row count, mean and exact median of ``value`` (NULLs ignored).
 
     The median is found on a frequency table: rows are first counted per
-    ``(key, value)`` with a map-side combine, then a running count over each
-    group's distinct values finds the middle rank(s).  A group therefore
-    costs memory in proportion to its distinct values, never its rows (for
-    money in DECIMAL(7,2) that is at most 2 * 10^7 values however many
-    purchases there are).  An even count gives the mean of the two middle
+    ``(key, value)`` with a map-side combine.  The counts are sorted over all
+    tasks, their sums per slice tell which slice holds the middle, and only that
+    one is ranked.  So no task needs all values of a group.  An even count gives the mean of the two middle
     values (1.01 and 1.02 give 1.015), computed exactly for decimals.
     Mean and median are doubles.  ``stddev`` adds the population standard
     deviation, computed from exact sums of values and squares (decimal
@@ -134,22 +133,27 @@ def summarize_with_median(
     """
     keys = _keys(keys)
     dtype = df.schema[value].dataType
-    freq = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    freq = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    freq = stored_slices(freq, keys, ["_v"])
+    sums = {"_in": F.sum("_c"), "_sum": F.sum(F.col("_v") * F.col("_c"))}
+    if stddev:
+        v = F.col("_v").cast("decimal(38,6)")
+        sums["_sq"] = F.sum(v * v * F.col("_c"))
+    slices = freq.groupBy(*keys, "slice").agg(*[total.alias(name) for name, total in sums.items()])
     group = Window.partitionBy(*keys)
-    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = freq.withColumns({"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(group)})
+    totals = {"_n": "_in"} | {name: name for name in sums if name != "_in"}
+    slices = slices.withColumn("_before", before_slice("_in", keys)).withColumns({out: F.sum(name).over(group) for out, name in totals.items()})
     lo_rank = F.floor((F.col("_n") + 1) / 2)
     hi_rank = F.floor(F.col("_n") / 2) + 1
-    aggs = [
-        F.first("_n").alias("_n"),
-        F.sum(F.col(value) * F.col("_c")).alias("_sum"),
-        F.min(F.when(F.col("_cum") >= lo_rank, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi_rank, F.col(value))).alias("_hi"),
-    ]
-    if stddev:
-        v = F.col(value).cast("decimal(38,6)")
-        aggs.append(F.sum(v * v * F.col("_c")).alias("_sq"))
-    stats = ranked.groupBy(*keys).agg(*aggs)
+    middle = slices.where((F.col("_before") < hi_rank) & (F.col("_before") + F.col("_in") >= lo_rank)).drop("_in")
+    ranked = join_slices(freq, middle, keys)
+    running = Window.partitionBy(*keys, "slice").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranked.withColumn("_cum", F.col("_before") + F.sum("_c").over(running))
+    stats = ranked.groupBy(*keys).agg(
+        *[F.first(name).alias(name) for name in totals],
+        F.min(F.when(F.col("_cum") >= lo_rank, F.col("_v"))).alias("_lo"),
+        F.min(F.when(F.col("_cum") >= hi_rank, F.col("_v"))).alias("_hi"),
+    )
     cols = [*keys]
     if n:
         cols.append(F.col("_n").alias(n))
@@ -240,14 +244,19 @@ def steps_to_threshold(
     the running sum of ``value`` reaches ``threshold``, and that row's
     ``order`` value; both NULL when it never does.
 
-    The window holds one key's rows; callers reduce rows to one per
-    ``(key, order)`` first, so a key's size is bounded by its distinct
-    ``order`` values (e.g. days), not by its raw rows.
+    Rows are sorted over all tasks.  The sums of each slice tell in which one a
+    key reaches the threshold, and only that slice is added up row by row.
     """
-    w = Window.partitionBy(key).orderBy(order)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = df.withColumns({"_pos": F.row_number().over(w), "_cum": F.sum(value).over(running)})
-    first = F.min(F.when(F.col("_cum") >= threshold, F.struct(F.col("_pos"), F.col(order)))).alias("_hit")
-    return ranked.groupBy(key).agg(first).select(
-        key, F.col("_hit._pos").cast("long").alias(steps), F.col(f"_hit.{order}").alias(at)
-    )
+    rows = stored_slices(df.select(key, F.col(order).alias("_at"), F.col(value).alias("_v")), [key], ["_at"])
+    within = Window.partitionBy(key, "slice").orderBy("_at")
+    so_far = F.coalesce(F.sum("_v").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
+    added = rows.withColumns({"_cum": so_far, "_pos": F.row_number().over(within)})
+    slices = added.groupBy(key, "slice").agg(F.count("*").alias("_rows"), F.sum("_v").alias("_sum"), F.max("_cum").alias("_peak"))
+    slices = slices.withColumns({"_rows_before": before_slice("_rows", [key]), "_before": before_slice("_sum", [key])})
+    reaches = F.when(F.col("_before") + F.col("_peak") >= threshold, F.struct("slice", "_rows_before", "_before"))
+    first = slices.groupBy(key).agg(F.min(reaches).alias("_first")).select(key, "_first.*")
+    hits = join_slices(added, first.where("slice IS NOT NULL"), [key]).where(F.col("_before") + F.col("_cum") >= threshold)
+    hits = hits.select(key, (F.col("_rows_before") + F.col("_pos")).alias(steps), F.col("_at").alias(at))
+    never = first.where("slice IS NULL").select(key, F.lit(None).cast("long").alias(steps), F.lit(None).cast(df.schema[order].dataType).alias(at))
+    found = hits.groupBy(key).agg(F.min(F.struct(steps, at)).alias("_hit"))
+    return found.select(key, F.col(f"_hit.{steps}").cast("long").alias(steps), F.col(f"_hit.{at}").alias(at)).unionAll(never)

@@ -34,3 +34,13 @@ def before_slice(column: str, keys: Sequence[str]) -> Column:
     slice."""
     ahead = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(ahead), F.lit(0))
+
+
+def join_slices(rows: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` of the given ``slices``, with the further columns of those.  Null keys are keys
+    like others."""
+    same = F.col("_rows.slice") == F.col("_slices.slice")
+    for key in keys:
+        same &= F.col(f"_rows.{key}").eqNullSafe(F.col(f"_slices.{key}"))
+    further = [F.col(f"_slices.{name}") for name in slices.columns if name not in (*keys, "slice")]
+    return rows.alias("_rows").join(slices.alias("_slices"), same).select("_rows.*", *further)

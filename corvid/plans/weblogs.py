@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.logs import parse_access_log, parse_status, with_row_id
 from corvid.operators.grouping import top_rows_per_group
+from corvid.operators.slices import before_slice, join_slices, stored_slices
 from corvid.operators.stats import pearson
 from corvid.session import work_path
 from corvid.sources.store import append_store, read_store
@@ -165,8 +166,8 @@ def host_visits(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     time order, cut where more than ``gap_minutes`` pass without one.  Lines
     with the fallback time are left out.
 
-    Requests are summed up per host and second before they are put in order, so
-    a very busy host brings one row per second at most, however many lines it has.
+    Requests are summed up per host and second, so a very busy host brings one row per
+    second at most, and its seconds are spread over tasks in slices of time.
     """
     seconds = (
         parsed_lines(logs)
@@ -174,11 +175,20 @@ def host_visits(logs: DataFrame, gap_minutes: int = 30) -> DataFrame:
         .groupBy("host", "datetime")
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes"))
     )
-    in_time = Window.partitionBy("host").orderBy("datetime")
+    seconds = stored_slices(seconds, ["host"], ["datetime"])
+    gap = 60 * gap_minutes
+    # Visits that begin within a slice are numbered there; whether one begins at its border
+    # depends on the last request of the slice before.
+    in_time = Window.partitionBy("host", "slice").orderBy("datetime")
     silence = F.timestamp_diff("SECOND", F.lag("datetime").over(in_time), F.col("datetime"))
-    opens = seconds.withColumn("opens", F.when(silence > 60 * gap_minutes, 1).otherwise(0))
+    opens = seconds.withColumn("opens", F.when(silence > gap, 1).otherwise(0))
+    slices = opens.groupBy("host", "slice").agg(F.sum("opens").alias("inside"), F.min("datetime").alias("first"), F.max("datetime").alias("last"))
+    before = F.timestamp_diff("SECOND", F.lag("last").over(Window.partitionBy("host").orderBy("slice")), F.col("first"))
+    slices = slices.withColumn("border", F.when(before > gap, 1).otherwise(0)).withColumn("both", F.col("inside") + F.col("border"))
+    slices = slices.select("host", "slice", (before_slice("both", ["host"]) + F.col("border")).alias("ahead"))
     return (
-        opens.withColumn("visit", F.sum("opens").over(in_time) + 1)
+        join_slices(opens, slices, ["host"])
+        .withColumn("visit", F.col("ahead") + F.sum("opens").over(in_time) + 1)
         .groupBy("host", "visit")
         .agg(
             F.min("datetime").alias("started"),
