@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from corvid.functions.fields import json_string_field
 from corvid.operators.grouping import flag_membership, summarize_with_median
 from corvid.session import work_path
-from corvid.sources.store import create_database, drop_tables, load_table, register_partitioned
+from corvid.sources.folders import folder_names
+from corvid.sources.store import add_partitions, create_database, drop_tables, load_table, register_partitioned
 from corvid.sources.tables import read_table
 
 # Places that count as local: city and postal-code prefix (first three characters).
@@ -26,6 +27,11 @@ LOCAL_PREFIXES = [prefix for _, prefix in LOCAL_AREAS]
 _PREFIX_SQL = "('V5K', 'V6B', 'V5H', 'V3S', 'V6X')"
 
 # Declared column types of the stored warehouse tables.
+#: Purchases that one task writes into date folders.
+PURCHASES_PER_WRITER = 2_000_000
+#: What Spark names the folder of rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 STAR_DDL = {
     "customers": "custid STRING, custname STRING, street STRING, city STRING, province STRING, postalcode STRING",
     "paymentmethods": "pmid STRING, custid STRING, number STRING, expdate STRING, mtype STRING",
@@ -223,12 +229,15 @@ def spend_at_tagged_venues(
     return s.select("avg", "median", "is_local").orderBy("is_local")
 
 
+def first_days(purchases: DataFrame, month: int = 8, last_day: int = 5) -> DataFrame:
+    """Purchases of the first ``last_day`` days of ``month`` in every year.  On
+    date-partitioned storage only the folders of those days are read."""
+    return purchases.where((F.month("pdate") == month) & (F.dayofmonth("pdate") <= last_day))
+
+
 def daily_spend(purchases: DataFrame, month: int = 8, last_day: int = 5) -> DataFrame:
-    """``pdate, avg, median`` per day over the first ``last_day`` days of
-    ``month`` in every year.  On date-partitioned storage the date filter
-    prunes folders."""
-    p = purchases.where((F.month("pdate") == month) & (F.dayofmonth("pdate") <= last_day))
-    return summarize_with_median(p, "pdate", "amount", n=None).orderBy("pdate")
+    """``pdate, avg, median`` for each of the :func:`first_days`."""
+    return summarize_with_median(first_days(purchases, month, last_day), "pdate", "amount", n=None).orderBy("pdate")
 
 
 def purchase_date_span(purchases: DataFrame) -> DataFrame:
@@ -280,17 +289,33 @@ def load_star_schema(
 
 
 def store_purchases_by_date(purchases: DataFrame, path: str) -> None:
-    """Write purchases as ``pdate=<date>/`` folders.
+    """Add purchases to ``path`` as ``pdate=<date>/`` folders.
 
     A range shuffle on (pdate, purchid) first gives each writer a contiguous
     run of dates, so the file count stays near the number of dates instead
     of writers x dates, and a busy date is still split over several writers.
     """
-    # An explicit count (the session's shuffle setting) keeps adaptive
-    # execution from merging the writers into one task on small inputs.
-    n = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = purchases.repartitionByRange(n, "pdate", "purchid")
-    ranged.write.partitionBy("pdate").parquet(path)
+    # An explicit count keeps adaptive execution from merging the writers into one task that
+    # opens every folder by itself.
+    least = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writers = max(least, purchases.count() // PURCHASES_PER_WRITER)
+    ranged = purchases.repartitionByRange(writers, "pdate", "purchid")
+    ranged.write.mode("append").partitionBy("pdate").parquet(path)
+
+
+def add_purchase_days(spark: SparkSession, purchases: DataFrame, path: str, table: str) -> list[str]:
+    """Add the days that the folders of ``table`` at ``path`` lack, and return them.
+
+    Days that are there are not read or written, so loading a day again changes nothing.
+    A day has to be complete when it is first loaded.
+    """
+    known = {name.removeprefix("pdate=") for name in folder_names(spark, path)}
+    missing = ~F.coalesce(F.col("pdate").cast("string"), F.lit(NO_DATE)).isin(*known) if known else F.lit(True)
+    store_purchases_by_date(purchases.where(missing), path)
+    folders = {name.removeprefix("pdate=") for name in folder_names(spark, path) if name.startswith("pdate=")}
+    added = sorted(folders - known)
+    add_partitions(spark, table, "pdate", [None if day == NO_DATE else day for day in added])
+    return added
 
 
 def register_purchase_partitions(spark: SparkSession, purchases: DataFrame, path: str, table: str) -> DataFrame:
@@ -369,18 +394,12 @@ def drop_star_schema(spark: SparkSession, database: str, external: Sequence[tupl
     return spark.createDataFrame(rows, "object_name string, kind string, existed boolean, exists_after boolean")
 
 
-def run_drop_star_schema(spark: SparkSession, tables_dir: str, database: str = "corvid_teardown") -> DataFrame:
-    """Load the schema, register the date-partitioned purchases and a view,
-    then tear everything down and report what was dropped and what stayed."""
-    inputs = _tables(spark, tables_dir)
-    inputs["local_prefixes"] = spark.createDataFrame(LOCAL_AREAS, STAR_DDL["local_prefixes"])
-    load_star_schema(spark, inputs, database, work_path(spark, "star_teardown"))
-    path = work_path(spark, "purchases_by_date_teardown")
-    table = f"{database}.purchases_by_date"
-    register_purchase_partitions(spark, inputs["purchases"], path, table)
-    view = f"{database}_local_customers"
-    local_customers(spark.table(f"{database}.customers")).createOrReplaceTempView(view)
-    return drop_star_schema(spark, database, external=[(table, path)], views=[view])
+def run_drop_star_schema(spark: SparkSession, tables_dir: str, database: str = "corvid_star") -> DataFrame:
+    """Tear down the warehouse that :func:`run_load_star_schema` left and report what was
+    dropped.  Only where there is none, one is loaded first."""
+    if not spark.catalog.databaseExists(database):
+        run_load_star_schema(spark, tables_dir, database)
+    return drop_star_schema(spark, database)
 
 
 def run_warehouse_key_audit(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:

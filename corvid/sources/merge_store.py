@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corvid.sources.folders import folder_names
 from corvid.sources.store import upsert_by_key
 
 _VERSION = "bucket int, folder string"
@@ -45,8 +46,7 @@ class MergeStore:
 
     def version(self) -> int:
         """The number of merges that changed something."""
-        files = self.spark.read.schema(_VERSION).parquet(f"{self.path}/versions").inputFiles()
-        return max(int(file.split("/version=")[1].split("/")[0]) for file in files)
+        return max(int(name.removeprefix("version=")) for name in folder_names(self.spark, f"{self.path}/versions", complete=True))
 
     def folders(self) -> dict[int, str]:
         """The folder of each bucket that holds rows."""
@@ -71,8 +71,8 @@ class MergeStore:
             arriving = upsert_by_key(old, arriving.drop("bucket"), self.keys, self._ordering())
         merged = arriving.select(*self.schema.names, self._bucket())
         merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{batch}/merged")
-        written = self.spark.read.schema(self.schema).parquet(f"{batch}/merged").inputFiles()
-        found = {int(file.split("/bucket=")[1].split("/")[0]) for file in written if "/bucket=" in file}
+        names = folder_names(self.spark, f"{batch}/merged")
+        found = {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
         self._write_version(number + 1, folders | {bucket: f"{batch}/merged/bucket={bucket}" for bucket in found})
         return number + 1
 

@@ -110,6 +110,14 @@ def register_partitioned(
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def add_partitions(spark: SparkSession, name: str, column: str, values: Iterable[str | None]) -> None:
+    """Make new folders ``<column>=<value>`` of an external table visible; None is the
+    folder of rows without a value."""
+    specs = " ".join(f"PARTITION ({column}={'NULL' if value is None else repr(value)})" for value in values)
+    if specs:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+
+
 def define_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Name a query so later SQL can build on it."""
     df = spark.sql(sql)

@@ -22,7 +22,7 @@ def start_community_averages(
     comments: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the streaming aggregate; updates go to ``output/batch=<id>``."""
-    return start_updates(community_averages(comments), output, checkpoint, available_now)
+    return start_updates(community_averages(comments), output, checkpoint, available_now, keys=["subreddit"])
 
 
 def current_averages(spark: SparkSession, output: str) -> DataFrame:

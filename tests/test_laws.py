@@ -3,6 +3,7 @@ reader round trips, repeatable loads, sketch accuracy and plan shape."""
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -20,6 +21,7 @@ from corvid.sources.tables import (
 from corvid.streaming import comments as s_comments
 from corvid.streaming import logs as s_logs
 from corvid.streaming import points as s_points
+from corvid.streaming.sinks import batch_folder_writer, current_folders, latest_rows
 
 
 def _rows(df):
@@ -172,7 +174,7 @@ def test_partitioned_purchases_prune_and_teardown(spark, sf001, tmp_dir):
     counts = warehouse.register_purchase_partitions(spark, purchases, f"{tmp_dir}/p", "corvid_test_purchases")
     assert counts.agg(F.sum("purchases")).first()[0] == purchases.count()
     daily = warehouse.daily_spend(spark.table("corvid_test_purchases"))
-    plan = daily._jdf.queryExecution().executedPlan().toString()
+    plan = warehouse.first_days(spark.table("corvid_test_purchases"))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pdate" in plan and "month(pdate" in plan
     assert _rows(daily) == _rows(warehouse.daily_spend(purchases))
     done = warehouse.drop_star_schema(spark, "corvid_no_such_db", external=[("corvid_test_purchases", f"{tmp_dir}/p")])
@@ -181,6 +183,50 @@ def test_partitioned_purchases_prune_and_teardown(spark, sf001, tmp_dir):
     assert rows[(f"{tmp_dir}/p", "files")] == (True, True)
 
 
+def test_only_new_days_are_added(spark, tmp_dir):
+    purchases = spark.range(300).selectExpr(
+        "concat('p', id) AS purchid", "'c' AS custid", "'m' AS pmid", "'a' AS amenid",
+        "if(id % 10 = 9, null, date_add(date'2024-01-01', int(id % 10))) AS pdate", "decimal(id) AS amount",
+    )
+    path, table = f"{tmp_dir}/days", "corvid_test_days"
+    warehouse.register_purchase_partitions(spark, purchases.where("pdate < '2024-01-04'"), path, table)
+    before = {file: os.stat(file).st_mtime_ns for file in glob.glob(f"{path}/pdate=*/*.parquet")}
+    assert warehouse.add_purchase_days(spark, purchases.where("pdate < '2024-01-05'"), path, table) == ["2024-01-04"]
+    after = set(glob.glob(f"{path}/pdate=*/*.parquet"))
+    assert {file: os.stat(file).st_mtime_ns for file in before} == before
+    assert all("pdate=2024-01-04" in file for file in after - before.keys())
+    assert spark.table(table).count() == 120
+    assert len(warehouse.add_purchase_days(spark, purchases, path, table)) == 6
+    assert warehouse.add_purchase_days(spark, purchases, path, table) == []
+    assert spark.table(table).count() == 300 and spark.table(table).where("pdate IS NULL").count() == 30
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_updates_are_compacted(spark, tmp_dir):
+    base, schema = f"{tmp_dir}/updates", "key string, value long"
+    write = batch_folder_writer(base, keys=["key"], compact_every=5)
+    expected = {}
+
+    def batch(number):
+        changed = {f"k{number % 7}": number, "always": number, None: -number}
+        expected.update(changed)
+        write(spark.createDataFrame(list(changed.items()), schema), number)
+
+    for number in range(23):
+        batch(number)
+        assert len(current_folders(spark, base)) <= 5
+    assert dict(map(tuple, latest_rows(spark, base, schema, ["key"]).collect())) == expected
+    # A stop within the compaction after batch 24: the part of it that was written does not count.
+    batch(23)
+    batch(24)
+    os.remove(f"{base}/compacted/batch=24/_SUCCESS")
+    assert dict(map(tuple, latest_rows(spark, base, schema, ["key"]).collect())) == expected
+    for number in (24, 25):  # after the restart the last batch comes again
+        batch(number)
+    assert dict(map(tuple, latest_rows(spark, base, schema, ["key"]).collect())) == expected
+    assert [number for number, _ in current_folders(spark, base)] == [24, 25]
+
+
 def test_teardown_job(spark, sf001):
     rows = warehouse.run_drop_star_schema(spark, sf001, database="corvid_test_teardown").collect()
     assert all(not r["exists_after"] for r in rows if r["kind"] != "files")
