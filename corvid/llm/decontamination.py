@@ -148,9 +148,14 @@ def find_benchmark_passages(
     )
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that hold no passage of ``benchmark``, unchanged."""
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", least_words: int = SHORTEST) -> DataFrame:
+    """The rows of ``docs`` that hold no passage of ``benchmark``, unchanged.
+
+    Benchmark texts of fewer than ``least_words`` words are no reason to drop a document: a
+    word or a short phrase stands in many that never saw the benchmark.
+    """
     rows = numbered(docs)
+    benchmark = benchmark.where(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) >= least_words)
     found = find_benchmark_passages(rows.select("row", F.col("doc")[text_column].alias("text")), benchmark, id_column="row")
     return rows.join(found.select("row"), "row", "left_anti").select("doc.*")
 

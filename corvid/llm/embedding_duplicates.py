@@ -7,9 +7,8 @@ subspaces up in tables of distances and adds them; candidates are compared exact
 Two vectors of cosine c are at most r = sqrt(2 - 2 c) apart.  A partner's approximate
 distance is therefore at most r plus the error of its code, which is stored with it,
 so the codes lose nothing.  A partner in another list lies across the border between
-the two.  In d dimensions the way to it leads about r / sqrt(d) towards the border, and
-lists are asked when their border is nearer than ``SPREAD`` times that (never more than
-r, which is certain): with directions at random one link in ten thousand is missed.
+the two, so one of both is within r / 2 of it, and that one asks the other's list.  No
+link is lost.
 
 Equal vectors are one vector with a count.  Lists are cut into blocks that are
 compared pair by pair; a task returns sums and links that connect what is similar,
@@ -32,11 +31,10 @@ from corvid.llm.near_duplicates import spanning_links
 
 #: Vectors that centres and codes are fitted on (about; picked by a hash).
 TRAINING_VECTORS = 10_000
+#: At most 64, as a vector notes the lists that it asks in one integer.
 CENTRES = 64
 SUBSPACES = 8
 CODES = 64
-#: How far beyond the usual a border may be for its list to be asked.
-SPREAD = 4.0
 #: Vectors of a list that are compared with others at once.
 BLOCK = 1_000
 
@@ -58,14 +56,18 @@ class VectorIndex:
         return lists, codes, np.sqrt(error)
 
     def near_lists(self, vectors: np.ndarray, lists: np.ndarray, radius: float) -> np.ndarray:
-        """Which other lists can hold a vector within ``radius``, per vector.  Of two
-        lists the one with the lower number asks the other."""
-        reach = radius * min(1.0, SPREAD / math.sqrt(vectors.shape[1]))
+        """Which other lists each vector asks for partners within ``radius``.
+
+        Two partners in different lists have the border between them, so one of them is
+        within half the radius of it.  That one asks the other's list; if both are,
+        both ask.
+        """
         squares = _squares(vectors, self.centres)
         own = squares[np.arange(len(vectors)), lists]
         apart = np.sqrt(_squares(self.centres, self.centres))[lists]
-        near = squares - own[:, None] <= 2 * reach * apart + 1e-9
-        return near & (np.arange(len(self.centres)) > lists[:, None])
+        near = squares - own[:, None] <= radius * apart + 1e-9
+        near[np.arange(len(vectors)), lists] = False
+        return near
 
     def distances(self, queries: np.ndarray, where: int, codes: np.ndarray) -> np.ndarray:
         """Table-lookup distances from queries to the coded vectors of one list."""
@@ -119,6 +121,7 @@ def _place(index_of, radius: float):
             unit = _matrix(batch.column("unit"))
             lists, codes, error = index.encode(unit)
             asked = index.near_lists(unit, lists, radius)
+            noted = (asked.astype(np.uint64) << np.arange(asked.shape[1], dtype=np.uint64)).sum(1, dtype=np.uint64).view(np.int64)
             asked[np.arange(len(unit)), lists] = True
             row, where = np.nonzero(asked)
             member = where == lists[row]
@@ -127,8 +130,8 @@ def _place(index_of, radius: float):
             taken = batch.take(pa.array(row))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(where.astype(np.int32)), pa.array(member), taken.column("id"), taken.column("copies"), taken.column("unit"),
-                 pa.ListArray.from_arrays(offsets, flat), pa.array(error[row])],
-                names=["list", "member", "id", "copies", "unit", "codes", "error"],
+                 pa.ListArray.from_arrays(offsets, flat), pa.array(error[row]), pa.array(lists[row].astype(np.int32)), pa.array(noted[row])],
+                names=["list", "member", "id", "copies", "unit", "codes", "error", "home", "asks"],
             )
 
     return run
@@ -149,12 +152,17 @@ def _compare(index_of, least: float, radius: float):
                     ids, copies, error = (values.field(x).to_numpy(zero_copy_only=False) for x in ("id", "copies", "error"))
                     sides.append((ids, copies, error, _matrix(values.field("unit")), _matrix(values.field("codes"))))
                 (ids, copies, error, unit, codes), (asking, asking_copies, _, queries, _) = sides
-                visiting = ~batch.column("queries")[row].values.field("member").to_numpy(zero_copy_only=False)
+                visitors, members_ = batch.column("queries")[row].values, batch.column("members")[row].values
+                visiting = ~visitors.field("member").to_numpy(zero_copy_only=False)
+                home, asks = visitors.field("home").to_numpy(), members_.field("asks").to_numpy().view(np.uint64)
                 close = index.distances(queries, where, codes) <= radius + error + 1e-4
                 close &= asking[:, None] != ids[None, :]
                 q, m = np.nonzero(close)
                 right = np.concatenate([np.einsum("ij,ij->i", queries[q[i : i + 100_000]], unit[m[i : i + 100_000]]) >= least for i in range(0, len(q), 100_000)] or [np.zeros(0, bool)])
                 q, m = q[right], m[right]
+                # If both of two partners ask, the pair counts where the one of the lower list does.
+                twice = (home[q] > where) & (asks[m] >> home[q].astype(np.uint64) & np.uint64(1) == 1)
+                q, m = q[~twice], m[~twice]
                 partners = np.bincount(q, weights=copies[m], minlength=len(asking)).astype(np.int64)
                 # Members ask within their list themselves, but not the lists of visitors.
                 guests = visiting[q]
@@ -203,10 +211,10 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
         sample = own.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select("unit").toPandas()["unit"]
         sample = np.stack(sample) if len(sample) else np.stack(own.select("unit").limit(1).toPandas()["unit"])
         index_of = spark.sparkContext.broadcast(fit_vector_index(sample))
-        placed = own.mapInArrow(_place(index_of, radius), "list int, member boolean, id long, copies long, unit array<double>, codes array<int>, error double")
+        placed = own.mapInArrow(_place(index_of, radius), "list int, member boolean, id long, copies long, unit array<double>, codes array<int>, error double, home int, asks long")
         placed = stored(placed, "lists")
         counts = placed.groupBy("list").agg(F.ceil(F.sum(F.col("member").cast("int")) / BLOCK).alias("m"), F.ceil(F.count("*") / BLOCK).alias("q"))
-        entry = F.struct("member", "id", "copies", "unit", "codes", "error").alias("entry")
+        entry = F.struct("member", "id", "copies", "unit", "codes", "error", "home", "asks").alias("entry")
         dealt = placed.join(F.broadcast(counts), "list").withColumn("hash", F.xxhash64("id"))  # one row per centre
         members = dealt.where("member").select("list", F.pmod("hash", "m").alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("q") - 1)).alias("b"), entry)
         queries = dealt.where("m > 0").select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1)).alias("a"), F.pmod("hash", "q").alias("b"), entry)

@@ -160,14 +160,20 @@ def _filter(model_of, text_column: str, least_score: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         identify = _Identifier(model_of.value)
         for batch in batches:
-            found = [identify(text.as_py()) for text in batch.column(batch.schema.get_field_index(text_column))]
-            yield batch.filter(pa.array([lang != UNKNOWN and score >= least_score for lang, score in found], pa.bool_()))
+            texts = batch.column(batch.schema.get_field_index(text_column))
+            if identify.model.languages:
+                found = [identify(text.as_py()) for text in texts]
+                kept = [lang != UNKNOWN and score >= least_score for lang, score in found]
+            else:
+                kept = [any(map(str.isalpha, text.as_py() or "")) for text in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return run
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_column: str = "text", least_score: float = 0.5) -> DataFrame:
-    """The rows whose language can be told with at least ``least_score``, unchanged."""
+    """The rows whose language can be told with at least ``least_score``, unchanged.  If the
+    model has learned no language, all texts with a letter stay."""
     return docs.mapInArrow(_filter(docs.sparkSession.sparkContext.broadcast(model), text_column, least_score), docs.schema)
 
 
