@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.text import count_tokens
+from corvid.functions.text import count_tokens, token_array
 from corvid.plans.common import output_path, read_back
 from corvid.sources.files import write_lines
 from corvid.sources.tables import read_table
@@ -46,6 +46,30 @@ FROM (
 GROUP BY lw
 """
 
+COMMUNITY_KEYWORDS_SQL = r"""
+WITH chosen AS (
+  SELECT subreddit, body FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY id ORDER BY retrieved_on DESC NULLS LAST, subreddit DESC NULLS LAST, body DESC NULLS LAST
+    ) AS rn FROM comments
+  ) WHERE rn = 1 AND subreddit IS NOT NULL AND body IS NOT NULL AND body <> '[deleted]'
+),
+counts AS (
+  SELECT subreddit, regexp_replace(lower(replace(word, 'İ', 'i̇')), '(\pL)σ$', '\1ς') AS word, count(*) AS n
+  FROM (SELECT subreddit, unnest(regexp_split_to_array(body, '[[:punct:][:space:]]+')) AS word FROM chosen)
+  WHERE word <> '' GROUP BY ALL
+),
+sums AS (
+  SELECT *, sum(n) OVER (PARTITION BY word) - n AS m, sum(n) OVER (PARTITION BY subreddit)::DOUBLE / sum(n) OVER () AS share FROM counts
+),
+scored AS (
+  SELECT subreddit, word, n, 2 * (n * ln(n / ((n + m) * share)) + CASE WHEN m > 0 THEN m * ln(m / ((n + m) * (1 - share))) ELSE 0 END) AS keyness
+  FROM sums WHERE n > (n + m) * share
+),
+placed AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY round(keyness, 7) DESC, word) AS position FROM scored)
+SELECT subreddit, position::INTEGER AS position, word, n, keyness::DOUBLE AS keyness FROM placed WHERE position <= 10
+"""
+
 
 def word_count_raw(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n`` for every white-space token, case kept, sorted by word."""
@@ -69,6 +93,33 @@ def comment_word_count(comments: DataFrame) -> DataFrame:
     return count_tokens(latest_bodies(comments), "body", "words")
 
 
+def community_keywords(comments: DataFrame, k: int = 10) -> DataFrame:
+    """``subreddit, position, word, n, keyness``: the ``k`` words that each community uses most
+    noticeably more than all others together, by log-likelihood ratio.
+
+    Each comment counts once, in its newest crawl.  Words are counted per community
+    first; what follows works on those counts.
+    """
+    version = F.max(F.struct("retrieved_on", "subreddit", "body")).alias("v")
+    chosen = comments.groupBy("id").agg(version).select("v.subreddit", "v.body").where("subreddit IS NOT NULL AND body <> '[deleted]'")
+    tokens = chosen.select("subreddit", F.explode(token_array(F.col("body"), "words")).alias("word")).where("word <> ''")
+    counts = tokens.groupBy("subreddit", F.lower("word").alias("word")).agg(F.count("*").alias("n"))
+    path = output_path(comments.sparkSession, "community_words")
+    counts.write.parquet(path)
+    counts = read_back(comments.sparkSession, "parquet", path, "subreddit string, word string, n bigint")
+
+    everyone = counts.agg(F.sum("n")).scalar()
+    shares = counts.groupBy("subreddit").agg((F.sum("n") / everyone).alias("share"))
+    words = counts.groupBy("word").agg(F.sum("n").alias("all"))
+    both = counts.join(words, "word").join(shares, "subreddit").withColumn("m", F.col("all") - F.col("n"))
+    expected, others = F.col("all") * F.col("share"), F.col("all") * (1 - F.col("share"))
+    rest = F.when(F.col("m") > 0, F.col("m") * F.log(F.col("m") / others)).otherwise(0.0)
+    scored = both.where(F.col("n") > expected).withColumn("keyness", 2 * (F.col("n") * F.log(F.col("n") / expected) + rest))
+    # Rounding lets values tie that differ by arithmetic only.
+    place = F.row_number().over(Window.partitionBy("subreddit").orderBy(F.round("keyness", 7).desc(), "word")).alias("position")
+    return scored.select("subreddit", place, "word", "n", "keyness").where(F.col("position") <= k)
+
+
 def _write_word_lines(spark: SparkSession, counts: DataFrame, name: str, output: str | None, in_order: bool = False) -> DataFrame:
     # Count once into a typed table: a text file read back would lose a byte
     # order mark at its start.
@@ -96,3 +147,7 @@ def run_word_count(spark: SparkSession, tables_dir: str, output: str | None = No
 def run_comment_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     comments = read_table(spark, tables_dir, "comments", ["id", "retrieved_on", "body"])
     return comment_word_count(comments)
+
+
+def run_community_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return community_keywords(read_table(spark, tables_dir, "comments", ["id", "retrieved_on", "subreddit", "body"]))
