@@ -290,8 +290,11 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
     return state.select("node", depth.alias("depth"))
 
 
+RANK_SCHEMA = "node bigint, received double, before double, earlier double"
+
+
 def page_importance(
-    spark: SparkSession, lines: DataFrame, work_dir: str, damping: float = 0.85, tolerance: float = 5e-4
+    spark: SparkSession, lines: DataFrame, work_dir: str, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:
     """``node, rank`` of every node: the share of time that a reader spends on it
     who follows a random link with probability ``damping`` and else, or where a
@@ -299,13 +302,14 @@ def page_importance(
 
     What no link hands on is spread evenly, and as ranks sum to 1 it is known from the
     sum of what links do hand on.  The rounds stop once no rank changed by more
-    than the share ``tolerance``; changes fall by the damping factor or faster, so the
-    ranks are then within about ``tolerance * damping / (1 - damping)``.  A round is one
-    job: while it writes its ranks, it also measures the change that the last one made.
+    than the share ``tolerance``.  A round is one job: while it writes its ranks, it also
+    measures the change that the last one made, so one round more than needed is done.  As changes
+    fall by the damping factor or faster, the ranks are then within about
+    ``tolerance * damping ** 2 / (1 - damping)``.
     """
     degrees = node_degrees(lines)
     degrees.select("node", F.lit(0.0).alias("received"), F.lit(0.0).alias("before"), F.lit(0.0).alias("earlier")).write.parquet(f"{work_dir}/round=0")
-    known = spark.read.parquet(f"{work_dir}/round=0")
+    known = spark.read.schema(RANK_SCHEMA).parquet(f"{work_dir}/round=0")
     nodes, number, change = known.count(), 0, 1.0
     rank = F.lit(1 / max(nodes, 1))
     if nodes == 0:
@@ -321,7 +325,7 @@ def page_importance(
             measured = Observation()
             moved = F.max(F.abs(F.col("before") - F.col("earlier")) / F.col("before")).alias("moved")
             sums.observe(measured, F.sum("received").alias("received"), moved).write.parquet(f"{work_dir}/round={number}")
-            known = spark.read.parquet(f"{work_dir}/round={number}")
+            known = spark.read.schema(RANK_SCHEMA).parquet(f"{work_dir}/round={number}")
             rank = F.col("received") + (1 - measured.get["received"]) / nodes
             change = measured.get["moved"]
     return known.select("node", rank.alias("rank"))

@@ -37,7 +37,7 @@ class MergeStore:
     schema: T.StructType
     keys: Sequence[str]
     order: Sequence[str]
-    buckets: int = 64
+    buckets: int = 32
 
     def create(self) -> MergeStore:
         """Start an empty store; fails if there is one."""
@@ -70,7 +70,9 @@ class MergeStore:
             old = self._rows([folders[bucket] for bucket in changed if bucket in folders])
             arriving = upsert_by_key(old, arriving.drop("bucket"), self.keys, self._ordering())
         merged = arriving.select(*self.schema.names, self._bucket())
-        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{batch}/merged")
+        # An explicit count, as adaptive execution would have one task write all small buckets.
+        writers = min(self.buckets, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        merged.repartition(writers, "bucket").write.partitionBy("bucket").parquet(f"{batch}/merged")
         names = folder_names(self.spark, f"{batch}/merged")
         found = {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
         self._write_version(number + 1, folders | {bucket: f"{batch}/merged/bucket={bucket}" for bucket in found})
