@@ -13,7 +13,7 @@ together, which is safe as one line of the input holds them all.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -75,15 +75,15 @@ def node_degrees(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 @contextmanager
-def bucketed_edges(edges: DataFrame, path: str) -> Iterator[DataFrame]:
-    """``edges`` stored at ``path`` in one file per bucket of ``src``.
+def bucketed_edges(edges: DataFrame, path: str, keys: Sequence[str] = ("src",)) -> Iterator[DataFrame]:
+    """``edges`` stored at ``path`` in one file per bucket of ``keys``.
 
     While in use they are an external table of the catalog, which is how Spark learns of
     the buckets; the files stay.
     """
     spark = edges.sparkSession
     name, buckets = f"edges_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    in_buckets = edges.repartition(buckets, "src").write.bucketBy(buckets, "src").sortBy("src")
+    in_buckets = edges.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
     in_buckets.option("path", path).saveAsTable(name)
     try:
         yield spark.table(name)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from corvid.operators import graph as g
+from corvid.operators.mutual_links import mutual_groups
 from corvid.session import work_path
 from corvid.sources.tables import read_table
 
@@ -168,3 +169,10 @@ def run_page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = g.page_importance(spark, _links(spark, tables_dir), work_path(spark, "page_importance"))
     titles = read_table(spark, tables_dir, "page_titles", ["node", "title"])
     return ranks.join(titles, "node", "left").select("node", "title", "rank")
+
+
+def run_mutual_link_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``node, group_id, size, way_in, way_out``: pages that can all reach each other, and
+    whether links lead into their group and out of it.  A group without a way out is a dead
+    end, one without a way in is found by no reader from outside."""
+    return mutual_groups(spark, _links(spark, tables_dir), work_path(spark, "mutual_links"))
