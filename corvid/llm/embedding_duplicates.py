@@ -10,9 +10,10 @@ so the codes lose nothing.  A partner in another list lies across the border bet
 the two, so one of both is within r / 2 of it, and that one asks the other's list.  No
 link is lost.
 
-Equal vectors are one vector with a count.  Lists are cut into blocks that are
-compared pair by pair; a task returns sums and links that connect what is similar,
-never all pairs.
+Equal vectors are one vector with a count.  A list meets those that ask it in one group;
+only lists or visitors too many for a task's memory are cut into blocks, so a vector is
+moved about once per list that it asks.  A group returns sums and links that connect what
+is similar, never all pairs.
 """
 
 from __future__ import annotations
@@ -23,11 +24,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm.components import connected_components, stored
-from corvid.llm.near_duplicates import spanning_links
 
 #: Vectors that centres and codes are fitted on (about; picked by a hash).
 TRAINING_VECTORS = 10_000
@@ -35,8 +35,10 @@ TRAINING_VECTORS = 10_000
 CENTRES = 64
 SUBSPACES = 8
 CODES = 64
-#: Vectors of a list that are compared with others at once.
-BLOCK = 1_000
+#: Numbers in the vectors of either side of a group (32 MB).
+BLOCK_VALUES = 4_000_000
+#: Queries and members whose distances are looked up at once, so that they stay in the cache.
+TILE = (256, 1_024)
 
 
 @dataclass
@@ -69,13 +71,20 @@ class VectorIndex:
         near[np.arange(len(vectors)), lists] = False
         return near
 
-    def distances(self, queries: np.ndarray, where: int, codes: np.ndarray) -> np.ndarray:
-        """Table-lookup distances from queries to the coded vectors of one list."""
+    def within(self, queries: np.ndarray, where: int, codes: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Queries and coded vectors of one list whose table-lookup distance is at most the
+        ``reach`` of the latter."""
         parts = np.array_split(queries - self.centres[where], len(self.codebooks), axis=1)
-        total = np.zeros((len(queries), len(codes)), np.float32)
-        for i, (part, book) in enumerate(zip(parts, self.codebooks)):
-            total += _squares(part, book).astype(np.float32)[:, codes[:, i]]
-        return np.sqrt(total)
+        tables = [np.ascontiguousarray(_squares(book, part), np.float32) for part, book in zip(parts, self.codebooks)]
+        found, most = [], (reach**2).astype(np.float32)[:, None]
+        for start in range(0, len(codes), TILE[1]):
+            tile = slice(start, start + TILE[1])
+            total = tables[0][codes[tile, 0]]
+            for i, table in enumerate(tables[1:], 1):
+                total += table[codes[tile, i]]
+            member, query = np.nonzero(total <= most[tile])
+            found.append((query, member + start))
+        return tuple(np.concatenate(side) for side in zip(*found))
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -111,7 +120,8 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _place(index_of, radius: float):
-    """Each vector under its own list as a member, and under the lists it has to ask."""
+    """Each vector with its list, its codes and the other lists that it has to ask, as an
+    array and as the bits of a number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = index_of.value
@@ -121,65 +131,82 @@ def _place(index_of, radius: float):
             unit = _matrix(batch.column("unit"))
             lists, codes, error = index.encode(unit)
             asked = index.near_lists(unit, lists, radius)
-            noted = (asked.astype(np.uint64) << np.arange(asked.shape[1], dtype=np.uint64)).sum(1, dtype=np.uint64).view(np.int64)
-            asked[np.arange(len(unit)), lists] = True
-            row, where = np.nonzero(asked)
-            member = where == lists[row]
-            flat = pa.array(codes[row].astype(np.int32).ravel())
-            offsets = pa.array(np.arange(len(row) + 1, dtype=np.int32) * codes.shape[1])
-            taken = batch.take(pa.array(row))
+            bits = (asked.astype(np.uint64) << np.arange(asked.shape[1], dtype=np.uint64)).sum(1, dtype=np.uint64).view(np.int64)
+            ends = np.concatenate([[0], asked.sum(1).cumsum()]).astype(np.int32)
+            asks = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(asked)[1].astype(np.int32)))
+            steps = pa.array(np.arange(len(unit) + 1, dtype=np.int32) * codes.shape[1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(where.astype(np.int32)), pa.array(member), taken.column("id"), taken.column("copies"), taken.column("unit"),
-                 pa.ListArray.from_arrays(offsets, flat), pa.array(error[row]), pa.array(lists[row].astype(np.int32)), pa.array(noted[row])],
-                names=["list", "member", "id", "copies", "unit", "codes", "error", "home", "asks"],
+                [batch.column("id"), batch.column("copies"), batch.column("unit"), pa.array(lists.astype(np.int32)),
+                 pa.ListArray.from_arrays(steps, pa.array(codes.astype(np.int32).ravel())), pa.array(error), asks, pa.array(bits)],
+                names=["id", "copies", "unit", "home", "codes", "error", "asks", "bits"],
             )
 
     return run
 
 
 def _compare(index_of, least: float, radius: float):
-    """Per block pair: partners (with copies) of each query, and connecting links."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = index_of.value
-        for batch in batches:
-            out = []
-            for row in range(batch.num_rows):
-                where = batch.column("list")[row].as_py()
-                sides = []
-                for name in ("members", "queries"):
-                    values = batch.column(name)[row].values
-                    ids, copies, error = (values.field(x).to_numpy(zero_copy_only=False) for x in ("id", "copies", "error"))
-                    sides.append((ids, copies, error, _matrix(values.field("unit")), _matrix(values.field("codes"))))
-                (ids, copies, error, unit, codes), (asking, asking_copies, _, queries, _) = sides
-                visitors, members_ = batch.column("queries")[row].values, batch.column("members")[row].values
-                visiting = ~visitors.field("member").to_numpy(zero_copy_only=False)
-                home, asks = visitors.field("home").to_numpy(), members_.field("asks").to_numpy().view(np.uint64)
-                close = index.distances(queries, where, codes) <= radius + error + 1e-4
-                close &= asking[:, None] != ids[None, :]
-                q, m = np.nonzero(close)
-                right = np.concatenate([np.einsum("ij,ij->i", queries[q[i : i + 100_000]], unit[m[i : i + 100_000]]) >= least for i in range(0, len(q), 100_000)] or [np.zeros(0, bool)])
-                q, m = q[right], m[right]
+    """Partners (with copies) of the queries and members of a list, and links that connect them."""
+
+    def run(key: tuple[pa.Scalar, ...], members: pa.Table, queries: pa.Table) -> pa.Table:
+        index, where = index_of.value, key[0].as_py()
+        partners = {"id": [], "partners": [], "other": []}
+
+        def add(ids: np.ndarray, counts: np.ndarray, others: np.ndarray | None = None) -> None:
+            partners["id"].append(pa.array(ids, pa.int64()))
+            partners["partners"].append(pa.array(counts, pa.int64()))
+            partners["other"].append(pa.nulls(len(ids), pa.int64()) if others is None else pa.array(others, pa.int64()))
+
+        if members.num_rows and queries.num_rows:
+            ids, copies, error, bits = (members[name].to_numpy() for name in ("id", "copies", "error", "bits"))
+            unit, codes = _matrix(members["unit"].combine_chunks()), _matrix(members["codes"].combine_chunks())
+            asking, asking_copies, home = (queries[name].to_numpy() for name in ("id", "copies", "home"))
+            wanted = _matrix(queries["unit"].combine_chunks())
+            hosts, first = np.zeros(len(ids), np.int64), np.full(len(ids), -1)
+            for start in range(0, len(asking), TILE[0]):
+                q, m = index.within(wanted[start : start + TILE[0]], where, codes, radius + error + 1e-4)
+                q += start
                 # If both of two partners ask, the pair counts where the one of the lower list does.
-                twice = (home[q] > where) & (asks[m] >> home[q].astype(np.uint64) & np.uint64(1) == 1)
-                q, m = q[~twice], m[~twice]
-                partners = np.bincount(q, weights=copies[m], minlength=len(asking)).astype(np.int64)
+                twice = (home[q] > where) & (bits.view(np.uint64)[m] >> home[q].astype(np.uint64) & np.uint64(1) == 1)
+                q, m = (side[~twice & (asking[q] != ids[m])] for side in (q, m))
+                right = [np.einsum("ij,ij->i", wanted[q[i : i + 20_000]], unit[m[i : i + 20_000]]) >= least for i in range(0, len(q), 20_000)]
+                if not right:
+                    continue
+                q, m = (side[np.concatenate(right)] for side in (q, m))
+                counts = np.bincount(q - start, weights=copies[m], minlength=1).astype(np.int64)
+                add(asking[start : start + len(counts)][counts > 0], counts[counts > 0])
                 # Members ask within their list themselves, but not the lists of visitors.
-                guests = visiting[q]
-                hosts = np.bincount(m[guests], weights=asking_copies[q[guests]], minlength=len(ids)).astype(np.int64)
-                everyone, at = np.unique(np.concatenate([asking, ids]), return_inverse=True)
-                linked = np.zeros((len(everyone), len(everyone)), bool)
-                a, b = at[q], at[len(asking) + m]
-                linked[a, b] = linked[b, a] = True
-                out += [(int(asking[i]), int(partners[i]), None) for i in np.flatnonzero(partners)]
-                out += [(int(ids[i]), int(hosts[i]), None) for i in np.flatnonzero(hosts)]
-                out += [(int(everyone[i]), 0, int(everyone[j])) for i, j in spanning_links(linked)]
-            ids, counts, others = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts, pa.int64()), pa.array(others, pa.int64())], names=["id", "partners", "other"])
+                guests = home[q] != where
+                hosts += np.bincount(m[guests], weights=asking_copies[q[guests]], minlength=len(ids)).astype(np.int64)
+                # All partners of a member are connected through the first one.
+                new, at = np.unique(m, return_index=True)
+                first[new] = np.where(first[new] < 0, q[at], first[new])
+                a, b = np.divmod(np.unique(q * len(asking) + first[m]), len(asking))
+                add(asking[a[a != b]], np.zeros((a != b).sum()), asking[b[a != b]])
+            add(ids[hosts > 0], hosts[hosts > 0])
+            add(ids[first >= 0], np.zeros((first >= 0).sum()), asking[first[first >= 0]])
+        return pa.table({name: pa.chunked_array(parts, pa.int64()) for name, parts in partners.items()})
 
     return run
 
 
+def list_groups(placed: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
+    """Members of each list and those that ask it, itself included, in groups ``list, a, b``
+    of at most about ``block`` rows a side, in which each member meets each query once."""
+    dealt = placed.withColumn("hash", F.xxhash64("id"))
+    visits = dealt.select(F.explode(F.array_append("asks", F.col("home"))).alias("list"), "home", "hash", "id", "copies", "unit")
+    counts = visits.groupBy("list").agg(F.ceil(F.count_if(F.col("list") == F.col("home")) / block).alias("m"), F.ceil(F.count("*") / block).alias("q"))
+    counts = F.broadcast(stored(counts, "list-sizes"))  # one row per centre
+
+    def each(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    members = dealt.withColumnRenamed("home", "list").join(counts, "list").select(
+        "list", F.pmod("hash", "m").alias("a"), each("q").alias("b"), "id", "copies", "unit", "codes", "error", "bits"
+    )
+    queries = visits.join(counts.where("m > 0"), "list").select("list", each("m").alias("a"), F.pmod("hash", "q").alias("b"), "id", "copies", "unit", "home")
+    return members, queries.toDF(*queries.columns)  # columns of their own, as both sides come from one table
+
+
 def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors of length one in double precision; null where there is no direction."""
     for batch in batches:
@@ -211,18 +238,11 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
         sample = own.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select("unit").toPandas()["unit"]
         sample = np.stack(sample) if len(sample) else np.stack(own.select("unit").limit(1).toPandas()["unit"])
         index_of = spark.sparkContext.broadcast(fit_vector_index(sample))
-        placed = own.mapInArrow(_place(index_of, radius), "list int, member boolean, id long, copies long, unit array<double>, codes array<int>, error double, home int, asks long")
+        placed = own.mapInArrow(_place(index_of, radius), "id long, copies long, unit array<double>, home int, codes array<int>, error double, asks array<int>, bits long")
         placed = stored(placed, "lists")
-        counts = placed.groupBy("list").agg(F.ceil(F.sum(F.col("member").cast("int")) / BLOCK).alias("m"), F.ceil(F.count("*") / BLOCK).alias("q"))
-        entry = F.struct("member", "id", "copies", "unit", "codes", "error", "home", "asks").alias("entry")
-        dealt = placed.join(F.broadcast(counts), "list").withColumn("hash", F.xxhash64("id"))  # one row per centre
-        members = dealt.where("member").select("list", F.pmod("hash", "m").alias("a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("q") - 1)).alias("b"), entry)
-        queries = dealt.where("m > 0").select("list", F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1)).alias("a"), F.pmod("hash", "q").alias("b"), entry)
-        block = ["list", "a", "b"]
-        pairs = members.groupBy(*block).agg(F.collect_list("entry").alias("members")).join(
-            queries.groupBy(*block).agg(F.collect_list("entry").alias("queries")), block
-        )
-        results.append(stored(pairs.mapInArrow(_compare(index_of, least_cosine, radius), "id long, partners long, other long"), "partners"))
+        members, queries = list_groups(placed, max(1, BLOCK_VALUES // size))
+        pairs = members.groupBy("list", "a", "b").cogroup(queries.groupBy("list", "a", "b"))
+        results.append(stored(pairs.applyInArrow(_compare(index_of, least_cosine, radius), "id long, partners long, other long"), "partners"))
     found = results[0] if results else spark.createDataFrame([], "id long, partners long, other long")
     for more in results[1:]:
         found = found.unionAll(more)

@@ -6,11 +6,14 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from corvid.llm.embedding_duplicates import near_duplicate_vectors
+from corvid.llm import embedding_duplicates
+from corvid.llm.embedding_duplicates import list_groups, near_duplicate_vectors
 
 
-@pytest.mark.parametrize("size,directions", [(64, 8), (64, 64), (256, 16)])
-def test_all_links(spark, size, directions):
+@pytest.mark.parametrize("size,directions,block", [(64, 8, None), (64, 64, None), (256, 16, None), (64, 16, 50)])
+def test_all_links(spark, monkeypatch, size, directions, block):
+    if block:
+        monkeypatch.setattr(embedding_duplicates, "BLOCK_VALUES", size * block)
     rng = np.random.default_rng(size + directions)
     scale = np.where(np.arange(size) < directions, 1.0, 0.02)
     base = rng.normal(size=(2000, size)) * scale
@@ -29,3 +32,12 @@ def test_all_links(spark, size, directions):
     table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(vectors)], "vec_id long, embedding array<double>")
     found = {row.vec_id: (row.n_links, row.component_id) for row in near_duplicate_vectors(table).collect()}
     assert found == {i: (int(n), int(c)) for i, (n, c) in enumerate(zip(linked.sum(1), least))}
+
+
+def test_lists_are_not_copied_for_their_visitors(spark):
+    columns = "id long, copies long, unit array<double>, home int, codes array<int>, error double, asks array<int>, bits long"
+    placed = spark.range(6000).selectExpr(
+        "id", "1L AS copies", "array(1D) AS unit", "int(id % 2) AS home", "array(0) AS codes", "0D AS error", "array(int(1 - id % 2)) AS asks", "1L AS bits"
+    ).to(spark.createDataFrame([], columns).schema)
+    members, queries = list_groups(placed, 10_000)
+    assert (members.count(), queries.count()) == (6000, 12_000)
