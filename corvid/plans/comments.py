@@ -13,6 +13,7 @@ from corvid.plans.common import output_path, read_back
 from corvid.session import work_path
 from corvid.sources.files import parse_json_lines, write_json, write_routed
 from corvid.sources.merge_store import MergeStore
+from corvid.sources.store import upsert_by_key
 from corvid.sources.tables import COMMENT_SCHEMA, read_table
 
 COMMUNITY_AVERAGES_SQL = """
@@ -261,6 +262,13 @@ def load_comment_dump(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame
     return stored.where("readable").drop("value", "readable"), stored.where("not readable").select("value")
 
 
+def merge_comment_versions(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Two tables of comments merged into one version of each: the newest ``retrieved_on``
+    wins, then the greater score (NULL lowest)."""
+    rows = upsert_by_key(stored.select(*VERSION_COLUMNS), arriving.select(*VERSION_COLUMNS), ["id"], [F.col("retrieved_on"), F.col("score")])
+    return rows.select(*VERSION_COLUMNS)
+
+
 def comment_store(spark: SparkSession, path: str) -> MergeStore:
     """The store of comments at ``path``, one version of each: the newest ``retrieved_on``
     wins, then the greater score, subreddit, author and edit (NULL lowest)."""
