@@ -290,7 +290,7 @@ def tree_depths(spark: SparkSession, nodes: DataFrame, root_prefix: str, work_di
     return state.select("node", depth.alias("depth"))
 
 
-RANK_SCHEMA = "node bigint, received double, before double, earlier double"
+RANK_SCHEMA = "node bigint, score double, waiting double"
 
 
 def page_importance(
@@ -300,32 +300,29 @@ def page_importance(
     who follows a random link with probability ``damping`` and else, or where a
     page has no links, opens a random page.  Ranks sum to 1.
 
-    What no link hands on is spread evenly, and as ranks sum to 1 it is known from the
-    sum of what links do hand on.  The rounds stop once no rank changed by more
-    than the share ``tolerance``.  A round is one job: while it writes its ranks, it also
-    measures the change that the last one made, so one round more than needed is done.  As changes
-    fall by the damping factor or faster, the ranks are then within about
-    ``tolerance * damping ** 2 / (1 - damping)``.
+    Random openings are the same for all pages, so ranks are in proportion to scores that are
+    1 and what links hand on.  All pages first hand on the mean score, and then how far theirs
+    has moved since.  A page waits until that is more than half the share ``tolerance`` of its
+    score, so pages that have settled send nothing while others go on.  The rounds stop once all
+    wait.  What is held back then would change scores by about ``tolerance / 2 * damping / (1 - damping)``.
     """
     degrees = node_degrees(lines)
-    degrees.select("node", F.lit(0.0).alias("received"), F.lit(0.0).alias("before"), F.lit(0.0).alias("earlier")).write.parquet(f"{work_dir}/round=0")
+    degrees.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("waiting")).write.parquet(f"{work_dir}/round=0")
     known = spark.read.schema(RANK_SCHEMA).parquet(f"{work_dir}/round=0")
-    nodes, number, change = known.count(), 0, 1.0
-    rank = F.lit(1 / max(nodes, 1))
-    if nodes == 0:
-        return known.select("node", rank.alias("rank"))
+    number, moving, total = 0, known.count(), 1.0
+    linking = degrees.where("out_degree > 0").count() / max(moving, 1)
+    handed = F.lit(1 / (1 - damping * linking))
     links = link_edges(lines).join(degrees.select(F.col("node").alias("src"), "out_degree"), "src")
+    ready = F.abs("waiting") > tolerance / 2 * F.col("score")
     with bucketed_edges(links.select("src", "dst", (damping / F.col("out_degree")).alias("weight")), f"{work_dir}/links") as stored_links:
-        while change > tolerance:
+        while moving:
             number += 1
-            ranks = known.select("node", rank.alias("rank"), F.col("before").alias("earlier"))
-            own = ranks.select("node", F.lit(0.0).alias("received"), F.col("rank").alias("before"), "earlier")
-            received = handed_on(stored_links, ranks).withColumns({"before": F.lit(0.0), "earlier": F.lit(0.0)})
-            sums = own.unionByName(received).groupBy("node").agg(*[F.sum(name).alias(name) for name in ("received", "before", "earlier")])
+            own = known.select("node", "score", F.when(ready, F.col("waiting") - handed).otherwise(F.col("waiting")).alias("waiting"))
+            received = handed_on(stored_links, known.where(ready).select("node", handed.alias("rank")))
+            received = received.select("node", F.col("received").alias("score"), F.col("received").alias("waiting"))
+            sums = own.unionByName(received).groupBy("node").agg(F.sum("score").alias("score"), F.sum("waiting").alias("waiting"))
             measured = Observation()
-            moved = F.max(F.abs(F.col("before") - F.col("earlier")) / F.col("before")).alias("moved")
-            sums.observe(measured, F.sum("received").alias("received"), moved).write.parquet(f"{work_dir}/round={number}")
+            sums.observe(measured, F.count_if(ready).alias("moving"), F.sum("score").alias("total")).write.parquet(f"{work_dir}/round={number}")
             known = spark.read.schema(RANK_SCHEMA).parquet(f"{work_dir}/round={number}")
-            rank = F.col("received") + (1 - measured.get["received"]) / nodes
-            change = measured.get["moved"]
-    return known.select("node", rank.alias("rank"))
+            moving, total, handed = measured.get["moving"], measured.get["total"], F.col("waiting")
+    return known.select("node", (F.col("score") / total).alias("rank"))

@@ -26,6 +26,17 @@ def test_page_importance_solves_its_equation(spark, tmp_dir):
     np.testing.assert_allclose([got[node] for node in sorted(got)], expected, rtol=0.01)
 
 
+def test_settled_pages_hand_nothing_on(spark, tmp_dir):
+    # A ring settles at once; two pages that name each other and a third take many rounds.
+    lines = [f"{i}: {(i + 1) % 50}" for i in range(50)] + ["100: 101 102", "101: 100", "102: 102"]
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    ranks = {row["node"]: row["rank"] for row in page_importance(spark, table, tmp_dir).collect()}
+    assert abs(sum(ranks.values()) - 1) < 1e-9
+    np.testing.assert_allclose([ranks[node] for node in range(50)], 1 / 53, rtol=0.01)
+    waiting = spark.read.parquet(f"{tmp_dir}/round=5").where("abs(waiting) > 0.001 * score")
+    assert {row["node"] for row in waiting.collect()} <= {100, 101, 102}
+
+
 def test_page_importance_without_pages(spark, tmp_dir):
     assert page_importance(spark, spark.createDataFrame([], "line string"), tmp_dir).count() == 0
 
