@@ -4,8 +4,9 @@ Four formats are found by pattern and arithmetic (``FORMATS``) and always count.
 Two wide generators propose further spans, overlapping ones included: anything
 around an at sign, written out or not, and anything with many digits.
 Gradient-boosted trees learn, from format and context, to tell the proposals that
-an exact format confirms from the rest.  A threshold is calibrated on proposals
-kept away from learning, and those above it that no exact format covers are added.
+an exact format confirms from the rest.  They learn from three quarters of all proposals;
+a threshold is calibrated on the others, and those above it that no exact format covers
+are added.  Proposals that look the same to the trees are one row with a weight.
 
 All of it is built-in expressions and Spark ML; no text leaves the JVM.
 """
@@ -33,8 +34,6 @@ PROPOSALS = {
     "address": r"[^\s@]{1,64}(?:@| ?[(\[]at[)\]] ?)[^\s@]{1,255}",
     "number": r"[+(]?[0-9](?:[ ().-]{0,2}[0-9]){7,24}+",
 }
-#: Proposals to learn from (about; picked by a hash).
-TRAINING_PROPOSALS = 20_000
 #: Share of right ones wanted among the proposals above the threshold.
 PRECISION = 0.98
 
@@ -132,7 +131,8 @@ def _proposed(text: Column) -> Column:
     return F.concat(*[spans(rank, kind) for rank, kind in enumerate(PROPOSALS, len(FORMATS))])
 
 
-def _features(proposals: DataFrame) -> DataFrame:
+def _with_features(proposals: DataFrame) -> DataFrame:
+    """The proposals with what the trees see of them, in columns ``f_...``."""
     hit, before = F.col("hit"), F.lower("before")
     shape = {
         "is_address": F.col("kind") == "address",
@@ -150,9 +150,15 @@ def _features(proposals: DataFrame) -> DataFrame:
         "goes_on": F.col("after").rlike(r"^[\w%]"),
         "announced": before.rlike(r"mail|phone|tel|call|card|account|address|contact|ip\b"),
     }
-    numbers = proposals.select("*", *[value.cast("double").alias(f"f_{name}") for name, value in shape.items()])
-    assembled = VectorAssembler(inputCols=[f"f_{name}" for name in shape], outputCol="features", handleInvalid="keep").transform(numbers)
-    return assembled.drop(*[f"f_{name}" for name in shape])
+    return proposals.select("*", *[value.cast("double").alias(f"f_{name}") for name, value in shape.items()])
+
+
+def proposal_shapes(proposals: DataFrame) -> DataFrame:
+    """``f_..., label, held_out, weight``: how many of all labelled ``proposals`` look the same,
+    a random quarter of them apart."""
+    rows = _with_features(proposals).withColumn("held_out", F.pmod(F.xxhash64("row", "start"), F.lit(4)) == 0)
+    shapes = [name for name in rows.columns if name.startswith("f_")]
+    return rows.groupBy(*shapes, "label", "held_out").agg(F.count("*").cast("double").alias("weight"))
 
 
 def _overlaps(start: Column, end: Column, spans: Column) -> Column:
@@ -161,20 +167,16 @@ def _overlaps(start: Column, end: Column, spans: Column) -> Column:
 
 def _accepted(proposals: DataFrame) -> DataFrame | None:
     """Proposals that no exact format covers and the trees take for personal data."""
-    rows = _features(proposals).withColumn("fold", F.pmod(F.xxhash64("row", "start"), F.lit(1_000_000)))
-    counts = {row["label"]: row["n"] for row in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if len(counts) < 2:
-        return None
-    share = min(1.0, TRAINING_PROPOSALS / sum(counts.values())) * 1_000_000
-    sample = rows.where(F.col("fold") < share)
-    learn, check = sample.where("fold % 4 <> 0"), sample.where("fold % 4 = 0")
+    shapes = stored(proposal_shapes(proposals), "proposal-shapes")
+    names = [name for name in shapes.columns if name.startswith("f_")]
+    assembler = VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")
+    learn, check = (assembler.transform(shapes.where(part)) for part in ("not held_out", "held_out"))
     if learn.select("label").distinct().count() < 2:
         return None
-    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7, labelCol="label").fit(learn.select("features", "label"))
+    trees = GBTClassifier(maxIter=10, maxDepth=4, seed=7, labelCol="label", weightCol="weight").fit(learn.select("features", "label", "weight"))
     chance = vector_to_array("probability")[1]
-    bins = (
-        trees.transform(check).groupBy(F.floor(chance * 50).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("right"))
-    ).collect()
+    right = F.sum(F.col("label") * F.col("weight"))
+    bins = trees.transform(check).groupBy(F.floor(chance * 50).alias("bin")).agg(F.sum("weight").alias("n"), right.alias("right")).collect()
     threshold, n, right = None, 0, 0.0
     for row in sorted(bins, key=lambda row: -row["bin"]):
         n, right = n + row["n"], right + row["right"]
@@ -183,7 +185,8 @@ def _accepted(proposals: DataFrame) -> DataFrame | None:
         threshold = row["bin"] / 50
     if threshold is None:
         return None
-    return trees.transform(rows.where("label = 0")).where(chance >= threshold)
+    rest = assembler.transform(_with_features(proposals.where("label = 0")))
+    return trees.transform(rest).where(chance >= threshold)
 
 
 def _with_spans(docs: DataFrame, text_column: str, *columns: Column | str) -> DataFrame:

@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from corvid.llm.personal_data import _proposed, exact_spans
+from corvid.llm.personal_data import _proposed, exact_spans, proposal_shapes
 
 
 def test_long_lists_of_numbers(spark):
@@ -30,3 +30,13 @@ def test_context_of_proposals(spark):
     for span in row.spans:
         assert span.hit == text[span.start : span.end]
         assert span.before == text[max(0, span.start - 24) : span.start] and span.after == text[span.end : span.end + 2]
+
+
+def test_every_proposal_is_learned_from(spark):
+    # Made-up numbers, more of them than one would pick for a sample.
+    found = spark.range(50_000).selectExpr(
+        "id AS row", "5 AS rank", "'number' AS kind", "0 AS start", "12 AS end", "'555 010 0199' AS hit", "'call ' AS before", "'' AS after",
+        "double(id = 7) AS label",
+    )
+    shapes = proposal_shapes(found).groupBy("label").sum("weight")
+    assert {row[0]: row[1] for row in shapes.collect()} == {0.0: 49_999, 1.0: 1}
