@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators.stats import area_under_roc, classification_accuracy
 from corvid.plans.colour import split_column
+from corvid.plans.common import spread_for_fit
 from corvid.plans.temperature import SEED, TRAIN_FRACTION, distinct_days
 from corvid.session import ensure_checkpoint_dir, work_path
 from corvid.sources.tables import read_table
@@ -119,7 +120,8 @@ def fit_warmer_tomorrow(
     cases = cases.where("tomorrow_tmax IS NOT NULL").withColumn("rise", F.col("tomorrow_tmax").cast("double") - F.col("tmax"))
     cases = Binarizer(threshold=threshold, inputCol="rise", outputCol="warmer").transform(cases)
     key = F.concat_ws("|", "station", F.col("date").cast("string"))
-    cases = cases.withColumn("part", split_column(key, seed, fraction)).persist(StorageLevel.MEMORY_AND_DISK)
+    cases = cases.withColumn("part", split_column(key, seed, fraction))
+    cases = spread_for_fit(cases, tmax.count()).persist(StorageLevel.MEMORY_AND_DISK)
     # The signal is weak: small steps on parts of the days and features keep trees from
     # learning the noise.
     trees = GBTClassifier(

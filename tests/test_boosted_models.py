@@ -7,10 +7,11 @@ import random
 from datetime import date, timedelta
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from corvid.operators.stats import area_under_roc
+from corvid.plans import warmer_tomorrow
 from corvid.plans.tmax_gaps import complete_tmax_series
 from corvid.plans.warmer_tomorrow import fit_warmer_tomorrow
 from corvid.sources.tables import read_table
@@ -52,6 +53,25 @@ def test_warmer_tomorrow_beats_the_majority(spark, tmax, tmp_dir):
     assert kept.count() == metrics.n and kept.where("guess <> (score > 0.5)").count() == 0
 
 
+def test_trees_grow_on_few_even_partitions(spark, tmax, tmp_dir, monkeypatch):
+    """However many partitions a shuffle leaves, boosting starts about one task per core."""
+    sizes = []
+
+    def note_sizes(pipeline, rows):
+        sizes.extend(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+        raise InterruptedError
+
+    monkeypatch.setattr(Pipeline, "fit", note_sizes)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 50)
+    try:
+        with pytest.raises(InterruptedError):
+            fit_warmer_tomorrow(tmax, f"{tmp_dir}/even")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.2 * min(sizes)
+
+
 def test_gaps_are_filled_from_what_is_around_them(spark, tmax, tmp_dir):
     days = tmax.dropDuplicates(["station", "date"])
     taken = days.where(F.crc32(F.concat("station", F.col("date").cast("string"))) % 10 == 3).select("station", "date", F.col("tmax").alias("taken"))
