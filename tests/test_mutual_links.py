@@ -77,3 +77,13 @@ def test_rounds_do_not_move_the_links(spark, tmp_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_large_group_is_told_once(spark, tmp_dir):
+    """However many nodes a group has, the first search tells each of them once that it is in it."""
+    rng = random.Random(5)
+    lines = [f"{node}: {(node + 1) % 200} {rng.randrange(200)}" for node in range(200)]
+    assert set(found_groups(spark, lines, f"{tmp_dir}/e").values()) == {(0, 200, False, False)}
+    rounds = spark.read.schema("node bigint, before bigint, after bigint").parquet(f"{tmp_dir}/e/search=1/round=*")
+    known = rounds.groupBy("node").agg(F.count_distinct("before").alias("before"), F.count_distinct("after").alias("after"))
+    assert known.where("before > 2 OR after > 2").isEmpty()
