@@ -24,11 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.session import limit_arrow_batches
+
 MARKER = "▁"
-#: Parts remembered by a task before it starts anew.
-_REMEMBERED = 400_000
+#: Parts remembered by a task before it forgets those that the texts at hand do not have.
+_REMEMBERED = 100_000
 #: Bytes of new parts solved at once.
-_AT_ONCE = 100_000
+_AT_ONCE = 30_000
+#: Texts encoded or decoded at once.
+_ROWS = 50
 
 
 @dataclass
@@ -197,9 +201,10 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as the bytes of an int32 array."""
         cuts = [self.cut(f" {text}") if text else [] for text in texts]
+        wanted = set().union(*cuts)
         if len(self.known) > _REMEMBERED:
-            self.known = {}
-        new = list(set().union(*cuts).difference(self.known))
+            self.known = {part: self.known[part] for part in wanted.intersection(self.known)}
+        new = list(wanted.difference(self.known))
         raw = [part.encode() for part in new]
         size, first = 0, 0
         for i, part in enumerate(raw, 1):
@@ -214,8 +219,8 @@ def _encode(model_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model_of.value)
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
+            for first in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(first, _ROWS)
                 index = part.schema.get_field_index("text_")
                 tokens = encoder.encode(part.column(index).to_pylist())
                 offsets = np.cumsum([0, *map(len, tokens)]) // 4
@@ -229,8 +234,8 @@ def _decode(pieces_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(pieces_of.value, pa.binary())
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
+            for first in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(first, _ROWS)
                 ids = part.column("token_ids")
                 offsets = pc.cumulative_sum(pc.fill_null(pc.list_value_length(ids), 0))
                 offsets = pa.concat_arrays([pa.array([0], pa.int32()), offsets])
@@ -281,4 +286,5 @@ def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 def run_encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece tokens of all ``documents``."""
+    limit_arrow_batches(spark)
     return encode_and_check(spark.read.parquet(f"{tables_dir}/documents.parquet"), default_piece_model())

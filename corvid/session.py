@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def build_session(
@@ -46,6 +47,16 @@ def build_session(
     return builder.getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Hand rows to Python in batches of about ``size``, for jobs on whole texts.
+
+    By default a batch holds up to 64 MB, which each task keeps several times over
+    outside the heap.  A limit that the session already sets stays.
+    """
+    if ARROW_BATCH_CONF not in spark.conf.getAll:
+        spark.conf.set(ARROW_BATCH_CONF, size)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for outputs and checkpoints.
 
