@@ -24,15 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.session import limit_arrow_batches
-
 MARKER = "▁"
 #: Parts remembered by a task before it forgets those that the texts at hand do not have.
 _REMEMBERED = 100_000
 #: Bytes of new parts solved at once.
 _AT_ONCE = 30_000
 #: Texts encoded or decoded at once.
-_ROWS = 50
+_ROWS = 200
 
 
 @dataclass
@@ -286,5 +284,4 @@ def encode_and_check(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 def run_encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece tokens of all ``documents``."""
-    limit_arrow_batches(spark)
     return encode_and_check(spark.read.parquet(f"{tables_dir}/documents.parquet"), default_piece_model())
